@@ -1,0 +1,69 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+A plain shuffle join sends every row of a key to one task.  When a single
+borrower holds a third of all loans, that task receives a third of the table.
+``skew_join`` finds such hot keys with a cheap partially-aggregated count,
+spreads the hot keys' rows of the large side over ``salt_buckets`` sub-keys
+with a deterministic hash (so a retried task reproduces the same split), and
+replicates only the hot keys' rows of the other side.  Cold keys join as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows per key above which a key is split across tasks.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Upper bound on the number of keys treated as hot; it also bounds what is
+# brought back to the driver and inlined into the plan.
+MAX_HOT_KEYS = 1_000
+DEFAULT_SALT_BUCKETS = 64
+
+_SALT = "__salt"
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> list:
+    """Values of ``key`` that appear on at least ``min_rows`` rows of ``df``.
+
+    The count is a partial aggregate, so even a key holding most of the table
+    is reduced inside each map task before the shuffle.  At most ``max_keys``
+    (the heaviest) are returned: a bounded list, safe to collect.
+    """
+    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") >= min_rows)
+              .orderBy(F.desc("count")).limit(max_keys).collect())
+    return [r[key] for r in rows]
+
+
+def _salt_expr(cols: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+
+
+def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
+              hot: list | None = None, salt_columns: list[str] | None = None,
+              salt_buckets: int = DEFAULT_SALT_BUCKETS,
+              min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Join ``large`` to ``small`` on equal ``key``, splitting hot keys.
+
+    ``hot`` lists the keys to split; when it is None they are found with
+    :func:`hot_keys`.  ``salt_columns`` are the ``large`` columns hashed to pick
+    a row's sub-key (all of its columns by default).  ``how`` is ``inner`` or
+    ``left``; the result has the columns of a join ``using`` ``key``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    if hot is None:
+        hot = hot_keys(large, key, min_rows)
+    if not hot:
+        return large.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_large = large.withColumn(
+        _SALT, F.when(is_hot, _salt_expr(salt_columns or large.columns, salt_buckets))
+                .otherwise(F.lit(0).cast("long")))
+    fanned_small = small.withColumn(
+        _SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"),
+                                                   F.lit(salt_buckets - 1).cast("long")))
+                         .otherwise(F.array(F.lit(0).cast("long")))))
+    return salted_large.join(fanned_small, [key, _SALT], how).drop(_SALT)
