@@ -105,13 +105,13 @@ def watchlist_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
         "loan_count")
 
 
-def stress_report(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
-                  utilization_limit: float = 60.0, zip_threshold: int = 90000,
-                  projected_loss_ratio=None) -> DataFrame:
-    """Stress test of leveraged customers in high-cost regions.
+def stress_candidates(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
+                      utilization_limit: float = 60.0, zip_threshold: int = 90000
+                      ) -> DataFrame:
+    """Stress-query rows of customers over both leverage limits in a high-cost region.
 
     The quintile is computed before this filter, over all leveraged customers.
-    ``projected_loss_ratio`` is an optional column expression; by default null.
+    Adds ``stressed_loss``.
     """
     rows = P.stress_rows(loan, customers)
     kept = rows.where((F.col("max_dti") > dti_limit)
@@ -119,11 +119,21 @@ def stress_report(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0
                       & high_cost_region("zip_code", zip_threshold))
     loss = P.stressed_loss(F.col("stressed_exposure"), term_months("term"),
                            tenure_years("emp_length"))
-    ratio = (projected_loss_ratio if projected_loss_ratio is not None
-             else F.lit(None).cast("double"))
-    return kept.select("customer_id", "customer_name", "grade", "exposure_quintile",
-                       "loan_count", "total_outstanding", "stressed_exposure",
-                       loss.alias("stressed_loss"), ratio.alias("projected_loss_ratio"))
+    return kept.withColumn("stressed_loss", loss)
+
+
+STRESS_COLUMNS = ["customer_id", "customer_name", "grade", "exposure_quintile", "loan_count",
+                  "total_outstanding", "stressed_exposure", "stressed_loss"]
+
+
+def stress_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stress test of leveraged customers in high-cost regions.
+
+    ``projected_loss_ratio`` has no formula in this report and is null; the
+    ``projected_loss_ratio`` job fills it from charge-off history.
+    """
+    return stress_candidates(loan, customers).select(
+        *STRESS_COLUMNS, F.lit(None).cast("double").alias("projected_loss_ratio"))
 
 
 def build_reports(loan: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
