@@ -15,9 +15,12 @@ from lendspark.plans import book, ingest, quality, retrieval
 from lendspark.plans import portfolio as P
 from lendspark.plans import reports as R
 from lendspark.plans import risk_model
-from lendspark.schemas import REPORT_SCHEMAS
+from lendspark.schemas import DELINQUENCY, LOAN_SCHEMA, REPORT_SCHEMAS
 from lendspark.session import new_scratch_path
+from lendspark.sources import fs
 from lendspark.sources.sinks import write_report
+from lendspark.streaming import feeds
+from lendspark.streaming import jobs as streams
 from lendspark.sources.tables import read_table, scan_tables
 
 
@@ -303,3 +306,50 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieval_report(read_table(spark, data_dir, "query_texts"),
                                       read_table(spark, data_dir, "source_files"))
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = new_scratch_path(spark, label)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _loan_feed(spark: SparkSession, data_dir: str):
+    return feeds.loan_stream(spark, data_dir, glob="loan.parquet")
+
+
+def streaming_delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_alerts")
+    streams.delinquency_alerts_stream(_loan_feed(spark, data_dir), _customers(spark, data_dir),
+                                      out, checkpoint).awaitTermination()
+    if not fs.exists(spark, out):
+        return spark.createDataFrame([], DELINQUENCY)
+    return streams.read_alerts(spark, out)
+
+
+def streaming_dedup_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_dedup")
+    streams.dedup_loans_stream(_loan_feed(spark, data_dir), out, checkpoint).awaitTermination()
+    return spark.read.schema(LOAN_SCHEMA).parquet(out)
+
+
+def streaming_monthly_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_issuance")
+    streams.monthly_issuance_stream(_loan_feed(spark, data_dir), out,
+                                    checkpoint).awaitTermination()
+    return feeds.VersionedTable(spark, out).read(streams.ISSUANCE_SCHEMA)
+
+
+def windowed_issuance_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_windowed")
+    streams.windowed_issuance_stream(_loan_feed(spark, data_dir), out,
+                                     checkpoint).awaitTermination()
+    return feeds.VersionedTable(spark, out).read(streams.ISSUANCE_SCHEMA)
+
+
+def streaming_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_exposure")
+    streams.customer_exposure_stream(_loan_feed(spark, data_dir), out,
+                                     checkpoint).awaitTermination()
+    return streams.read_exposure(spark, out)

@@ -21,7 +21,7 @@ def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
     its own output returns the same rows.
     """
     latest = df.groupBy(key).agg(F.max(ts).alias(ts))
-    return df.distinct().join(latest, [key, ts], "left_semi")
+    return df.distinct().join(latest, [key, ts], "left_semi").select(*df.columns)
 
 
 def duplicate_groups(df: DataFrame, key: str, ts: str, prefix: str) -> DataFrame:

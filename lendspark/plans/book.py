@@ -32,7 +32,8 @@ def customers_current(customers: DataFrame) -> DataFrame:
 
 
 def _is_charged_off():
-    return (F.col("loan_status") == CHARGED_OFF).cast("int")
+    """1 for a charged-off loan, else 0 (also for a null status)."""
+    return F.when(F.col("loan_status") == CHARGED_OFF, 1).otherwise(0)
 
 
 def portfolio_by_grade(loan: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendspark.functions.parsing import NUMBER_PATTERN
+from lendspark.functions.parsing import NUMBER_PATTERN, strip_text
 from lendspark.operators.dedup import duplicate_groups
 from lendspark.operators.joins import skew_join
 
@@ -23,28 +23,26 @@ CATEGORY_COLUMNS = ["grade", "sub_grade", "term", "emp_length", "home_ownership"
 def column_profile(loan: DataFrame) -> DataFrame:
     """Per loan column: rows, nulls, blank strings and distinct non-null values.
 
-    A single aggregation computes every column's counts; the one-row result is
-    then unpivoted into one row per column.
+    A blank string is empty once outer Unicode white space is removed.  Every
+    column is unpivoted into ``(column, value)`` rows and counted per distinct
+    value in one partially-combined aggregation; the per-column figures are
+    then summed over those distinct values.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    names = []
-    for i, field in enumerate(loan.schema.fields):
-        c = F.col(f"`{field.name}`")
-        is_text = isinstance(field.dataType, T.StringType)
-        blank = (F.sum(F.when(F.trim(c) == "", 1).otherwise(0)) if is_text
-                 else F.lit(0).cast("long"))
-        aggs += [F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("long").alias(f"__n{i}"),
-                 blank.cast("long").alias(f"__b{i}"),
-                 F.countDistinct(c).alias(f"__d{i}")]
-        names.append(field.name)
-    one = loan.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(n).alias("column_name"),
-                              F.col("__rows").alias("row_count"),
-                              F.col(f"__n{i}").alias("null_count"),
-                              F.col(f"__b{i}").alias("blank_count"),
-                              F.col(f"__d{i}").alias("distinct_count"))
-                     for i, n in enumerate(names)])
-    return one.select(F.inline(rows))
+    fields = loan.schema.fields
+    text = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
+    names = [f.name for f in fields]
+    as_text = loan.select(*[F.col(f"`{n}`").cast("string").alias(n) for n in names])
+    long = as_text.unpivot([], names, "column_name", "value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_blank = F.col("column_name").isin(*text) & (strip_text("value") == "")
+    profile = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(is_blank, F.col("n")).otherwise(0)).alias("blank_count"),
+        F.count("value").alias("distinct_count"))
+    return profile.select("column_name", *[F.col(c).cast("long").alias(c) for c in
+                                           ("row_count", "null_count", "blank_count",
+                                            "distinct_count")])
 
 
 def category_values(loan: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
