@@ -22,6 +22,12 @@ DEFAULT_SALT_BUCKETS = 64
 
 _SALT = "__salt"
 
+# Hot keys found per (plan, key, threshold) in this process.  Any list of keys
+# gives a correct join -- splitting only changes how work is spread -- so a
+# remembered list can never make a result wrong, and queries over the same
+# table skip the counting pass.
+_HOT_KEY_MEMO: dict[tuple, list] = {}
+
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
              max_keys: int = MAX_HOT_KEYS) -> list:
@@ -31,10 +37,13 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
     is reduced inside each map task before the shuffle.  At most ``max_keys``
     (the heaviest) are returned: a bounded list, safe to collect.
     """
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= min_rows)
-              .orderBy(F.desc("count")).limit(max_keys).collect())
-    return [r[key] for r in rows]
+    memo = (df.semanticHash(), key, min_rows, max_keys)
+    if memo not in _HOT_KEY_MEMO:
+        rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+                  .where(F.col("count") >= min_rows)
+                  .orderBy(F.desc("count")).limit(max_keys).collect())
+        _HOT_KEY_MEMO[memo] = [r[key] for r in rows]
+    return list(_HOT_KEY_MEMO[memo])
 
 
 def _salt_expr(cols: list[str], buckets: int) -> Column:

@@ -9,8 +9,9 @@ and the borrower holding a large share of all loans is combined map-side
 rather than sorted in one task.  Where loan rows must carry their customer's
 totals, the totals are joined back with ``skew_join``.
 
-Each query takes ``(loan, customers)`` DataFrames; the ``*_query`` wrappers at
-the bottom read them from a folder of Parquet tables.
+Each query takes ``(loan, customers)`` DataFrames.  The row builders used by
+the reports also accept an already materialised join, so a job producing
+several reports joins once.
 """
 
 from __future__ import annotations
@@ -51,6 +52,12 @@ def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: list | None =
                      salt_columns=["loan_id", "loaded_at"], min_rows=min_rows)
 
 
+def _joined(loan: DataFrame, customers: DataFrame, joined: DataFrame | None,
+            hot: list | None = None) -> DataFrame:
+    """The loan-customer join, or the caller's already materialised one."""
+    return joined if joined is not None else join_loan_customer(loan, customers, hot=hot)
+
+
 def _tie_order(metric: str) -> list[Order]:
     """Largest ``metric`` first (nulls last); ties to the smaller loan_id, the
     later load, then the later customer version."""
@@ -72,12 +79,13 @@ def eligible_loans(joined: DataFrame, income_floor: float = 50000.0, dti_cap: fl
             .where(F.col(num("revol_util")) < utilization_cap))
 
 
-def portfolio_top_loans(loan: DataFrame, customers: DataFrame, **limits) -> DataFrame:
+def portfolio_top_loans(loan: DataFrame, customers: DataFrame, joined: DataFrame | None = None,
+                        **limits) -> DataFrame:
     """Per customer: the largest eligible loan with count, sum and mean rate of the eligible loans.
 
     Unsorted; ``retail_lending_portfolio`` adds the report order.
     """
-    rows = eligible_loans(join_loan_customer(loan, customers), **limits)
+    rows = eligible_loans(_joined(loan, customers, joined), **limits)
     top = top_row_per_group(
         rows, ["customer_id"], _tie_order(num("loan_amnt")),
         payload=CUSTOMER_ATTRIBUTES + ["grade", "sub_grade", num("loan_amnt"), num("annual_inc"),
@@ -114,11 +122,12 @@ def _dashboard_aggregates() -> list[Column]:
             F.sum(num("out_prncp")).alias("total_outstanding")]
 
 
-def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: list | None = None) -> DataFrame:
+def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: list | None = None,
+                   joined: DataFrame | None = None) -> DataFrame:
     """Each current joined loan with its customer's current-loan totals and maxima (unsorted)."""
     if hot is None:
         hot = hot_keys(loan, "customer_id")
-    current = current_loan_metrics(join_loan_customer(loan, customers, hot=hot))
+    current = current_loan_metrics(_joined(loan, customers, joined, hot))
     totals = current.groupBy("customer_id").agg(*_dashboard_aggregates())
     rows = current.select("customer_id", "loan_id", "loaded_at", "customer_name", "emp_length")
     joined = skew_join(rows, totals, "customer_id", "inner", hot=hot,
@@ -137,16 +146,17 @@ def _all_columns(joined: DataFrame) -> DataFrame:
     return joined.select(*LOAN_COLUMN_NAMES, *CUSTOMER_COLUMNS)
 
 
-def delinquency_alerts(loan: DataFrame, customers: DataFrame) -> DataFrame:
+def delinquency_alerts(loan: DataFrame, customers: DataFrame,
+                       joined: DataFrame | None = None) -> DataFrame:
     """Every joined loan, any status, with delinquencies in two years or a recorded last one.
 
     ``delinq_2yrs`` counts only when it is an integer; an empty
     ``mths_since_last_delinq`` is not null and keeps the row.
     """
-    joined = join_loan_customer(loan, customers)
-    kept = joined.where((parse_integer("delinq_2yrs") > 0)
-                        | F.col("mths_since_last_delinq").isNotNull())
-    return _all_columns(kept)
+    rows = _joined(loan, customers, joined)
+    kept = rows.where((parse_integer("delinq_2yrs") > 0)
+                      | F.col("mths_since_last_delinq").isNotNull())
+    return kept if joined is not None else _all_columns(kept)
 
 
 def employer_concentration(loan: DataFrame, customers: DataFrame) -> DataFrame:
@@ -156,19 +166,23 @@ def employer_concentration(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def watchlist_rows(loan: DataFrame, customers: DataFrame, dti_limit: float = 25.0,
-                   utilization_limit: float = 75.0) -> DataFrame:
-    """Leveraged customers' largest-outstanding current loan with current-loan aggregates."""
-    current = current_loan_metrics(join_loan_customer(loan, customers))
+                   utilization_limit: float = 75.0, columns: list[str] = LOAN_COLUMN_NAMES,
+                   joined: DataFrame | None = None) -> DataFrame:
+    """Leveraged customers' largest-outstanding current loan with current-loan aggregates.
+
+    ``columns`` are the loan columns carried from the top loan.
+    """
+    current = current_loan_metrics(_joined(loan, customers, joined))
     top = top_row_per_group(
         current, ["customer_id"], _tie_order(num("out_prncp")),
-        payload=[c for c in LOAN_COLUMN_NAMES if c != "customer_id"] + CUSTOMER_ATTRIBUTES,
+        payload=[c for c in columns if c != "customer_id"] + CUSTOMER_ATTRIBUTES,
         aggregates=[F.max(num("dti")).alias("max_dti"),
                     F.max(num("revol_util")).alias("max_revol_util"),
                     F.sum(num("out_prncp")).alias("total_outstanding"),
                     F.count(F.lit(1)).alias("loan_count")])
     flagged = top.where((F.col("max_dti") > dti_limit)
                         | (F.col("max_revol_util") > utilization_limit))
-    return flagged.select(*LOAN_COLUMN_NAMES, *CUSTOMER_ATTRIBUTES, "max_dti",
+    return flagged.select(*columns, *CUSTOMER_ATTRIBUTES, "max_dti",
                           "max_revol_util", "total_outstanding", "loan_count",
                           F.lit(1).cast("long").alias("rn"))
 
@@ -179,7 +193,9 @@ def high_risk_watchlist(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def stress_rows(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
-                utilization_limit: float = 60.0, tiles: int = 5) -> DataFrame:
+                utilization_limit: float = 60.0, tiles: int = 5,
+                columns: list[str] = LOAN_COLUMN_NAMES, joined: DataFrame | None = None
+                ) -> DataFrame:
     """Leveraged active customers' largest-outstanding loan with exposure and quintile.
 
     The quintile is taken over loan rows, not customers: the kept customers'
@@ -187,11 +203,11 @@ def stress_rows(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
     customer's own loan order) and cut into ``tiles`` tiles; each customer
     gets the tile of its first loan, the one kept.
     """
-    active = with_numbers(join_loan_customer(loan, customers)).where(
+    active = with_numbers(_joined(loan, customers, joined)).where(
         F.col("loan_status").isin(*ACTIVE_STATUSES))
     top = top_row_per_group(
         active, ["customer_id"], _tie_order(num("out_prncp")),
-        payload=[c for c in LOAN_COLUMN_NAMES if c != "customer_id"] + CUSTOMER_ATTRIBUTES,
+        payload=[c for c in columns if c != "customer_id"] + CUSTOMER_ATTRIBUTES,
         aggregates=[F.sum(num("out_prncp")).alias("total_outstanding"),
                     F.sum(num("loan_amnt")).alias("total_originated"),
                     F.avg(num("int_rate")).alias("avg_int_rate"),
@@ -207,7 +223,7 @@ def stress_rows(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
                          F.col("customer_id").asc_nulls_last()],
         weight="loan_count", tile_name="exposure_quintile")
     stressed = F.col("total_outstanding") * (F.lit(1.0) + F.col("max_dti") / F.lit(100.0))
-    return tiled.select(*LOAN_COLUMN_NAMES, *CUSTOMER_ATTRIBUTES, "total_outstanding",
+    return tiled.select(*columns, *CUSTOMER_ATTRIBUTES, "total_outstanding",
                         "total_originated", "avg_int_rate", "loan_count", "max_delinq",
                         "max_dti", "max_revol_util", "min_mths_since_last_delinq",
                         stressed.alias("stressed_exposure"), F.lit(1).cast("long").alias("rn"),
@@ -235,15 +251,16 @@ def customer_profile(loan: DataFrame, customers: DataFrame) -> DataFrame:
         F.min("mths_since_last_delinq").alias("min_mths_since_last_delinq"))
 
 
-def employer_exposure_rows(loan: DataFrame, customers: DataFrame) -> DataFrame:
+def employer_exposure_rows(loan: DataFrame, customers: DataFrame,
+                           joined: DataFrame | None = None) -> DataFrame:
     """Per joined loan of a borrower with a non-null employer: amount and tenure-weighted exposure.
 
     ``risk_weighted_exposure = loan_amnt * (1.05 - tenure * 0.01)``, not clamped.
     """
-    joined = join_loan_customer(loan, customers).where(F.col("employer").isNotNull())
+    rows = _joined(loan, customers, joined).where(F.col("employer").isNotNull())
     amount = parse_number("loan_amnt")
     factor = F.lit(1.05) - tenure_years("emp_length") * F.lit(0.01)
-    return joined.select("employer", amount.alias("loan_amnt"),
+    return rows.select("employer", amount.alias("loan_amnt"),
                          (amount * factor).alias("risk_weighted_exposure"))
 
 

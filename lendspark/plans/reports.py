@@ -15,18 +15,26 @@ from lendspark.functions.parsing import (CHARGED_OFF, high_cost_region, parse_in
                                          parse_number, strip_text, tenure_years, term_months)
 from lendspark.plans import portfolio as P
 from lendspark.schemas import REPORT_SCHEMAS
+from lendspark.session import reliable_checkpoint
 from lendspark.sources.sinks import conform, write_report
 
 STRIPPED = ["customer_name", "city", "state", "occupation", "employer"]
 
+# Loan columns any of the seven reports reads.
+REPORT_LOAN_COLUMNS = ["loan_id", "customer_id", "loaded_at", "loan_status",
+                       "verification_status", "annual_inc", "dti", "grade", "sub_grade",
+                       "revol_util", "loan_amnt", "int_rate", "issue_d", "out_prncp",
+                       "emp_length", "delinq_2yrs", "mths_since_last_delinq", "term", "zip_code"]
 
-def cleaned_portfolio(loan: DataFrame, customers: DataFrame) -> DataFrame:
+
+def cleaned_portfolio(loan: DataFrame, customers: DataFrame,
+                      joined: DataFrame | None = None) -> DataFrame:
     """Portfolio top loans, stripped of outer white space and validated.
 
     Valid rows have a non-empty name, ``loan_amnt > 0`` and ``annual_inc >= 0``;
     a null fails each rule.  Both the RM report and the risk flags read this.
     """
-    top = P.portfolio_top_loans(loan, customers)
+    top = P.portfolio_top_loans(loan, customers, joined)
     cleaned = top.withColumns({c: strip_text(c) for c in STRIPPED})
     return cleaned.where((F.col("customer_name") != "") & (F.col("loan_amnt") > 0)
                          & (F.col("annual_inc") >= 0))
@@ -57,10 +65,12 @@ def risk_flags(loan: DataFrame, customers: DataFrame) -> DataFrame:
     return risk_flags_from(cleaned_portfolio(loan, customers))
 
 
-def dashboard_report(loan: DataFrame, customers: DataFrame, rate_per_year: float = 0.05
-                     ) -> DataFrame:
-    """Per current loan of a customer with outstanding principal: totals, maxima and a tenure rate."""
-    rows = P.dashboard_rows(loan, customers).where(F.col("total_outstanding") > 0)
+def dashboard_report(loan: DataFrame, customers: DataFrame, rate_per_year: float = 0.05,
+                     joined: DataFrame | None = None) -> DataFrame:
+    """Per current loan of a customer with outstanding principal: totals, maxima and a
+    tenure rate."""
+    rows = P.dashboard_rows(loan, customers, joined=joined).where(
+        F.col("total_outstanding") > 0)
     return rows.select(
         "customer_id", "customer_name", "total_loans", "total_amount", "avg_interest",
         (tenure_years("emp_length") * F.lit(rate_per_year)).alias("effective_rate"),
@@ -68,9 +78,10 @@ def dashboard_report(loan: DataFrame, customers: DataFrame, rate_per_year: float
 
 
 def delinquency_report(loan: DataFrame, customers: DataFrame,
-                       charged_off_status: str = CHARGED_OFF) -> DataFrame:
+                       charged_off_status: str = CHARGED_OFF,
+                       joined: DataFrame | None = None) -> DataFrame:
     """Collections alerts: delinquent joined loans, flagged severe or charged off."""
-    rows = P.delinquency_alerts(loan, customers)
+    rows = P.delinquency_alerts(loan, customers, joined)
     return delinquency_report_from(rows, charged_off_status)
 
 
@@ -85,19 +96,21 @@ def delinquency_report_from(rows: DataFrame, charged_off_status: str = CHARGED_O
         F.col("loan_status").eqNullSafe(F.lit(charged_off_status)).alias("charged_off"))
 
 
-def employer_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
+def employer_report(loan: DataFrame, customers: DataFrame,
+                    joined: DataFrame | None = None) -> DataFrame:
     """Per joined loan of a borrower with a stated employer: amount and weighted exposure."""
-    return P.employer_exposure_rows(loan, customers)
+    return P.employer_exposure_rows(loan, customers, joined)
 
 
-def watchlist_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
+def watchlist_report(loan: DataFrame, customers: DataFrame,
+                     joined: DataFrame | None = None) -> DataFrame:
     """High-risk watchlist with net exposure.
 
     ``net_exposure`` adds the top loan's principal to the customer's total,
     which already includes it: the top loan is counted twice, by design of the
     report it reproduces.
     """
-    rows = P.watchlist_rows(loan, customers)
+    rows = P.watchlist_rows(loan, customers, columns=REPORT_LOAN_COLUMNS, joined=joined)
     return rows.select(
         "customer_id", "customer_name", "grade", "sub_grade", "max_dti", "max_revol_util",
         "total_outstanding",
@@ -106,14 +119,14 @@ def watchlist_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def stress_candidates(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
-                      utilization_limit: float = 60.0, zip_threshold: int = 90000
-                      ) -> DataFrame:
+                      utilization_limit: float = 60.0, zip_threshold: int = 90000,
+                      joined: DataFrame | None = None) -> DataFrame:
     """Stress-query rows of customers over both leverage limits in a high-cost region.
 
     The quintile is computed before this filter, over all leveraged customers.
     Adds ``stressed_loss``.
     """
-    rows = P.stress_rows(loan, customers)
+    rows = P.stress_rows(loan, customers, columns=REPORT_LOAN_COLUMNS, joined=joined)
     kept = rows.where((F.col("max_dti") > dti_limit)
                       & (F.col("max_revol_util") > utilization_limit)
                       & high_cost_region("zip_code", zip_threshold))
@@ -126,28 +139,33 @@ STRESS_COLUMNS = ["customer_id", "customer_name", "grade", "exposure_quintile",
                   "total_outstanding", "stressed_exposure", "stressed_loss"]
 
 
-def stress_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
+def stress_report(loan: DataFrame, customers: DataFrame,
+                  joined: DataFrame | None = None) -> DataFrame:
     """Stress test of leveraged customers in high-cost regions.
 
     ``projected_loss_ratio`` has no formula in this report and is null; the
     ``projected_loss_ratio`` job fills it from charge-off history.
     """
-    return stress_candidates(loan, customers).select(
+    return stress_candidates(loan, customers, joined=joined).select(
         *STRESS_COLUMNS, F.lit(None).cast("double").alias("projected_loss_ratio"))
 
 
-def build_reports(loan: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """All seven reports by tag, conformed to their declared schemas."""
-    cleaned = cleaned_portfolio(loan, customers)
-    frames = {
+def _report_frames(loan: DataFrame, customers: DataFrame, joined: DataFrame | None,
+                   cleaned: DataFrame) -> dict[str, DataFrame]:
+    return {
         "RM_REPORT": rm_report_from(cleaned),
         "RISK_FLAG": risk_flags_from(cleaned),
-        "DASHBOARD": dashboard_report(loan, customers),
-        "DELINQUENCY": delinquency_report(loan, customers),
-        "EMPLOYER": employer_report(loan, customers),
-        "WATCHLIST": watchlist_report(loan, customers),
-        "STRESS_TEST": stress_report(loan, customers),
+        "DASHBOARD": dashboard_report(loan, customers, joined=joined),
+        "DELINQUENCY": delinquency_report(loan, customers, joined=joined),
+        "EMPLOYER": employer_report(loan, customers, joined=joined),
+        "WATCHLIST": watchlist_report(loan, customers, joined=joined),
+        "STRESS_TEST": stress_report(loan, customers, joined=joined),
     }
+
+
+def build_reports(loan: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """All seven reports by tag, conformed to their declared schemas."""
+    frames = _report_frames(loan, customers, None, cleaned_portfolio(loan, customers))
     return {tag: conform(df, REPORT_SCHEMAS[tag]) for tag, df in frames.items()}
 
 
@@ -155,24 +173,19 @@ def run_all_reports(spark: SparkSession, loan: DataFrame, customers: DataFrame,
                     out_dir: str) -> DataFrame:
     """Build the seven reports and write each to ``<out_dir>/<tag>``.
 
-    The cleaned portfolio feeds two reports, so it is persisted once and
-    released after both are written.  Every output is replaced, never
-    appended; an empty report writes an empty table with its full schema.
-    Any failure raises and fails the run.  Returns ``(tag, row_count)``.
+    Loans are joined to customers once, pruned to the columns the reports
+    read, and checkpointed into the shared folder: every report starts from
+    that table, and a lost executor does not send the job back to the join.
+    Every output is replaced, never appended; an empty report writes an empty
+    table with its full schema.  Any failure raises and fails the run.
+    Returns ``(tag, row_count)``, counted from what was written.
     """
-    cleaned = cleaned_portfolio(loan, customers).persist(StorageLevel.MEMORY_AND_DISK)
-    frames = {
-        "RM_REPORT": rm_report_from(cleaned),
-        "RISK_FLAG": risk_flags_from(cleaned),
-        "DASHBOARD": dashboard_report(loan, customers),
-        "DELINQUENCY": delinquency_report(loan, customers),
-        "EMPLOYER": employer_report(loan, customers),
-        "WATCHLIST": watchlist_report(loan, customers),
-        "STRESS_TEST": stress_report(loan, customers),
-    }
+    joined = reliable_checkpoint(P.join_loan_customer(loan, customers).select(
+        *REPORT_LOAN_COLUMNS, *P.CUSTOMER_COLUMNS))
+    cleaned = cleaned_portfolio(loan, customers, joined).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
-        for tag, df in frames.items():
+        for tag, df in _report_frames(loan, customers, joined, cleaned).items():
             path = write_report(df, out_dir, tag, REPORT_SCHEMAS[tag])
             counts.append((tag, spark.read.parquet(path).count()))
     finally:
