@@ -97,3 +97,13 @@ def test_latest_rows_is_idempotent_and_keeps_ties(spark):
     once = latest_rows(df, "k", "t")
     assert _sorted(once.collect()) == _sorted([(1, 10, "a"), (1, 10, "b"), (2, 7, None)])
     assert _sorted(latest_rows(once, "k", "t").collect()) == _sorted(once.collect())
+
+
+def test_map_and_filter_rows_with_python_logic(spark):
+    from lendspark.operators.row_functions import filter_rows, map_rows
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "ccc")], "id long, s string")
+    mapped = map_rows(df, lambda r: {"id": r["id"], "n": len(r["s"] or "")},
+                      "id long, n long")
+    assert sorted(tuple(r) for r in mapped.collect()) == [(1, 1), (2, 0), (3, 3)]
+    kept = filter_rows(df, lambda r: r["s"] is not None and r["id"] > 1)
+    assert [r.id for r in kept.collect()] == [3]

@@ -194,3 +194,19 @@ def test_embed_texts_shape(spark, sf001):
     assert {r.corpus for r in rows} <= {"query", "function"}
     assert all(r.embedding is None or len(r.embedding) == 64 for r in rows)
     assert len({r.vec_id for r in rows}) == len(rows)
+
+
+def test_scan_text_corpus(spark):
+    from lendspark.sources.text_corpus import scan_text_corpus
+    root = tempfile.mkdtemp(prefix="corpus-")
+    os.makedirs(os.path.join(root, "sub"))
+    # Made-up query files for the test.
+    files = {"a.sql": "SELECT 1\n", "b.sql": "SELECT\n  2", "sub/c.sql": "SELECT 3",
+             "notes.txt": "not a query"}
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w") as f:
+            f.write(text)
+    flat = {r.name: r.text for r in scan_text_corpus(spark, root).collect()}
+    assert flat == {"a.sql": "SELECT 1\n", "b.sql": "SELECT\n  2"}
+    deep = {r.name: r.text for r in scan_text_corpus(spark, root, recursive=True).collect()}
+    assert deep == {"a.sql": "SELECT 1\n", "b.sql": "SELECT\n  2", "sub/c.sql": "SELECT 3"}
