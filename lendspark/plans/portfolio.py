@@ -1,21 +1,26 @@
 """The six portfolio queries and the per-customer aggregates built from them.
 
-Every query joins loans to customers on the untrimmed ``customer_id`` (all
-matching pairs count), parses the numeric text once, and computes
-per-customer totals with ordinary grouped aggregates.  A customer's "top"
-loan is chosen in the same aggregation (see ``top_row_per_group``), so the
-queries that keep one row per customer need a single shuffle after the join,
-and the borrower holding a large share of all loans is combined map-side
-rather than sorted in one task.  Where loan rows must carry their customer's
-totals, the totals are joined back with ``skew_join``.
-
-Each query takes ``(loan, customers)`` DataFrames.  The row builders used by
-the reports also accept an already materialised join, so a job producing
-several reports joins once.
+Loans relate to customers on the exact, untrimmed ``customer_id``, and every
+pair of matching rows counts: a customer id with ``m`` customer rows counts
+each of its loans ``m`` times.
+
+Queries that return one row per customer never join the loan table itself.
+Loans are first reduced per ``customer_id`` -- counts, sums, maxima and the
+top loan in a single grouped aggregate, combined map-side so the borrower
+holding a large share of all loans is reduced in parallel -- and only those
+per-customer rows meet the customer table.  The pairing rule then becomes
+arithmetic: counts and sums are multiplied by ``m``, means and extremes are
+unchanged, and the customer attributes come from the customer's latest row
+(the tie rule prefers the later customer version).
+
+Queries that return one row per loan join with ``skew_join``, which splits
+hot customer ids across tasks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ NUMERIC_COLUMNS = ["loan_amnt", "int_rate", "annual_inc", "dti", "revol_util", "
 CUSTOMER_COLUMNS = CUSTOMER_ATTRIBUTES + ["updated_at"]
 VERIFIED = ("Verified", "Source Verified")
 PRIME_GRADES = ("A", "B", "C", "D")
+COPIES = "__copies"
 
 
 def num(name: str) -> str:
@@ -58,19 +64,72 @@ def _joined(loan: DataFrame, customers: DataFrame, joined: DataFrame | None,
     return joined if joined is not None else join_loan_customer(loan, customers, hot=hot)
 
 
-def _tie_order(metric: str) -> list[Order]:
-    """Largest ``metric`` first (nulls last); ties to the smaller loan_id, the
-    later load, then the later customer version."""
-    return [Order(metric, descending=True), Order("loan_id"),
-            Order("loaded_at", descending=True), Order("updated_at", descending=True)]
+# --- per-customer aggregation before the join ----------------------------------------------
+
+@dataclass(frozen=True)
+class Measure:
+    """One per-customer figure over joined rows: ``count``, ``sum``, ``avg``, ``max`` or ``min``."""
+    name: str
+    kind: str
+    column: str | None = None
+
+    def partial(self) -> Column:
+        """The aggregate over the loans of one customer id."""
+        if self.kind == "count":
+            return F.count(F.lit(1)).alias(self.name)
+        fn = {"sum": F.sum, "avg": F.avg, "max": F.max, "min": F.min}[self.kind]
+        return fn(F.col(self.column)).alias(self.name)
+
+    def over_pairs(self) -> Column:
+        """The figure over loan-customer pairs, given ``__copies`` customer rows per id."""
+        c = F.col(self.name)
+        if self.kind in ("count", "sum"):
+            return (c * F.col(COPIES)).alias(self.name)
+        return c.alias(self.name)
+
+
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """Per customer id: its number of rows and the attributes of its latest row."""
+    return top_row_per_group(customers, ["customer_id"], [Order("updated_at", descending=True)],
+                             payload=CUSTOMER_COLUMNS,
+                             aggregates=[F.count(F.lit(1)).alias(COPIES)])
+
+
+def _loan_order(metric: str) -> list[Order]:
+    """Largest ``metric`` first (nulls last); ties to the smaller loan_id, then the later load.
+    The later customer version, the last tie-break, is the latest customer row."""
+    return [Order(metric, descending=True), Order("loan_id"), Order("loaded_at", descending=True)]
+
+
+def per_customer(loans: DataFrame, customers: DataFrame, measures: list[Measure],
+                 top_by: str | None = None, payload: list[str] | None = None) -> DataFrame:
+    """Per-customer figures over all loan-customer pairs, without joining the loan rows.
+
+    ``loans`` is reduced per customer id (with the top loan by ``top_by`` when
+    given, carrying ``payload``), then joined to ``customer_versions``: one row
+    per id on both sides.  Returns ``customer_id``, the payload, the customer
+    columns and the measures.
+    """
+    keyed = loans.where(F.col("customer_id").isNotNull())
+    partials = [m.partial() for m in measures]
+    if top_by is not None:
+        reduced = top_row_per_group(keyed, ["customer_id"], _loan_order(top_by),
+                                    payload=[c for c in payload if c != "customer_id"],
+                                    aggregates=partials)
+    else:
+        reduced = keyed.groupBy("customer_id").agg(*partials)
+    joined = reduced.join(customer_versions(customers), "customer_id", "inner")
+    names = {m.name for m in measures}
+    kept = [c for c in joined.columns if c not in names and c != COPIES]
+    return joined.select(*kept, *[m.over_pairs() for m in measures])
 
 
 # --- queries -------------------------------------------------------------------------------
 
-def eligible_loans(joined: DataFrame, income_floor: float = 50000.0, dti_cap: float = 30.0,
+def eligible_loans(loans: DataFrame, income_floor: float = 50000.0, dti_cap: float = 30.0,
                    utilization_cap: float = 90.0, grades: tuple = PRIME_GRADES) -> DataFrame:
     """Current, verified loans of prime grades within income, DTI and utilisation limits."""
-    return (with_numbers(joined)
+    return (with_numbers(loans)
             .where(F.col("loan_status") == "Current")
             .where(F.col("verification_status").isin(*VERIFIED))
             .where(F.col(num("annual_inc")) > income_floor)
@@ -79,21 +138,19 @@ def eligible_loans(joined: DataFrame, income_floor: float = 50000.0, dti_cap: fl
             .where(F.col(num("revol_util")) < utilization_cap))
 
 
-def portfolio_top_loans(loan: DataFrame, customers: DataFrame, joined: DataFrame | None = None,
-                        **limits) -> DataFrame:
+def portfolio_top_loans(loan: DataFrame, customers: DataFrame, **limits) -> DataFrame:
     """Per customer: the largest eligible loan with count, sum and mean rate of the eligible loans.
 
     Unsorted; ``retail_lending_portfolio`` adds the report order.
     """
-    rows = eligible_loans(_joined(loan, customers, joined), **limits)
-    top = top_row_per_group(
-        rows, ["customer_id"], _tie_order(num("loan_amnt")),
-        payload=CUSTOMER_ATTRIBUTES + ["grade", "sub_grade", num("loan_amnt"), num("annual_inc"),
-                                      num("dti"), num("revol_util"), num("out_prncp"), "issue_d"],
-        aggregates=[F.count(F.lit(1)).alias("total_loans"),
-                    F.sum(num("loan_amnt")).alias("total_amount"),
-                    F.avg(num("int_rate")).alias("avg_interest")])
-    return top.select(
+    rows = per_customer(
+        eligible_loans(loan, **limits), customers,
+        [Measure("total_loans", "count"), Measure("total_amount", "sum", num("loan_amnt")),
+         Measure("avg_interest", "avg", num("int_rate"))],
+        top_by=num("loan_amnt"),
+        payload=["grade", "sub_grade", num("loan_amnt"), num("annual_inc"), num("dti"),
+                 num("revol_util"), num("out_prncp"), "issue_d"])
+    return rows.select(
         "customer_id", "customer_name", "city", "state", "occupation", "employer",
         "customer_segment", "grade", "sub_grade",
         *[F.col(num(c)).alias(c) for c in ("loan_amnt", "annual_inc", "dti", "revol_util",
@@ -108,33 +165,42 @@ def retail_lending_portfolio(loan: DataFrame, customers: DataFrame) -> DataFrame
                      F.asc("customer_name")))
 
 
-def current_loan_metrics(joined: DataFrame) -> DataFrame:
-    """Current loans with parsed numbers: the population of the dashboard."""
-    return with_numbers(joined).where(F.col("loan_status") == "Current")
+def current_loans(loans: DataFrame) -> DataFrame:
+    """Current loans with parsed numbers."""
+    return with_numbers(loans).where(F.col("loan_status") == "Current")
 
 
-def _dashboard_aggregates() -> list[Column]:
-    return [F.count(F.lit(1)).alias("total_loans"),
-            F.sum(num("loan_amnt")).alias("total_amount"),
-            F.avg(num("int_rate")).alias("avg_interest"),
-            F.max(num("dti")).alias("max_dti"),
-            F.max(num("revol_util")).alias("max_revol_util"),
-            F.sum(num("out_prncp")).alias("total_outstanding")]
+DASHBOARD_MEASURES = [
+    Measure("total_loans", "count"), Measure("total_amount", "sum", num("loan_amnt")),
+    Measure("avg_interest", "avg", num("int_rate")), Measure("max_dti", "max", num("dti")),
+    Measure("max_revol_util", "max", num("revol_util")),
+    Measure("total_outstanding", "sum", num("out_prncp")),
+]
+DASHBOARD_TOTALS = [m.name for m in DASHBOARD_MEASURES]
 
 
 def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: list | None = None,
                    joined: DataFrame | None = None) -> DataFrame:
-    """Each current joined loan with its customer's current-loan totals and maxima (unsorted)."""
+    """Each current joined loan with its customer's current-loan totals and maxima (unsorted).
+
+    Totals come from loans reduced per customer id; the loan rows then meet
+    the customer rows and those totals in one skew-aware join.
+    """
     if hot is None:
         hot = hot_keys(loan, "customer_id")
-    current = current_loan_metrics(_joined(loan, customers, joined, hot))
-    totals = current.groupBy("customer_id").agg(*_dashboard_aggregates())
-    rows = current.select("customer_id", "loan_id", "loaded_at", "customer_name", "emp_length")
-    joined = skew_join(rows, totals, "customer_id", "inner", hot=hot,
-                       salt_columns=["loan_id", "loaded_at"])
-    return joined.select("customer_id", "customer_name", "total_loans", "total_amount",
-                         "avg_interest", "max_dti", "max_revol_util", "total_outstanding",
-                         "emp_length")
+    totals = per_customer(current_loans(loan), customers, DASHBOARD_MEASURES).select(
+        "customer_id", *DASHBOARD_TOTALS)
+    if joined is not None:
+        rows = joined.where(F.col("loan_status") == "Current").select(
+            "customer_id", "loan_id", "loaded_at", "customer_name", "emp_length")
+        side = totals
+    else:
+        rows = loan.where(F.col("loan_status") == "Current").select(
+            "customer_id", "loan_id", "loaded_at", "emp_length")
+        side = customers.select("customer_id", "customer_name").join(totals, "customer_id")
+    out = skew_join(rows, side, "customer_id", "inner", hot=hot,
+                    salt_columns=["loan_id", "loaded_at"])
+    return out.select("customer_id", "customer_name", *DASHBOARD_TOTALS, "emp_length")
 
 
 def customer_risk_dashboard(loan: DataFrame, customers: DataFrame) -> DataFrame:
@@ -166,20 +232,19 @@ def employer_concentration(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def watchlist_rows(loan: DataFrame, customers: DataFrame, dti_limit: float = 25.0,
-                   utilization_limit: float = 75.0, columns: list[str] = LOAN_COLUMN_NAMES,
-                   joined: DataFrame | None = None) -> DataFrame:
+                   utilization_limit: float = 75.0, columns: list[str] = LOAN_COLUMN_NAMES
+                   ) -> DataFrame:
     """Leveraged customers' largest-outstanding current loan with current-loan aggregates.
 
     ``columns`` are the loan columns carried from the top loan.
     """
-    current = current_loan_metrics(_joined(loan, customers, joined))
-    top = top_row_per_group(
-        current, ["customer_id"], _tie_order(num("out_prncp")),
-        payload=[c for c in columns if c != "customer_id"] + CUSTOMER_ATTRIBUTES,
-        aggregates=[F.max(num("dti")).alias("max_dti"),
-                    F.max(num("revol_util")).alias("max_revol_util"),
-                    F.sum(num("out_prncp")).alias("total_outstanding"),
-                    F.count(F.lit(1)).alias("loan_count")])
+    top = per_customer(
+        current_loans(loan), customers,
+        [Measure("max_dti", "max", num("dti")),
+         Measure("max_revol_util", "max", num("revol_util")),
+         Measure("total_outstanding", "sum", num("out_prncp")),
+         Measure("loan_count", "count")],
+        top_by=num("out_prncp"), payload=columns)
     flagged = top.where((F.col("max_dti") > dti_limit)
                         | (F.col("max_revol_util") > utilization_limit))
     return flagged.select(*columns, *CUSTOMER_ATTRIBUTES, "max_dti",
@@ -192,30 +257,33 @@ def high_risk_watchlist(loan: DataFrame, customers: DataFrame) -> DataFrame:
     return watchlist_rows(loan, customers).orderBy(F.desc("total_outstanding"))
 
 
+STRESS_MEASURES = [
+    Measure("total_outstanding", "sum", num("out_prncp")),
+    Measure("total_originated", "sum", num("loan_amnt")),
+    Measure("avg_int_rate", "avg", num("int_rate")),
+    Measure("loan_count", "count"),
+    Measure("max_delinq", "max", "n_delinq_2yrs"),
+    Measure("max_dti", "max", num("dti")),
+    Measure("max_revol_util", "max", num("revol_util")),
+    Measure("min_mths_since_last_delinq", "min", "mths_since_last_delinq"),
+]
+
+
 def stress_rows(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
                 utilization_limit: float = 60.0, tiles: int = 5,
-                columns: list[str] = LOAN_COLUMN_NAMES, joined: DataFrame | None = None
-                ) -> DataFrame:
+                columns: list[str] = LOAN_COLUMN_NAMES) -> DataFrame:
     """Leveraged active customers' largest-outstanding loan with exposure and quintile.
 
     The quintile is taken over loan rows, not customers: the kept customers'
-    active loans are ordered by (total_outstanding desc, customer_id, then the
-    customer's own loan order) and cut into ``tiles`` tiles; each customer
-    gets the tile of its first loan, the one kept.
+    active loan-customer pairs are ordered by (total_outstanding desc,
+    customer_id, then the customer's own loan order) and cut into ``tiles``
+    tiles; each customer gets the tile of its first pair, the one kept.  So a
+    customer stands for ``loan_count`` consecutive positions.
     """
-    active = with_numbers(_joined(loan, customers, joined)).where(
+    active = with_numbers(loan, NUMERIC_COLUMNS + ["delinq_2yrs"]).where(
         F.col("loan_status").isin(*ACTIVE_STATUSES))
-    top = top_row_per_group(
-        active, ["customer_id"], _tie_order(num("out_prncp")),
-        payload=[c for c in columns if c != "customer_id"] + CUSTOMER_ATTRIBUTES,
-        aggregates=[F.sum(num("out_prncp")).alias("total_outstanding"),
-                    F.sum(num("loan_amnt")).alias("total_originated"),
-                    F.avg(num("int_rate")).alias("avg_int_rate"),
-                    F.count(F.lit(1)).alias("loan_count"),
-                    F.max(parse_number("delinq_2yrs")).alias("max_delinq"),
-                    F.max(num("dti")).alias("max_dti"),
-                    F.max(num("revol_util")).alias("max_revol_util"),
-                    F.min("mths_since_last_delinq").alias("min_mths_since_last_delinq")])
+    top = per_customer(active, customers, STRESS_MEASURES, top_by=num("out_prncp"),
+                       payload=columns)
     flagged = top.where((F.col("max_dti") > dti_limit)
                         | (F.col("max_revol_util") > utilization_limit))
     tiled = ntile_positions(
@@ -239,42 +307,57 @@ def portfolio_stress_test(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_profile(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer over all joined loans: counts, sums, mean rate, maxima and history."""
-    joined = with_numbers(join_loan_customer(loan, customers))
-    return joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("loan_count"),
-        F.sum(num("loan_amnt")).alias("total_amount"),
-        F.sum(num("out_prncp")).alias("total_outstanding"),
-        F.avg(num("int_rate")).alias("avg_int_rate"),
-        F.max(num("dti")).alias("max_dti"),
-        F.max(num("revol_util")).alias("max_revol_util"),
-        F.max(parse_number("delinq_2yrs")).alias("max_delinq"),
-        F.min("mths_since_last_delinq").alias("min_mths_since_last_delinq"))
+    loans = with_numbers(loan, NUMERIC_COLUMNS + ["delinq_2yrs"])
+    rows = per_customer(loans, customers, [
+        Measure("loan_count", "count"), Measure("total_amount", "sum", num("loan_amnt")),
+        Measure("total_outstanding", "sum", num("out_prncp")),
+        Measure("avg_int_rate", "avg", num("int_rate")), Measure("max_dti", "max", num("dti")),
+        Measure("max_revol_util", "max", num("revol_util")),
+        Measure("max_delinq", "max", num("delinq_2yrs")),
+        Measure("min_mths_since_last_delinq", "min", "mths_since_last_delinq")])
+    return rows.select("customer_id", "loan_count", "total_amount", "total_outstanding",
+                       "avg_int_rate", "max_dti", "max_revol_util", "max_delinq",
+                       "min_mths_since_last_delinq")
+
+
+def risk_weighted_exposure(amount: Column, tenure: Column) -> Column:
+    """``amount * (1.05 - tenure * 0.01)``, not clamped; null when either is null."""
+    return amount * (F.lit(1.05) - tenure * F.lit(0.01))
 
 
 def employer_exposure_rows(loan: DataFrame, customers: DataFrame,
                            joined: DataFrame | None = None) -> DataFrame:
-    """Per joined loan of a borrower with a non-null employer: amount and tenure-weighted exposure.
-
-    ``risk_weighted_exposure = loan_amnt * (1.05 - tenure * 0.01)``, not clamped.
-    """
+    """Per joined loan of a borrower with a non-null employer: amount and tenure-weighted
+    exposure."""
     rows = _joined(loan, customers, joined).where(F.col("employer").isNotNull())
     amount = parse_number("loan_amnt")
-    factor = F.lit(1.05) - tenure_years("emp_length") * F.lit(0.01)
     return rows.select("employer", amount.alias("loan_amnt"),
-                         (amount * factor).alias("risk_weighted_exposure"))
+                       risk_weighted_exposure(amount, tenure_years("emp_length"))
+                       .alias("risk_weighted_exposure"))
 
 
 def employer_totals(loan: DataFrame, customers: DataFrame) -> DataFrame:
-    """Loans, total amount and tenure-weighted exposure per employer exactly as stored."""
-    return employer_exposure_rows(loan, customers).groupBy("employer").agg(
-        F.count(F.lit(1)).alias("loan_count"),
-        F.sum("loan_amnt").alias("total_loan_amnt"),
-        F.sum("risk_weighted_exposure").alias("total_risk_weighted_exposure"))
+    """Loans, total amount and tenure-weighted exposure per employer exactly as stored.
+
+    Loans are summed per customer id first; each customer row with a non-null
+    employer then adds its id's figures to its employer.
+    """
+    amount = parse_number("loan_amnt")
+    per_id = (loan.where(F.col("customer_id").isNotNull())
+              .select("customer_id", amount.alias("a"),
+                      risk_weighted_exposure(amount, tenure_years("emp_length")).alias("r"))
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("a").alias("a"),
+                                          F.sum("r").alias("r")))
+    rows = customers.where(F.col("employer").isNotNull()).select("customer_id", "employer")
+    return rows.join(per_id, "customer_id").groupBy("employer").agg(
+        F.sum("n").alias("loan_count"),
+        F.sum("a").alias("total_loan_amnt"),
+        F.sum("r").alias("total_risk_weighted_exposure"))
 
 
 def avg_exposure_per_loan(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean outstanding principal per current loan of each watchlisted customer."""
-    rows = watchlist_rows(loan, customers)
+    rows = watchlist_rows(loan, customers, columns=["loan_id", "customer_id"])
     return rows.select("customer_id", "total_outstanding", "loan_count",
                        F.try_divide(F.col("total_outstanding"), F.col("loan_count"))
                        .alias("avg_exposure_per_loan"))
@@ -283,14 +366,12 @@ def avg_exposure_per_loan(loan: DataFrame, customers: DataFrame) -> DataFrame:
 def customer_exposure_quintiles(loan: DataFrame, customers: DataFrame,
                                 tiles: int = 5) -> DataFrame:
     """Customers with active loans cut into ``tiles`` tiers by total outstanding principal."""
-    active = with_numbers(join_loan_customer(loan, customers), ["out_prncp"]).where(
-        F.col("loan_status").isin(*ACTIVE_STATUSES))
-    per_customer = active.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("loan_count"),
-        F.sum(num("out_prncp")).alias("total_outstanding"))
-    tiled = ntile_positions(per_customer, tiles,
-                            [F.col("total_outstanding").desc_nulls_last(),
-                             F.col("customer_id").asc_nulls_last()],
+    active = with_numbers(loan, ["out_prncp"]).where(F.col("loan_status").isin(*ACTIVE_STATUSES))
+    per_id = per_customer(active, customers, [
+        Measure("loan_count", "count"), Measure("total_outstanding", "sum", num("out_prncp"))])
+    tiled = ntile_positions(per_id.select("customer_id", "loan_count", "total_outstanding"),
+                            tiles, [F.col("total_outstanding").desc_nulls_last(),
+                                    F.col("customer_id").asc_nulls_last()],
                             tile_name="exposure_quintile")
     return tiled.select("customer_id", "loan_count", "total_outstanding", "exposure_quintile")
 
@@ -311,4 +392,3 @@ def stressed_loss(stressed_exposure: Column, term: Column, tenure: Column) -> Co
     years = term / F.lit(12.0)
     return F.when(tenure.isNotNull(),
                   stressed_exposure * years / F.greatest(tenure, F.lit(1.0)))
-

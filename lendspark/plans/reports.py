@@ -20,21 +20,22 @@ from lendspark.sources.sinks import conform, write_report
 
 STRIPPED = ["customer_name", "city", "state", "occupation", "employer"]
 
-# Loan columns any of the seven reports reads.
-REPORT_LOAN_COLUMNS = ["loan_id", "customer_id", "loaded_at", "loan_status",
-                       "verification_status", "annual_inc", "dti", "grade", "sub_grade",
-                       "revol_util", "loan_amnt", "int_rate", "issue_d", "out_prncp",
-                       "emp_length", "delinq_2yrs", "mths_since_last_delinq", "term", "zip_code"]
+# Loan columns the per-loan reports (dashboard, delinquency, employer) read.
+ROW_REPORT_LOAN_COLUMNS = ["loan_id", "customer_id", "loaded_at", "loan_status", "loan_amnt",
+                           "emp_length", "delinq_2yrs", "mths_since_last_delinq", "term"]
+# Top-loan columns the watchlist and stress reports carry.
+WATCHLIST_LOAN_COLUMNS = ["loan_id", "customer_id", "grade", "sub_grade", "out_prncp"]
+STRESS_LOAN_COLUMNS = ["loan_id", "customer_id", "grade", "sub_grade", "term", "emp_length",
+                       "zip_code"]
 
 
-def cleaned_portfolio(loan: DataFrame, customers: DataFrame,
-                      joined: DataFrame | None = None) -> DataFrame:
+def cleaned_portfolio(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Portfolio top loans, stripped of outer white space and validated.
 
     Valid rows have a non-empty name, ``loan_amnt > 0`` and ``annual_inc >= 0``;
     a null fails each rule.  Both the RM report and the risk flags read this.
     """
-    top = P.portfolio_top_loans(loan, customers, joined)
+    top = P.portfolio_top_loans(loan, customers)
     cleaned = top.withColumns({c: strip_text(c) for c in STRIPPED})
     return cleaned.where((F.col("customer_name") != "") & (F.col("loan_amnt") > 0)
                          & (F.col("annual_inc") >= 0))
@@ -102,15 +103,14 @@ def employer_report(loan: DataFrame, customers: DataFrame,
     return P.employer_exposure_rows(loan, customers, joined)
 
 
-def watchlist_report(loan: DataFrame, customers: DataFrame,
-                     joined: DataFrame | None = None) -> DataFrame:
+def watchlist_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """High-risk watchlist with net exposure.
 
     ``net_exposure`` adds the top loan's principal to the customer's total,
     which already includes it: the top loan is counted twice, by design of the
     report it reproduces.
     """
-    rows = P.watchlist_rows(loan, customers, columns=REPORT_LOAN_COLUMNS, joined=joined)
+    rows = P.watchlist_rows(loan, customers, columns=WATCHLIST_LOAN_COLUMNS)
     return rows.select(
         "customer_id", "customer_name", "grade", "sub_grade", "max_dti", "max_revol_util",
         "total_outstanding",
@@ -119,14 +119,14 @@ def watchlist_report(loan: DataFrame, customers: DataFrame,
 
 
 def stress_candidates(loan: DataFrame, customers: DataFrame, dti_limit: float = 20.0,
-                      utilization_limit: float = 60.0, zip_threshold: int = 90000,
-                      joined: DataFrame | None = None) -> DataFrame:
+                      utilization_limit: float = 60.0, zip_threshold: int = 90000
+                      ) -> DataFrame:
     """Stress-query rows of customers over both leverage limits in a high-cost region.
 
     The quintile is computed before this filter, over all leveraged customers.
     Adds ``stressed_loss``.
     """
-    rows = P.stress_rows(loan, customers, columns=REPORT_LOAN_COLUMNS, joined=joined)
+    rows = P.stress_rows(loan, customers, columns=STRESS_LOAN_COLUMNS)
     kept = rows.where((F.col("max_dti") > dti_limit)
                       & (F.col("max_revol_util") > utilization_limit)
                       & high_cost_region("zip_code", zip_threshold))
@@ -139,14 +139,13 @@ STRESS_COLUMNS = ["customer_id", "customer_name", "grade", "exposure_quintile",
                   "total_outstanding", "stressed_exposure", "stressed_loss"]
 
 
-def stress_report(loan: DataFrame, customers: DataFrame,
-                  joined: DataFrame | None = None) -> DataFrame:
+def stress_report(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Stress test of leveraged customers in high-cost regions.
 
     ``projected_loss_ratio`` has no formula in this report and is null; the
     ``projected_loss_ratio`` job fills it from charge-off history.
     """
-    return stress_candidates(loan, customers, joined=joined).select(
+    return stress_candidates(loan, customers).select(
         *STRESS_COLUMNS, F.lit(None).cast("double").alias("projected_loss_ratio"))
 
 
@@ -158,8 +157,8 @@ def _report_frames(loan: DataFrame, customers: DataFrame, joined: DataFrame | No
         "DASHBOARD": dashboard_report(loan, customers, joined=joined),
         "DELINQUENCY": delinquency_report(loan, customers, joined=joined),
         "EMPLOYER": employer_report(loan, customers, joined=joined),
-        "WATCHLIST": watchlist_report(loan, customers, joined=joined),
-        "STRESS_TEST": stress_report(loan, customers, joined=joined),
+        "WATCHLIST": watchlist_report(loan, customers),
+        "STRESS_TEST": stress_report(loan, customers),
     }
 
 
@@ -173,16 +172,17 @@ def run_all_reports(spark: SparkSession, loan: DataFrame, customers: DataFrame,
                     out_dir: str) -> DataFrame:
     """Build the seven reports and write each to ``<out_dir>/<tag>``.
 
-    Loans are joined to customers once, pruned to the columns the reports
-    read, and checkpointed into the shared folder: every report starts from
-    that table, and a lost executor does not send the job back to the join.
+    The per-loan reports share one join of loans to customers, pruned to the
+    columns they read and checkpointed into the shared folder, so a lost
+    executor does not send the job back to the join.  The per-customer
+    reports reduce loans per customer first and need no such join.
     Every output is replaced, never appended; an empty report writes an empty
     table with its full schema.  Any failure raises and fails the run.
     Returns ``(tag, row_count)``, counted from what was written.
     """
     joined = reliable_checkpoint(P.join_loan_customer(loan, customers).select(
-        *REPORT_LOAN_COLUMNS, *P.CUSTOMER_COLUMNS))
-    cleaned = cleaned_portfolio(loan, customers, joined).persist(StorageLevel.MEMORY_AND_DISK)
+        *ROW_REPORT_LOAN_COLUMNS, "customer_name", "employer"))
+    cleaned = cleaned_portfolio(loan, customers).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
         for tag, df in _report_frames(loan, customers, joined, cleaned).items():
