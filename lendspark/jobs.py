@@ -181,6 +181,14 @@ def top_employers_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.top_employers_by_exposure(P.employer_totals(*scan_tables(spark, data_dir)))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book.status_transitions(_loan(spark, data_dir))
+
+
+def employer_exposure_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book.employer_exposure_normalized(P.employer_totals(*scan_tables(spark, data_dir)))
+
+
 def employer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.employer_name_variants(_customers(spark, data_dir))
 

@@ -17,7 +17,7 @@ from lendspark.functions.parsing import (ACTIVE_STATUSES, CHARGED_OFF, FINISHED_
                                          UNICODE_SPACE, issue_month, parse_integer,
                                          parse_number, strip_text)
 from lendspark.operators.dedup import latest_rows
-from lendspark.operators.joins import skew_join
+from lendspark.operators.joins import hot_keys, skew_join
 from lendspark.operators.ranking import top_k
 
 
@@ -79,9 +79,11 @@ def _active_latest(loan: DataFrame) -> DataFrame:
 
 
 def _active_with_customers(loan: DataFrame, customers: DataFrame) -> DataFrame:
+    # Hot borrowers are counted on the raw table: a cheap one-column pass whose
+    # result is shared with every other job reading the same table.
     active = _active_latest(loan)
     return skew_join(active, customers_current(customers), "customer_id", "inner",
-                     salt_columns=["loan_id", "loaded_at"])
+                     hot=hot_keys(loan, "customer_id"), salt_columns=["loan_id", "loaded_at"])
 
 
 def exposure_by_state(loan: DataFrame, customers: DataFrame) -> DataFrame:
@@ -231,3 +233,37 @@ def employer_concentration_index(employer_totals: DataFrame) -> DataFrame:
         (F.col("__sq") / (total * total)).alias("hhi"),
         F.col("__top.employer").alias("top_employer"),
         (-F.col("__top.neg") / total).alias("top_share"))
+
+
+def status_transitions(loan: DataFrame) -> DataFrame:
+    """Roll-rate counts: how loans move between statuses across their re-sent versions.
+
+    Each loan's distinct ``(loaded_at, loan_status)`` versions are put in load
+    order (status text breaks a tie); every consecutive pair whose status
+    differs or stays the same counts as one transition.  Copies collapse in a
+    partial aggregate first, so the window only sees a loan's versions.
+    Returns ``from_status, to_status, transitions, loans``.
+    """
+    versions = loan.select("loan_id", "loaded_at", "loan_status").distinct()
+    w = Window.partitionBy("loan_id").orderBy(F.col("loaded_at"),
+                                              F.col("loan_status").asc_nulls_first())
+    steps = versions.select("loan_id", F.lag("loan_status").over(w).alias("from_status"),
+                            F.col("loan_status").alias("to_status"),
+                            F.row_number().over(w).alias("__n")).where(F.col("__n") > 1)
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("loan_id").alias("loans"))
+
+
+def employer_exposure_normalized(employer_totals: DataFrame) -> DataFrame:
+    """Employer totals with spelling variants merged under one normalised name.
+
+    Employers whose name normalises to nothing (null, empty or blank) are
+    kept together under ``''`` so no exposure is lost.
+    """
+    keyed = employer_totals.withColumn(
+        "normalized_employer", F.coalesce(normalize_employer("employer"), F.lit("")))
+    return keyed.groupBy("normalized_employer").agg(
+        F.count(F.lit(1)).alias("variant_count"),
+        F.sum("loan_count").alias("loan_count"),
+        F.sum("total_loan_amnt").alias("total_loan_amnt"),
+        F.sum("total_risk_weighted_exposure").alias("total_risk_weighted_exposure"))

@@ -128,3 +128,17 @@ FROM (
 WHERE normalized_employer IS NOT NULL AND normalized_employer <> ''
 GROUP BY normalized_employer HAVING COUNT(DISTINCT employer) >= 2
 """
+
+STATUS_TRANSITIONS_SQL = """
+SELECT from_status, to_status, COUNT(*) AS transitions, COUNT(DISTINCT loan_id) AS loans
+FROM (
+  SELECT loan_id,
+         LAG(loan_status) OVER (PARTITION BY loan_id ORDER BY loaded_at, loan_status NULLS FIRST)
+           AS from_status,
+         loan_status AS to_status,
+         ROW_NUMBER() OVER (PARTITION BY loan_id ORDER BY loaded_at, loan_status NULLS FIRST)
+           AS n
+  FROM (SELECT DISTINCT loan_id, loaded_at, loan_status FROM loan)
+) WHERE n > 1
+GROUP BY from_status, to_status
+"""

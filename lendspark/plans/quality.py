@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lendspark.functions.parsing import NUMBER_PATTERN, strip_text
 from lendspark.operators.dedup import duplicate_groups
-from lendspark.operators.joins import skew_join
+from lendspark.operators.joins import hot_keys, skew_join
 
 NUMERIC_TEXT_COLUMNS = ["loan_amnt", "int_rate", "annual_inc", "dti", "revol_util", "out_prncp"]
 CATEGORY_COLUMNS = ["grade", "sub_grade", "term", "emp_length", "home_ownership",
@@ -63,7 +63,8 @@ def orphan_loans(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Loan rows whose customer_id is null or matches no customer row exactly."""
     known = customers.select("customer_id").distinct().withColumn("__known", F.lit(True))
     probed = skew_join(loan.select("loan_id", "customer_id", "loaded_at"), known,
-                       "customer_id", "left", salt_columns=["loan_id", "loaded_at"])
+                       "customer_id", "left", hot=hot_keys(loan, "customer_id"),
+                       salt_columns=["loan_id", "loaded_at"])
     orphans = probed.where(F.col("__known").isNull())
     return orphans.select("loan_id", "customer_id", "loaded_at",
                           F.when(F.col("customer_id").isNull(), "null customer")

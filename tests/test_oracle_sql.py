@@ -40,6 +40,7 @@ CASES = {
     "purpose_mix": book_sql.PURPOSE_MIX_SQL,
     "dti_band_delinquency": book_sql.DTI_BAND_DELINQUENCY_SQL,
     "employer_name_variants": book_sql.EMPLOYER_NAME_VARIANTS_SQL,
+    "status_transitions": book_sql.STATUS_TRANSITIONS_SQL,
     "malformed_numbers": quality_sql.MALFORMED_NUMBERS_SQL,
     "orphan_loans": quality_sql.ORPHAN_LOANS_SQL,
     "customers_without_loans": quality_sql.CUSTOMERS_WITHOUT_LOANS_SQL,
@@ -95,3 +96,13 @@ def test_report_orders(spark, sf001, con_sf001):
         assert values == sorted(values, reverse=True)
     dash = jobs.customer_risk_dashboard(spark, sf001).toPandas()["total_amount"].dropna()
     assert dash.tolist() == sorted(dash.tolist(), reverse=True)
+
+
+def test_normalized_employer_totals_keep_all_exposure(spark, sf001):
+    merged = jobs.employer_exposure_normalized(spark, sf001).toPandas()
+    raw = jobs.employer_totals(spark, sf001).toPandas()
+    assert merged.loan_count.sum() == raw.loan_count.sum()
+    assert abs(merged.total_loan_amnt.sum() - raw.total_loan_amnt.sum()) < 1e-6 * max(
+        1.0, abs(raw.total_loan_amnt.sum()))
+    assert merged.variant_count.sum() == len(raw)
+    assert merged.normalized_employer.is_unique

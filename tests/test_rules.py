@@ -31,6 +31,13 @@ def test_parse_number_rejects_everything_else(spark):
     assert _values(spark, bad, parse_number) == [None] * len(bad)
 
 
+def test_strict_number_raises_on_malformed_text(spark):
+    from lendspark.functions.parsing import strict_number
+    assert _values(spark, [" 7 ", None, "1e2"], strict_number) == [7.0, None, 100.0]
+    with pytest.raises(Exception, match="malformed number"):
+        _values(spark, ["1,200"], strict_number)
+
+
 def test_parse_integer(spark):
     got = _values(spark, ["2", " 3 ", "2.0", "", None, "-1", "+4", "99999999999999999999"],
                   parse_integer)
