@@ -7,6 +7,8 @@ stage of its own beyond the query it reads.  Reports are unordered tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,7 +171,7 @@ def build_reports(loan: DataFrame, customers: DataFrame) -> dict[str, DataFrame]
 
 
 def run_all_reports(spark: SparkSession, loan: DataFrame, customers: DataFrame,
-                    out_dir: str) -> DataFrame:
+                    out_dir: str, parallel_writes: int = 4) -> DataFrame:
     """Build the seven reports and write each to ``<out_dir>/<tag>``.
 
     The per-loan reports share one join of loans to customers, pruned to the
@@ -183,11 +185,19 @@ def run_all_reports(spark: SparkSession, loan: DataFrame, customers: DataFrame,
     joined = reliable_checkpoint(P.join_loan_customer(loan, customers).select(
         *ROW_REPORT_LOAN_COLUMNS, "customer_name", "employer"))
     cleaned = cleaned_portfolio(loan, customers).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        tag, df = item
+        path = write_report(df, out_dir, tag, REPORT_SCHEMAS[tag])
+        return tag, spark.read.parquet(path).count()
+
     try:
-        for tag, df in _report_frames(loan, customers, joined, cleaned).items():
-            path = write_report(df, out_dir, tag, REPORT_SCHEMAS[tag])
-            counts.append((tag, spark.read.parquet(path).count()))
+        # The seven writes are independent Spark jobs; submitting them together
+        # lets the cluster run their stages side by side.  Any failure is
+        # re-raised here and fails the run.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            counts = list(pool.map(write, _report_frames(loan, customers, joined,
+                                                         cleaned).items()))
     finally:
         cleaned.unpersist()
     return spark.createDataFrame(counts, "tag string, row_count bigint")
