@@ -2,77 +2,96 @@
 
 A plain shuffle join sends every row of a key to one task.  When a single
 borrower holds a third of all loans, that task receives a third of the table.
-``skew_join`` finds such hot keys with a cheap partially-aggregated count,
-spreads the hot keys' rows of the large side over ``salt_buckets`` sub-keys
-with a deterministic hash (so a retried task reproduces the same split), and
-replicates only the hot keys' rows of the other side.  Cold keys join as usual.
+``skew_join`` finds such hot keys with a cheap partially-aggregated count and
+spreads each hot key's rows of the large side over as many sub-keys as its
+size needs (about ``rows_per_task`` rows each), picked by a deterministic hash
+so a retried task reproduces the same split.  Only the hot keys' rows of the
+other side are copied, once per sub-key.  Cold keys join as usual.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows per key above which a key is split across tasks.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Rows of one key a single join task should receive.
+DEFAULT_ROWS_PER_TASK = 1_000_000
 # Upper bound on the number of keys treated as hot; it also bounds what is
 # brought back to the driver and inlined into the plan.
 MAX_HOT_KEYS = 1_000
-DEFAULT_SALT_BUCKETS = 64
+# Upper bound on the sub-keys of one hot key (copies of its small-side rows).
+MAX_SALT_BUCKETS = 100_000
 
 _SALT = "__salt"
 
-# Hot keys found per (plan, key, threshold) in this process.  Any list of keys
-# gives a correct join -- splitting only changes how work is spread -- so a
-# remembered list can never make a result wrong, and queries over the same
-# table skip the counting pass.
-_HOT_KEY_MEMO: dict[tuple, list] = {}
+# Hot keys found per (plan, key, threshold) in this process.  Any set of keys
+# and split sizes gives a correct join -- splitting only changes how work is
+# spread -- so a remembered answer can never make a result wrong, and queries
+# over the same table skip the counting pass.
+_HOT_KEY_MEMO: dict[tuple, dict] = {}
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Values of ``key`` that appear on at least ``min_rows`` rows of ``df``.
+def hot_key_counts(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
+                   max_keys: int = MAX_HOT_KEYS) -> dict:
+    """``{key value: row count}`` for values on at least ``min_rows`` rows of ``df``.
 
     The count is a partial aggregate, so even a key holding most of the table
     is reduced inside each map task before the shuffle.  At most ``max_keys``
-    (the heaviest) are returned: a bounded list, safe to collect.
+    (the heaviest) are returned: a bounded result, safe to collect.
     """
     memo = (df.semanticHash(), key, min_rows, max_keys)
     if memo not in _HOT_KEY_MEMO:
         rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
                   .where(F.col("count") >= min_rows)
                   .orderBy(F.desc("count")).limit(max_keys).collect())
-        _HOT_KEY_MEMO[memo] = [r[key] for r in rows]
-    return list(_HOT_KEY_MEMO[memo])
+        _HOT_KEY_MEMO[memo] = {r[key]: r["count"] for r in rows}
+    return dict(_HOT_KEY_MEMO[memo])
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> dict:
+    """Hot keys of ``df`` with their row counts (see :func:`hot_key_counts`)."""
+    return hot_key_counts(df, key, min_rows, max_keys)
 
 
-def _salt_expr(cols: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+def salt_buckets(rows: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> int:
+    """Sub-keys for a key of ``rows`` rows: enough for ``rows_per_task`` each."""
+    return int(min(MAX_SALT_BUCKETS, max(2, math.ceil(rows / max(rows_per_task, 1)))))
 
 
 def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-              hot: list | None = None, salt_columns: list[str] | None = None,
-              salt_buckets: int = DEFAULT_SALT_BUCKETS,
+              hot: dict | list | None = None, salt_columns: list[str] | None = None,
+              rows_per_task: int = DEFAULT_ROWS_PER_TASK,
               min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Join ``large`` to ``small`` on equal ``key``, splitting hot keys.
 
-    ``hot`` lists the keys to split; when it is None they are found with
-    :func:`hot_keys`.  ``salt_columns`` are the ``large`` columns hashed to pick
-    a row's sub-key (all of its columns by default).  ``how`` is ``inner`` or
-    ``left``; the result has the columns of a join ``using`` ``key``.
+    ``hot`` maps hot key values to their row counts (a plain list splits each
+    listed key in two); when it is None the keys are found with
+    :func:`hot_key_counts`.  ``salt_columns`` are the ``large`` columns hashed
+    to pick a row's sub-key (all of its columns by default).  ``how`` is
+    ``inner`` or ``left``; the result has the columns of a join ``using`` ``key``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     if hot is None:
-        hot = hot_keys(large, key, min_rows)
+        hot = hot_key_counts(large, key, min_rows)
+    if not isinstance(hot, dict):
+        hot = {k: 2 * rows_per_task for k in hot}
     if not hot:
         return large.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
+    # Sub-key counts per hot key: a literal map of at most MAX_HOT_KEYS entries.
+    buckets = F.create_map(*[x for k, n in hot.items()
+                             for x in (F.lit(k), F.lit(salt_buckets(n, rows_per_task)))])
+    split = F.element_at(buckets, F.col(key)).cast("long")
+    is_hot = F.col(key).isin(list(hot))
+    row_hash = F.xxhash64(*[F.col(c) for c in (salt_columns or large.columns)])
     salted_large = large.withColumn(
-        _SALT, F.when(is_hot, _salt_expr(salt_columns or large.columns, salt_buckets))
-                .otherwise(F.lit(0).cast("long")))
+        _SALT, F.when(is_hot, F.pmod(row_hash, split)).otherwise(F.lit(0).cast("long")))
     fanned_small = small.withColumn(
-        _SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"),
-                                                   F.lit(salt_buckets - 1).cast("long")))
+        _SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"), split - 1))
                          .otherwise(F.array(F.lit(0).cast("long")))))
     return salted_large.join(fanned_small, [key, _SALT], how).drop(_SALT)

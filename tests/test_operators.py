@@ -27,18 +27,18 @@ def test_skew_join_with_split_hot_keys_equals_plain_join(spark):
                                  "id long, k string")
     right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k1", 3), ("k3", 4), ("zz", 5)],
                                   "k string, v int")
-    assert hot_keys(left, "k", min_rows=500) == ["hot"]
+    assert hot_keys(left, "k", min_rows=500) == {"hot": 1500}
     plain = left.join(right, "k")
-    salted = skew_join(left, right, "k", min_rows=500, salt_buckets=8)
+    salted = skew_join(left, right, "k", min_rows=500, rows_per_task=100)
     assert _sorted(salted.collect()) == _sorted(plain.collect())
-    left_join = skew_join(left, right, "k", "left", min_rows=500, salt_buckets=8)
+    left_join = skew_join(left, right, "k", "left", min_rows=500, rows_per_task=100)
     assert _sorted(left_join.collect()) == _sorted(left.join(right, "k", "left").collect())
 
 
 def test_loan_customer_join_with_hot_borrower_split(spark, sf001):
     loan, customers = scan_tables(spark, sf001)
     hot = hot_keys(loan, "customer_id", min_rows=500)
-    assert hot == ["10000001"]
+    assert list(hot) == ["10000001"]
     split = P.join_loan_customer(loan, customers, hot=hot)
     plain = loan.join(customers, "customer_id")
     assert split.count() == plain.count()
@@ -54,6 +54,13 @@ def test_dashboard_same_with_and_without_hot_key_split(spark, sf001):
     assert _sorted(a.select(*cols).collect()) == _sorted(b.select(*cols).collect())
 
 
+def test_salt_buckets_grow_with_the_key():
+    from lendspark.operators.joins import salt_buckets
+    assert salt_buckets(1_500, 1_000) == 2
+    assert salt_buckets(10_000_000, 1_000) == 10_000
+    assert salt_buckets(10**12, 1_000) == 100_000
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.integers(-3, 3)),
                           st.integers(0, 50)), min_size=1, max_size=40, unique_by=lambda t: t[2]))
