@@ -33,9 +33,10 @@ def test_valid_plus_quarantined_equals_input(spark, sf001):
 def test_book_is_latest_rows_whatever_the_batches(spark, sf0001):
     loan = read_table(spark, sf0001, "loan")
     expected = _key(latest_rows(loan, "loan_id", "loaded_at"))
-    for batches in (1, 3, 7):
+    for batches, width in ((1, 1_000_000), (3, 500), (7, 50)):
         book_dir = tempfile.mkdtemp(prefix="book-")
-        assert _key(ingest.merge_loans_into_book(spark, loan, book_dir, batches)) == expected
+        got = ingest.merge_loans_into_book(spark, loan, book_dir, batches, bucket_width=width)
+        assert _key(got) == expected
 
 
 def test_book_resumes_and_ignores_reapplied_batches(spark, sf0001):
@@ -54,11 +55,11 @@ def test_book_resumes_and_ignores_reapplied_batches(spark, sf0001):
 
     # Stop after two batches, apply the second again, then resume with all.
     for lo, hi in bounds[:2]:
-        ingest.merge_batch(spark, book_dir, batch(lo, hi), f"{lo}-{hi}")
+        ingest.merge_batch(spark, book_dir, batch(lo, hi), f"{lo}-{hi}", 200)
     version = ingest.merge_batch(spark, book_dir, batch(*bounds[1]), f"{bounds[1][0]}-"
-                                 f"{bounds[1][1]}")
+                                 f"{bounds[1][1]}", 200)
     assert version == 2
-    final = ingest.merge_loans_into_book(spark, loan, book_dir, 4)
+    final = ingest.merge_loans_into_book(spark, loan, book_dir, 4, bucket_width=200)
     assert _key(final) == _key(latest_rows(loan, "loan_id", "loaded_at"))
 
 
