@@ -220,3 +220,21 @@ def test_empty_loan_gives_empty_reports_with_full_schema(spark, tag):
     assert [(f.name, f.dataType) for f in frames[tag].schema.fields] == [
         (f.name, f.dataType) for f in REPORT_SCHEMAS[tag].fields]
     assert frames[tag].count() == 0
+
+
+def test_query_source_and_conform(spark):
+    from pyspark.sql import types as T
+
+    from lendspark.sources.sinks import conform
+    from lendspark.sources.tables import query_source
+    loan, _ = _frames(spark, [_loan(loan_id=1, customer_id="1", grade="B"),
+                              _loan(loan_id=2, customer_id="2", grade="A")], [])
+    rows = query_source(spark, "SELECT loan_id, loan_amnt FROM {loan} WHERE grade = 'A'",
+                        loan=loan)
+    schema = T.StructType([T.StructField("loan_id", T.LongType()),
+                           T.StructField("loan_amnt", T.DoubleType()),
+                           T.StructField("missing", T.StringType())])
+    shaped = conform(rows, schema)
+    assert [(f.name, f.dataType) for f in shaped.schema.fields] == [
+        (f.name, f.dataType) for f in schema.fields]
+    assert [tuple(r) for r in shaped.collect()] == [(2, 1000.0, None)]
