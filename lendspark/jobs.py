@@ -15,7 +15,7 @@ from lendspark.plans import book, ingest, quality, retrieval
 from lendspark.plans import portfolio as P
 from lendspark.plans import reports as R
 from lendspark.plans import risk_model
-from lendspark.schemas import DELINQUENCY, LOAN_SCHEMA, REPORT_SCHEMAS
+from lendspark.schemas import DELINQUENCY, REPORT_SCHEMAS
 from lendspark.session import new_scratch_path
 from lendspark.sources import fs
 from lendspark.sources.sinks import write_report
@@ -339,7 +339,7 @@ def streaming_delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFram
 def streaming_dedup_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "stream_dedup")
     streams.dedup_loans_stream(_loan_feed(spark, data_dir), out, checkpoint).awaitTermination()
-    return spark.read.schema(LOAN_SCHEMA).parquet(out)
+    return streams.read_distinct_loans(spark, out)
 
 
 def streaming_monthly_issuance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck, duck_rows
 
-from lendspark.schemas import LOAN_SCHEMA
 from lendspark.sources.tables import read_table
 from lendspark.streaming import feeds
 from lendspark.streaming import jobs as streams
@@ -81,8 +80,24 @@ def test_delinquency_alerts_stream(spark, sf0001, feed, con):
 
 
 def test_dedup_stream(spark, feed, con):
-    out = _run_twice(spark, feed, streams.dedup_loans_stream)
-    assert_same_rows(spark.read.schema(LOAN_SCHEMA).parquet(out),
+    out = _run_twice(spark, feed, lambda s, o, c: streams.dedup_loans_stream(
+        s, o, c, bucket_width=100))
+    assert_same_rows(streams.read_distinct_loans(spark, out),
+                     duck_rows(con, streaming_sql.STREAMING_DEDUP_LOANS_SQL))
+
+
+def test_dedup_stream_drops_copies_arriving_in_later_batches(spark, feed, con):
+    src = _arrive(spark, feed, PARTS)
+    # The first arrival file is delivered a second time, after all others.
+    first = sorted(os.listdir(src))[0]
+    work = tempfile.mkdtemp(prefix="stream-")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    streams.dedup_loans_stream(feeds.loan_stream(spark, src, max_files_per_trigger=1), out,
+                               checkpoint, bucket_width=100).awaitTermination()
+    os.link(os.path.join(src, first), os.path.join(src, "999-again.parquet"))
+    streams.dedup_loans_stream(feeds.loan_stream(spark, src, max_files_per_trigger=1), out,
+                               checkpoint, bucket_width=100).awaitTermination()
+    assert_same_rows(streams.read_distinct_loans(spark, out),
                      duck_rows(con, streaming_sql.STREAMING_DEDUP_LOANS_SQL))
 
 
