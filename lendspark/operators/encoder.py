@@ -57,11 +57,12 @@ def model_embedding(df: DataFrame, id_col: str, text_col: str,
     """
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def embed(texts: pd.Series) -> pd.Series:
-        mask = texts.notna()
-        out = pd.Series([None] * len(texts), dtype=object)
-        if mask.any():
-            vecs = np.asarray(encode(texts[mask].tolist()), dtype=float)
-            out[mask.to_numpy()] = list(vecs)
-        return out
+        present = np.flatnonzero(texts.notna().to_numpy())
+        out = [None] * len(texts)
+        if len(present):
+            vecs = np.asarray(encode(texts.iloc[present].tolist()), dtype=float)
+            for i, vec in zip(present, vecs):
+                out[i] = vec.tolist()
+        return pd.Series(out, dtype=object)
 
     return df.select(F.col(id_col), embed(F.col(text_col)).alias("embedding"))
