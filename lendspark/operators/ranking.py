@@ -122,6 +122,6 @@ def ntile_positions(df: DataFrame, n: int, order: list[Column], weight: str | No
     r = F.col("__n") - q * n
     big = r * (q + 1)
     tile = F.when(F.col("__p") <= big, F.ceil(F.col("__p") / (q + 1))).otherwise(
-        r + F.ceil((F.col("__p") - big) / q))
+        r + F.ceil(F.try_divide(F.col("__p") - big, q)))
     return pos.withColumn(tile_name, tile.cast("long")).drop(
         "__w", "__range", "__upto", "__offset", "__n", "__p")

@@ -52,7 +52,7 @@ def charge_off_rate_by_sub_grade(loan: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("finished_count"),
         F.sum(_is_charged_off()).cast("long").alias("charged_off_count"))
     return grouped.withColumn("charge_off_rate",
-                              F.col("charged_off_count") / F.col("finished_count"))
+                              F.try_divide(F.col("charged_off_count"), F.col("finished_count")))
 
 
 def vintage_charge_off(loan: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def vintage_charge_off(loan: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(_is_charged_off()).cast("long").alias("charged_off_count"))
     return grouped.withColumn("charge_off_rate",
-                              F.col("charged_off_count") / F.col("loan_count"))
+                              F.try_divide(F.col("charged_off_count"), F.col("loan_count")))
 
 
 def monthly_issuance(loan: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def zip3_exposure(loan: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(parse_number("out_prncp")).alias("total_outstanding"))
     total = F.sum("total_outstanding").over(Window.partitionBy(F.lit(1)))
-    return grouped.withColumn("share", F.col("total_outstanding") / total)
+    return grouped.withColumn("share", F.try_divide(F.col("total_outstanding"), total))
 
 
 def segment_exposure(loan: DataFrame, customers: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def dti_band_delinquency(loan: DataFrame) -> DataFrame:
     grouped = rows.groupBy("band").agg(F.count(F.lit(1)).alias("loan_count"),
                                        F.sum("d").cast("long").alias("delinquent_count"))
     return grouped.withColumn("delinquent_rate",
-                              F.col("delinquent_count") / F.col("loan_count"))
+                              F.try_divide(F.col("delinquent_count"), F.col("loan_count")))
 
 
 def interest_rate_quantiles_by_grade(loan: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -230,9 +230,9 @@ def employer_concentration_index(employer_totals: DataFrame) -> DataFrame:
     total = F.col("total_loan_amnt")
     return agg.select(
         "employer_count", "total_loan_amnt",
-        (F.col("__sq") / (total * total)).alias("hhi"),
+        F.try_divide(F.col("__sq"), total * total).alias("hhi"),
         F.col("__top.employer").alias("top_employer"),
-        (-F.col("__top.neg") / total).alias("top_share"))
+        F.try_divide(-F.col("__top.neg"), total).alias("top_share"))
 
 
 def status_transitions(loan: DataFrame) -> DataFrame:
