@@ -30,12 +30,6 @@ class Order:
     descending: bool = False
     nulls_last: bool = True
 
-    def sort_column(self) -> Column:
-        c = F.col(self.column)
-        if self.descending:
-            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
-        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
-
     def max_key(self) -> list[Column]:
         """Struct fields whose maximum is the first row under this order.
 
