@@ -117,3 +117,43 @@ def test_stress_quintile_avoids_single_partition_window(spark, sf001):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[__range" in lines[i + 1]
+
+
+# Loan columns each report may read: what it uses, plus the ids and load time
+# that break ties.
+REPORT_READS = {
+    "RM_REPORT": {"annual_inc", "customer_id", "dti", "grade", "int_rate", "issue_d",
+                  "loaded_at", "loan_amnt", "loan_id", "loan_status", "out_prncp",
+                  "revol_util", "sub_grade", "verification_status"},
+    "RISK_FLAG": {"annual_inc", "customer_id", "dti", "grade", "int_rate", "issue_d",
+                  "loaded_at", "loan_amnt", "loan_id", "loan_status", "out_prncp",
+                  "revol_util", "sub_grade", "verification_status"},
+    "DASHBOARD": {"customer_id", "dti", "emp_length", "int_rate", "loan_amnt", "loan_status",
+                  "out_prncp", "revol_util", "loan_id", "loaded_at"},
+    "DELINQUENCY": {"customer_id", "delinq_2yrs", "loan_status", "mths_since_last_delinq",
+                    "term", "loan_id", "loaded_at"},
+    "EMPLOYER": {"customer_id", "emp_length", "loan_amnt", "loan_id", "loaded_at"},
+    "WATCHLIST": {"customer_id", "dti", "grade", "loaded_at", "loan_id", "loan_status",
+                  "out_prncp", "revol_util", "sub_grade"},
+}
+
+
+def _loan_read_schema(df) -> set:
+    import re
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    cols = set()
+    for line in plan.splitlines():
+        if "loan.parquet" in line:
+            match = re.search(r"ReadSchema: struct<([^>]*)>", line)
+            if match:
+                cols |= {c.split(":")[0] for c in match.group(1).split(",")}
+    return cols
+
+
+def test_each_report_reads_only_its_loan_columns(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    loan, customers = scan_tables(spark, sf001)
+    frames = reports.build_reports(loan, customers)
+    for tag, allowed in REPORT_READS.items():
+        read = _loan_read_schema(frames[tag])
+        assert read and read <= allowed, (tag, sorted(read - allowed))
