@@ -157,3 +157,29 @@ def test_each_report_reads_only_its_loan_columns(spark, sf001):
     for tag, allowed in REPORT_READS.items():
         read = _loan_read_schema(frames[tag])
         assert read and read <= allowed, (tag, sorted(read - allowed))
+
+
+BATCH_JOBS = [
+    "retail_lending_portfolio", "customer_risk_dashboard", "delinquency_alerts",
+    "employer_concentration", "high_risk_watchlist", "portfolio_stress_test",
+    "customer_profile", "employer_totals", "avg_exposure_per_loan",
+    "customer_exposure_quintiles", "latest_loan_rows", "portfolio_by_grade",
+    "charge_off_rate_by_sub_grade", "vintage_charge_off", "monthly_issuance",
+    "exposure_by_state", "zip3_exposure", "segment_exposure", "top_customers_by_outstanding",
+    "top_employers_by_exposure", "employer_name_variants", "status_transitions",
+    "employer_exposure_normalized", "employer_concentration_index", "purpose_mix",
+    "dti_band_delinquency", "interest_rate_quantiles_by_grade",
+    "approx_distinct_customers_by_state", "malformed_numbers", "orphan_loans",
+    "customers_without_loans", "duplicate_customer_ids", "duplicate_loans", "column_profile",
+    "category_values", "late_arrivals", "invalid_vectors", "l2_normalize", "cosine_matrix",
+    "best_match", "top_three_matches", "similar_function_pairs", "approx_best_match",
+    "union_corpora", "pca_2d", "extract_functions", "embed_texts", "retrieval_report",
+]
+
+
+def test_no_cartesian_products_or_row_python(spark, sf0001):
+    from lendspark import jobs
+    for name in BATCH_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in plan, (name, bad)
