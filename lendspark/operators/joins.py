@@ -16,10 +16,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows per key above which a key is split across tasks.
+# Rows per key above which a key is split across tasks, and rows of one key a
+# single join task should receive.  Both can be tuned per cluster through the
+# session settings named beside them.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-# Rows of one key a single join task should receive.
+HOT_KEY_ROWS_CONF = "lendspark.skew.hotKeyRows"
 DEFAULT_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK_CONF = "lendspark.skew.rowsPerTask"
 # Upper bound on the number of keys treated as hot; it also bounds what is
 # brought back to the driver and inlined into the plan.
 MAX_HOT_KEYS = 1_000
@@ -35,14 +38,21 @@ _SALT = "__salt"
 _HOT_KEY_MEMO: dict[tuple, dict] = {}
 
 
-def hot_key_counts(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(name, str(default)))
+
+
+def hot_key_counts(df: DataFrame, key: str, min_rows: int | None = None,
                    max_keys: int = MAX_HOT_KEYS) -> dict:
     """``{key value: row count}`` for values on at least ``min_rows`` rows of ``df``.
 
+    ``min_rows`` defaults to the ``lendspark.skew.hotKeyRows`` setting (1,000,000).
     The count is a partial aggregate, so even a key holding most of the table
     is reduced inside each map task before the shuffle.  At most ``max_keys``
     (the heaviest) are returned: a bounded result, safe to collect.
     """
+    if min_rows is None:
+        min_rows = _setting(df, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     memo = (df.semanticHash(), key, min_rows, max_keys)
     if memo not in _HOT_KEY_MEMO:
         rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -52,7 +62,7 @@ def hot_key_counts(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS
     return dict(_HOT_KEY_MEMO[memo])
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
              max_keys: int = MAX_HOT_KEYS) -> dict:
     """Hot keys of ``df`` with their row counts (see :func:`hot_key_counts`)."""
     return hot_key_counts(df, key, min_rows, max_keys)
@@ -65,8 +75,7 @@ def salt_buckets(rows: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> int:
 
 def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
               hot: dict | list | None = None, salt_columns: list[str] | None = None,
-              rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-              min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+              rows_per_task: int | None = None, min_rows: int | None = None) -> DataFrame:
     """Join ``large`` to ``small`` on equal ``key``, splitting hot keys.
 
     ``hot`` maps hot key values to their row counts (a plain list splits each
@@ -74,9 +83,12 @@ def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
     :func:`hot_key_counts`.  ``salt_columns`` are the ``large`` columns hashed
     to pick a row's sub-key (all of its columns by default).  ``how`` is
     ``inner`` or ``left``; the result has the columns of a join ``using`` ``key``.
+    ``rows_per_task`` defaults to the ``lendspark.skew.rowsPerTask`` setting.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
+    if rows_per_task is None:
+        rows_per_task = _setting(large, ROWS_PER_TASK_CONF, DEFAULT_ROWS_PER_TASK)
     if hot is None:
         hot = hot_key_counts(large, key, min_rows)
     if not isinstance(hot, dict):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.parsing import (ACTIVE_STATUSES, parse_integer, parse_number,
                                          tenure_years)
-from lendspark.operators.joins import DEFAULT_HOT_KEY_ROWS, hot_keys, skew_join
+from lendspark.operators.joins import hot_keys, skew_join
 from lendspark.operators.ranking import Order, ntile_positions, top_row_per_group
 from lendspark.schemas import CUSTOMER_ATTRIBUTES, LOAN_COLUMN_NAMES
 
@@ -47,12 +47,13 @@ def with_numbers(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     return df.withColumns({num(c): parse_number(c) for c in (names or NUMERIC_COLUMNS)})
 
 
-def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: list | None = None,
-                       min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: dict | None = None,
+                       min_rows: int | None = None) -> DataFrame:
     """Inner join on equal, untrimmed ``customer_id``; every matching pair counts.
 
     Loans with a null or unknown customer drop out.  Borrowers on at least
-    ``min_rows`` loans are split across tasks (``skew_join``).
+    ``min_rows`` loans (by default the ``lendspark.skew.hotKeyRows`` setting)
+    are split across tasks (``skew_join``).
     """
     return skew_join(loan, customers, "customer_id", "inner", hot=hot,
                      salt_columns=["loan_id", "loaded_at"], min_rows=min_rows)

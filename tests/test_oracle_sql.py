@@ -106,3 +106,22 @@ def test_normalized_employer_totals_keep_all_exposure(spark, sf001):
         1.0, abs(raw.total_loan_amnt.sum()))
     assert merged.variant_count.sum() == len(raw)
     assert merged.normalized_employer.is_unique
+
+
+# Queries whose plans join loans to customers, re-run with the hot-borrower
+# split switched on (any id on 500 loans or more, 300 rows per sub-key).
+SPLIT_CASES = ["customer_risk_dashboard", "dashboard_report", "delinquency_alerts",
+               "delinquency_report", "employer_concentration", "employer_report",
+               "exposure_by_state", "segment_exposure", "orphan_loans"]
+
+
+@pytest.mark.parametrize("name", SPLIT_CASES)
+def test_matches_reference_sql_with_hot_borrower_split(spark, sf001, con_sf001, name):
+    spark.conf.set("lendspark.skew.hotKeyRows", "500")
+    spark.conf.set("lendspark.skew.rowsPerTask", "300")
+    try:
+        expected = duck_rows(con_sf001, CASES[name])
+        assert_same_rows(getattr(jobs, name)(spark, sf001), expected)
+    finally:
+        spark.conf.unset("lendspark.skew.hotKeyRows")
+        spark.conf.unset("lendspark.skew.rowsPerTask")
