@@ -126,3 +126,15 @@ def test_windowed_issuance_drops_only_late_rows(spark, feed, con):
         s, o, c, lateness_days=100000))
     assert {r.issue_month: r.row_count for r in feeds.VersionedTable(spark, wide).read(
         streams.ISSUANCE_SCHEMA).collect()} == full
+
+
+def test_replayed_exposure_batch_changes_nothing(spark, sf0001, con):
+    loan = read_table(spark, sf0001, "loan")
+    root = tempfile.mkdtemp(prefix="exposure-")
+    first, second = loan.randomSplit([0.5, 0.5], seed=3)
+    streams.apply_exposure_batch(first, 0, root)
+    streams.apply_exposure_batch(first, 0, root)
+    streams.apply_exposure_batch(second, 1, root)
+    streams.apply_exposure_batch(second, 1, root)
+    assert_same_rows(streams.read_exposure(spark, root),
+                     duck_rows(con, streaming_sql.STREAMING_CUSTOMER_EXPOSURE_SQL))
