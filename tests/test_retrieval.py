@@ -210,3 +210,21 @@ def test_scan_text_corpus(spark):
     assert flat == {"a.sql": "SELECT 1\n", "b.sql": "SELECT\n  2"}
     deep = {r.name: r.text for r in scan_text_corpus(spark, root, recursive=True).collect()}
     assert deep == {"a.sql": "SELECT 1\n", "b.sql": "SELECT\n  2", "sub/c.sql": "SELECT 3"}
+
+
+def test_equal_scores_go_to_the_smaller_candidate(spark):
+    # Made-up vectors: candidates 7 and 3 are the same direction (7 scaled),
+    # candidate 5 is orthogonal, and 9 is unusable (all zeros).
+    base = [1.0] + [0.0] * 63
+    rows = [(1, "query", "q.sql", base),
+            (7, "function", "a.py::f", [2.0] + [0.0] * 63),
+            (3, "function", "b.py::g", base),
+            (5, "function", "c.py::h", [0.0, 1.0] + [0.0] * 62),
+            (9, "function", "d.py::z", [0.0] * 64)]
+    df = spark.createDataFrame(rows, "vec_id long, corpus string, name string, "
+                                     "embedding array<double>")
+    for block_rows in (1, 2, 100):
+        best = retrieval.best_match(df, block_rows=block_rows).collect()
+        assert [(r.query_id, r.candidate_id) for r in best] == [(1, 3)]
+        top = retrieval.top_three_matches(df, block_rows=block_rows).collect()
+        assert [r.candidate_id for r in sorted(top, key=lambda r: r.rank)] == [3, 7, 5]
