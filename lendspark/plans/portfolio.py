@@ -60,7 +60,7 @@ def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: dict | None =
 
 
 def _joined(loan: DataFrame, customers: DataFrame, joined: DataFrame | None,
-            hot: list | None = None) -> DataFrame:
+            hot: dict | None = None) -> DataFrame:
     """The loan-customer join, or the caller's already materialised one."""
     return joined if joined is not None else join_loan_customer(loan, customers, hot=hot)
 
@@ -180,7 +180,7 @@ DASHBOARD_MEASURES = [
 DASHBOARD_TOTALS = [m.name for m in DASHBOARD_MEASURES]
 
 
-def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: list | None = None,
+def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: dict | list | None = None,
                    joined: DataFrame | None = None) -> DataFrame:
     """Each current joined loan with its customer's current-loan totals and maxima (unsorted).
 
