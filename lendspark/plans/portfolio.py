@@ -47,7 +47,7 @@ def with_numbers(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     return df.withColumns({num(c): parse_number(c) for c in (names or NUMERIC_COLUMNS)})
 
 
-def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: dict | None = None,
+def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: dict | list | None = None,
                        min_rows: int | None = None) -> DataFrame:
     """Inner join on equal, untrimmed ``customer_id``; every matching pair counts.
 

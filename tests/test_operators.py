@@ -114,3 +114,26 @@ def test_map_and_filter_rows_with_python_logic(spark):
     assert sorted(tuple(r) for r in mapped.collect()) == [(1, 1), (2, 0), (3, 3)]
     kept = filter_rows(df, lambda r: r["s"] is not None and r["id"] > 1)
     assert [r.id for r in kept.collect()] == [3]
+
+
+def test_results_do_not_depend_on_partitioning_or_order(spark, sf0001):
+    from lendspark.plans import reports
+    loan, customers = scan_tables(spark, sf0001)
+    shuffled_loan = loan.repartition(7, "loan_amnt").orderBy(F.desc("loaded_at"))
+    shuffled_customers = customers.repartition(3).orderBy("city")
+    from oracle import assert_same_rows
+    # Double sums may differ in the last bits with the order rows are added in.
+    for build in (reports.rm_report, reports.stress_report, reports.watchlist_report):
+        assert_same_rows(build(shuffled_loan, shuffled_customers),
+                         build(loan, customers).toPandas())
+
+
+def test_cleaning_twice_equals_cleaning_once(spark):
+    from lendspark.functions.parsing import parse_number, strip_text
+    df = spark.createDataFrame([(" \\tAna\\u00a0 ", " 12.50 "), ("   ", "1e3"), (None, "x")],
+                               "name string, amount string")
+    once = df.select(strip_text("name").alias("name"),
+                     parse_number("amount").cast("string").alias("amount"))
+    twice = once.select(strip_text("name").alias("name"),
+                        parse_number("amount").cast("string").alias("amount"))
+    assert _sorted(once.collect()) == _sorted(twice.collect())
