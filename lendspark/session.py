@@ -19,11 +19,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lendspark", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "lendspark", extra: dict | None = None,
+                  partition_bytes: str = "128m") -> SparkSession:
     """A session tuned for the loan-book jobs.
 
-    Adaptive execution is on so joins can be re-planned at run time and skewed
-    shuffle partitions split; the UI is off because batch jobs need no server.
+    Adaptive execution is on so joins can be re-planned at run time, small
+    shuffle partitions coalesced and skewed ones split.  ``partition_bytes``
+    sizes both file splits and the partitions adaptive execution aims for, so
+    tasks stay well inside executor memory; on a cluster ``shuffle_partitions``
+    should be about the data's shuffle size over that figure.  The UI is off
+    because batch jobs need no server.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -31,6 +36,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
