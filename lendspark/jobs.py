@@ -427,7 +427,11 @@ def streaming_monthly_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_issuance_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly issuance by event time, dropping rows after their month closed."""
+    """Monthly issuance by event time, dropping rows after their month closed.
+
+    Read from one table file the stream is a single micro-batch, so no row is
+    late; a feed of many files in load order shows the lateness rule.
+    """
     out, checkpoint = _stream_paths(spark, "stream_windowed")
     streams.windowed_issuance_stream(_loan_feed(spark, data_dir), out,
                                      checkpoint).awaitTermination()
