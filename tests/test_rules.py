@@ -238,3 +238,21 @@ def test_query_source_and_conform(spark):
     assert [(f.name, f.dataType) for f in shaped.schema.fields] == [
         (f.name, f.dataType) for f in schema.fields]
     assert [tuple(r) for r in shaped.collect()] == [(2, 1000.0, None)]
+
+
+def test_sql_over_registered_views_matches_the_dataframe_job(spark, sf0001):
+    from lendspark import jobs
+    from lendspark.sources.views import register_current_state, register_tables
+    register_tables(spark, sf0001, ("loan", "customers"))
+    register_current_state(spark, sf0001)
+    sql = spark.sql("""
+        SELECT l.*, c.customer_name, c.city, c.state, c.customer_segment, c.occupation,
+               c.employer, c.updated_at
+        FROM loan l JOIN customers c ON l.customer_id = c.customer_id
+        WHERE c.employer IS NOT NULL""").drop("customer_id").orderBy("loan_id", "loaded_at")
+    job = jobs.employer_concentration(spark, sf0001).drop("customer_id")
+    assert sql.count() == job.count()
+    assert sql.exceptAll(job).count() == 0
+    grades = spark.sql("SELECT grade, COUNT(*) AS n FROM latest_loans GROUP BY grade")
+    assert {r.grade: r.n for r in grades.collect()} == {
+        r.grade: r.loan_count for r in jobs.portfolio_by_grade(spark, sf0001).collect()}
