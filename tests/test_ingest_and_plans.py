@@ -183,3 +183,19 @@ def test_no_cartesian_products_or_row_python(spark, sf0001):
         plan = _plan(getattr(jobs, name)(spark, sf0001))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert bad not in plan, (name, bad)
+
+
+def test_versioned_table_reads_the_last_commit_and_skips_replays(spark):
+    from lendspark.sources import fs
+    from lendspark.streaming.feeds import VersionedTable
+    root = tempfile.mkdtemp(prefix="versioned-")
+    table = VersionedTable(spark, root)
+    schema = "k string, n long"
+    assert table.read(schema).count() == 0
+    table.commit(spark.createDataFrame([("a", 1)], schema), 0)
+    table.commit(spark.createDataFrame([("a", 2), ("b", 1)], schema), 1)
+    # Replaying an already committed version leaves it as it was.
+    table.commit(spark.createDataFrame([("z", 9)], schema), 1)
+    assert sorted(tuple(r) for r in table.read(schema).collect()) == [("a", 2), ("b", 1)]
+    assert fs.exists(spark, os.path.join(root, "_commits"))
+    assert fs.read_text(spark, os.path.join(root, "missing.json")) is None
