@@ -20,7 +20,8 @@ def number_sql(column: str) -> str:
 
 def integer_sql(column: str) -> str:
     """DuckDB expression: the integer of sign-and-digits text, else NULL."""
-    return (f"CASE WHEN regexp_matches({column}, '^[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*$') "
+    return (f"CASE WHEN regexp_matches({column}, "
+            r"'^[ \t\n\r\f\v]*[+-]?[0-9]+[ \t\n\r\f\v]*$') "
             f"THEN TRY_CAST(trim({column}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) "
             f"|| chr(13)) AS BIGINT) END")
 

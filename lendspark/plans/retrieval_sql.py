@@ -10,7 +10,8 @@ SELECT vec_id, corpus, problem FROM (
          CASE WHEN embedding IS NULL THEN 'null'
               WHEN len(embedding) <> 64 THEN 'length'
               WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero'
-              WHEN NOT list_bool_and(list_transform(embedding, lambda x: isfinite(x))) THEN 'nonfinite'
+              WHEN NOT list_bool_and(list_transform(embedding, lambda x: isfinite(x)))
+                THEN 'nonfinite'
          END AS problem
   FROM {_UNIQUE}
 ) WHERE problem IS NOT NULL
