@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm import language_id, mixing, ngram_join
+from lendspark.llm import language_id, mixing, ngram_join, packing
 from lendspark.sources.tables import read_table
 
 
@@ -34,3 +35,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language_id.language_profiles(docs.where(~F.coalesce(fold("doc_id", 3) == 1, F.lit(False))))
     return language_id.identify_languages(
         docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text"), profiles).drop("text")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return packing.pack(pieces)
