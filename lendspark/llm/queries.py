@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm import language_id, mixing, ngram_join, packing
+from lendspark.llm import language_id, mixing, ngram_join, packing, pii
 from lendspark.sources.tables import read_table
 
 
@@ -41,3 +41,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2048 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
     return packing.pack(pieces)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts per kind, all spans, and a digest of the strict ones."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.learn_proposals(docs))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("strict"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
