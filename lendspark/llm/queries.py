@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm import language_id, mixing, ngram_join, packing, pii
+from lendspark.llm import language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc
 from lendspark.sources.tables import read_table
 
 
@@ -57,3 +57,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("strict"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return topk_search.top_k_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of four folds of five."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, then list what the archives hold."""
+    found = warc.read_archives(spark, warc.archive_pages(read_table(spark, data_dir, "pages")))
+    return found.select(
+        F.expr("try_cast(regexp_extract(record_id, '(-?[0-9]+)>$', 1) AS long)").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.expr("try_cast(regexp_extract(refers_to, '(-?[0-9]+)>$', 1) AS long)").alias("refers_to"))

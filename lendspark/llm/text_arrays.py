@@ -68,6 +68,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, bounds)``: text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``."""
+    (hashes,), bounds = word_and_prefix_hashes(texts, ())
+    return hashes, bounds
+
+
+def word_and_prefix_hashes(texts: pa.Array, prefixes: tuple[int, ...]
+                           ) -> tuple[list[np.ndarray], np.ndarray]:
+    """As ``word_hashes``, followed by the hashes of the words' first bytes for each length given."""
     data, offsets = text_bytes(texts)
     inside = ~_WHITE_SPACE[data]
     starts = inside.copy()
@@ -75,7 +82,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text_starts = offsets[:-1][offsets[:-1] < len(data)]
     starts[text_starts] = inside[text_starts]
     first = np.flatnonzero(starts)
-    hashes = np.empty(len(first), np.uint64)
+    hashes = [np.empty(len(first), np.uint64) for _ in range(1 + len(prefixes))]
     begin = 0
     while begin < len(first):
         end = max(int(np.searchsorted(first, first[begin] + WINDOW_BYTES)), begin + 1)
@@ -85,9 +92,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         powers = np.full(int(place.max()) + 1, _BASE)
         powers[0] = 1
         terms = _BYTE_VALUE[data[low:high]] * np.cumprod(powers)[place]
-        hashes[begin:end] = np.add.reduceat(terms, at)
+        hashes[0][begin:end] = np.add.reduceat(terms, at)
+        for found, length in zip(hashes[1:], prefixes, strict=True):
+            found[begin:end] = np.add.reduceat(terms * (place < length), at)
         begin = end
-    return mix(hashes), np.searchsorted(first, offsets)
+    return [mix(found) for found in hashes], np.searchsorted(first, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
