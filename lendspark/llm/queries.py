@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm import language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc
+from lendspark.llm import (
+    html_text, language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc)
 from lendspark.sources.tables import read_table
 
 
@@ -80,3 +81,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("try_cast(regexp_extract(record_id, '(-?[0-9]+)>$', 1) AS long)").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
         F.expr("try_cast(regexp_extract(refers_to, '(-?[0-9]+)>$', 1) AS long)").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each page."""
+    return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
