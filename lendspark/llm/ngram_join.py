@@ -8,8 +8,11 @@ a link is possible:
 * The range of n-gram hashes is cut into more parts than two linked sets can
   have differing n-grams, so two linked sets agree exactly on some part.  The
   number of parts follows from the size band, and a set near the upper end of
-  its band also takes the next band's parts.  Classes that agree on a part,
-  directly or through others, form a neighbourhood.
+  its band also takes the next band's parts.  n-grams that very many documents
+  share are left out of the parts, which can only make two sets differ less;
+  documents that hold little else are matched on their whole sets as well.
+  Classes that agree on a part, directly or through others, form a
+  neighbourhood.
 * A neighbourhood is compared in tiles: blocks of one size band against blocks
   of the same or the next band.  In a tile, bitmap signatures bound each
   overlap from above, and only pairs that pass the bound and are not yet
@@ -37,12 +40,23 @@ from lendspark.llm.text_arrays import mix, shingle_sets, slices_by_bytes
 BAND_GROWTH = 1.4
 """How much larger the sets of the next band are when choosing parts."""
 
+COMMON_SHARE = 1 / 5000
+"""Share of the documents from which an n-gram counts as common, but at least ``COMMON_LEAST``."""
+
+COMMON_LEAST = 20
+
+RARE_SHARE = 0.6
+"""Share of rare n-grams in a document down to which its parts alone are enough."""
+
 BLOCK_SHINGLES = 1 << 20
 """n-grams in a block, which bounds the memory of a tile whatever the documents' lengths."""
 
 BLOCK_COST = 1024
 """What a document counts in a block besides its n-grams, so that blocks of tiny texts stay short."""
 
+FILTER_BITS = 1 << 26
+"""Bits of the map that tells which texts have a neighbourhood."""
+
 BITMAP_WORDS = 16
 """64-bit words in a bitmap signature."""
 
@@ -59,23 +73,20 @@ def similarity_components(docs: DataFrame, words: int = 5,
     without ``doc_id`` links others, but never names a group unless no member
     has an id.
     """
-    profiles = stored(_profiles(docs.select(F.col("doc_id").cast("long"), "text"), words, similarity),
-                      "set-profiles")
-    classes = stored(
-        profiles.where("n_shingles > 0").groupBy("digest").agg(
-            F.min(F.struct("doc_id", "text_key")).alias("sample"),
-            F.min("doc_id").alias("least_id"),
-            F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
-        .withColumn("node", F.monotonically_increasing_id()), "set-classes")
-    nearby = connected_components(_shared_parts(classes))
-    links = _tile_links(_tiles(docs, classes, nearby, words, similarity), similarity)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    profiles = stored(_profiles(texts, words), "set-profiles")
+    classes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("sample"), F.min("doc_id").alias("least_id"),
+        F.min("n_shingles").alias("n_shingles")), "set-classes")
+    nearby = connected_components(_shared_parts(texts, words, similarity))
+    links = _tile_links(_tiles(texts, classes, nearby, words, similarity), similarity)
     groups = connected_components(links)
-    named = classes.select("node", "digest", "least_id").join(groups, "node", "left").withColumn(
+    named = classes.select("node", "least_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return (profiles.select("doc_id", "n_shingles", "digest")
-            .join(named.join(names, "component").select("digest", "component_id"), "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    found = named.join(names, "component").select("node", "component_id")
+    return profiles.join(found, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5,
@@ -111,7 +122,7 @@ def _parts_by_band(similarity: Fraction, longest: int) -> list[tuple[int, int, i
         spare = 0
         while True:
             parts = differ + 1 + spare
-            fill = low / parts
+            fill = RARE_SHARE * low / parts
             empty = math.exp(-fill)
             spread = math.sqrt(max(0.0, parts * (empty - (1 + fill) * empty * empty)))
             if parts == 1 or spare + 1 > parts * empty + 3 * spread or parts > 2 * low:
@@ -122,59 +133,102 @@ def _parts_by_band(similarity: Fraction, longest: int) -> list[tuple[int, int, i
     return bands
 
 
-def _part_keys(found: np.ndarray, bands: list[tuple[int, int, int]], lows: np.ndarray,
+def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Hashes of the n-grams that very many documents hold, sorted.
+
+    Batches of documents count their n-grams and pass on those that repeat, so
+    a count may be a little low.  That is harmless, since any choice of common
+    n-grams gives the same links.  The result is bounded: at most
+    ``1 / COMMON_SHARE`` times the n-grams of an average document.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            sets = [s for batch in slices_by_bytes(whole, "text") for s in shingle_sets(batch.column("text"), words)]
+            held = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets]))
+            starts = np.flatnonzero(np.append(True, held[1:] != held[:-1])) if len(held) else np.zeros(0, int)
+            times = np.diff(starts, append=len(held))
+            yield pa.RecordBatch.from_arrays(
+                [held[starts[times > 1]].view(np.int64), times[times > 1].astype(np.int64)], names=["shingle", "n"])
+
+    least = max(COMMON_LEAST, int(docs.count() * COMMON_SHARE))
+    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle").toPandas()
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _part_keys(found: np.ndarray, common: np.ndarray, bands: list[tuple[int, int, int]], lows: np.ndarray,
                similarity: Fraction) -> np.ndarray:
     """Hashes of the parts of a sorted set, for each band that may hold a linked set as large or larger."""
+    rare = found
+    if len(common):
+        rare = found[common[np.minimum(np.searchsorted(common, found), len(common) - 1)] != found]
     size = len(found)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(1)))])
     first = int(np.searchsorted(lows, size, side="right")) - 1
     last = int(np.searchsorted(lows, math.floor(size / similarity), side="right")) - 1
     keys = []
     for band in range(first, last + 1):
         _, parts, spare = bands[band]
-        limits = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
-        cuts = np.concatenate([[0], np.searchsorted(found, limits), [size]])
-        contents = sums[cuts[1:]] - sums[cuts[:-1]]
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        filled = cuts[1:] > cuts[:-1]
+        names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((band << 40) + 1))
+        contents, filled = _parts(rare, parts)
+        keys.append(mix(contents[filled] ^ names[filled]))
         if parts - int(filled.sum()) > spare:
-            filled[:] = True
-        keys.append(mix(contents[filled] ^ mix(place[filled] + np.uint64(1))))
+            contents, filled = _parts(found, parts)
+            if parts - int(filled.sum()) > spare:
+                filled[:] = True
+            keys.append(mix(contents[filled] ^ ~names[filled]))
     return np.concatenate(keys).view(np.int64)
 
 
-def _profiles(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Per document its set's size, a 128-bit digest of the set, and the hashes of its parts."""
+def _parts(found: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of what a sorted set has in each of ``parts`` equal ranges, and whether it has anything."""
+    limits = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    cuts = np.concatenate([[0], np.searchsorted(found, limits), [len(found)]])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(1)))])
+    return sums[cuts[1:]] - sums[cuts[:-1]], cuts[1:] > cuts[:-1]
+
+
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each set, equal for equal sets."""
+    return mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
+
+
+def _profiles(docs: DataFrame, words: int) -> DataFrame:
+    """Per document the size of its set and ``node``, the id of its class: all documents with this set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = _parts_by_band(similarity, 1 << 12)
         for whole in batches:
             for batch in slices_by_bytes(whole, "text"):
                 sets = shingle_sets(batch.column("text"), words)
-                largest = max(map(len, sets)) / similarity
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
+                     _set_ids(sets)], names=["doc_id", "text_key", "n_shingles", "node"])
+
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        profile, "doc_id long, text_key long, n_shingles long, node long")
+
+
+def _shared_parts(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """Links from each class to the least class that agrees with it on a part."""
+    common = _common_shingles(docs, words)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = _parts_by_band(similarity, 1 << 12)
+        for whole in batches:
+            for batch in slices_by_bytes(whole, "text"):
+                sets = [s for s in shingle_sets(batch.column("text"), words) if len(s)]
+                largest = max(map(len, sets), default=0) / similarity
                 if largest >= bands[-1][0]:
                     bands = _parts_by_band(similarity, 2 * math.ceil(largest))
                 lows = np.array([low for low, _, _ in bands])
-                digests = [mix(s).sum(dtype=np.uint64).tobytes()
-                           + mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).tobytes()
-                           for s in sets]
-                parts = [_part_keys(s, bands, lows, similarity) if len(s) else np.zeros(0, np.int64)
-                         for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), batch.column("text_key"),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                    pa.ListArray.from_arrays(
-                        np.cumsum([0, *map(len, parts)]).astype(np.int32), np.concatenate(parts)),
-                ], names=["doc_id", "text_key", "n_shingles", "digest", "parts"])
-
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInArrow(profile, "doc_id long, text_key long, n_shingles long, digest binary, "
-                                     "parts array<long>")
-
-
-def _shared_parts(classes: DataFrame) -> DataFrame:
-    """Links from each class to the least class that agrees with it on a part."""
-    parts = classes.select("node", F.explode("parts").alias("part"))
+                parts = [_part_keys(s, common, bands, lows, similarity) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [np.concatenate([np.zeros(0, np.int64), *parts]), np.repeat(_set_ids(sets), list(map(len, parts)))],
+                    names=["part", "node"])
+
+    # Both uses below read one shuffle, since they ask for the same rows in the same places.
+    parts = docs.select("text").mapInArrow(cut, "part long, node long").where(
+        "part IS NOT NULL AND node IS NOT NULL").repartition("part")
     shared = parts.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("top")).where(
         "b < top").select("part", "b")
     return parts.join(shared, "part").where("node != b").select(F.col("node").alias("a"), "b").distinct()
@@ -207,26 +261,42 @@ def _tiles(docs: DataFrame, classes: DataFrame, nearby: DataFrame, words: int,
         F.transform(upto(F.col("above")), lambda k: tile(2, F.col("band"), own, k)),
         F.transform(upto(F.col("below")), lambda k: tile(2, F.col("band") - 1, k, own))))
 
+    wanted = _text_filter(members)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_batch in batches:
-            for batch in slices_by_bytes(whole_batch, "text"):
+            place = whole_batch.column("key").to_numpy() & (FILTER_BITS - 1)
+            near = (wanted[place >> 6] >> (place & 63)) & 1
+            for batch in slices_by_bytes(whole_batch.filter(pa.array(near == 1)), "text"):
                 found = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node"), pa.array(found, pa.binary())], names=["node", "shingles"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("sample_id"), "text",
-                        F.xxhash64("text").alias("sample_key"))
-    samples = members.select("node", "sample_id", "sample_key")
-    same = samples.sample_id.eqNullSafe(texts.sample_id) & (samples.sample_key == texts.sample_key)
-    shingled = texts.join(samples, same).select("node", "text").mapInArrow(
-        sets, "node long, shingles binary")
+                    [batch.column("id"), batch.column("key"), pa.array(found, pa.binary())],
+                    names=["id", "key", "shingles"])
+
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text").mapInArrow(
+        sets, "id long, key long, shingles binary")
     placed = members.join(plan, ["component", "band"]).select(
-        "node", "component", F.explode(tiles).alias("tile"))
-    return placed.join(shingled, "node")
+        "node", "component", "sample_id", "sample_key", tiles.alias("tiles"))
+    same = placed.sample_id.eqNullSafe(texts.id) & (placed.sample_key == texts.key)
+    return placed.join(texts, same).select("node", "component", F.explode("tiles").alias("tile"), "shingles")
+
+
+def _text_filter(samples: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the text keys that occur in ``samples``.
+
+    It spares texts that have no near copy the way through the join below.  With
+    very many samples it lets more of them pass, and the join still decides.
+    """
+    place = f"(sample_key & {FILTER_BITS - 1})"
+    words = samples.groupBy(F.expr(f"shiftright({place}, 6)").alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({place} & 63 AS int)))").alias("bits")).toPandas()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return found
 
 
 def _tile_links(tiles: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links that connect all similar classes of each tile, at most one per class."""
+    """Links that connect similar classes of each tile: from each class to the least of its group."""
     over, under = similarity.numerator, similarity.denominator
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
@@ -235,7 +305,7 @@ def _tile_links(tiles: DataFrame, similarity: Fraction) -> DataFrame:
         nodes, sets = tile["node"].to_numpy()[order], [sets[i] for i in order]
         sizes = np.array([len(s) for s in sets], np.int64)
         bits = np.stack([_bitmap(s) for s in sets])
-        group, links = np.arange(len(sets)), []
+        group = np.arange(len(sets))
         for i in range(1, len(sets)):
             low = int(np.searchsorted(sizes, -(-over * sizes[i] // under)))
             if low >= i:
@@ -249,10 +319,10 @@ def _tile_links(tiles: DataFrame, similarity: Fraction) -> DataFrame:
                 j, near = near[-1], near[:-1]
                 shared = _shared(sets[j], sets[i])
                 if under * shared >= over * (sizes[i] + sizes[j] - shared):
-                    links.append((nodes[i], nodes[j]))
                     group[group == group[j]] = group[i]
                     near = near[group[near] != group[i]]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        least = pd.Series(nodes).groupby(group).transform("min").to_numpy()
+        return pd.DataFrame({"a": nodes[least != nodes], "b": least[least != nodes]}, dtype="int64")
 
     return tiles.groupBy("component", "tile").applyInPandas(compare, "a long, b long")
 
