@@ -70,8 +70,9 @@ def _triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     else:
         kinds, which = np.unique(codes, return_inverse=True)
     vectors = np.stack([_letter(c) for c in present.tolist()])
-    bound = (np.roll(vectors, 2, axis=1)[kinds // (n * n)]
-             * np.roll(vectors, 1, axis=1)[kinds // n % n] * vectors[kinds % n])
+    bound = np.roll(vectors, 2, axis=1)[kinds // (n * n)]
+    bound *= np.roll(vectors, 1, axis=1)[kinds // n % n]
+    bound *= vectors[kinds % n]
     return owner, which, bound
 
 

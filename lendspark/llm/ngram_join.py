@@ -145,11 +145,12 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             sets = [s for batch in slices_by_bytes(whole, "text") for s in shingle_sets(batch.column("text"), words)]
-            held = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets]))
-            starts = np.flatnonzero(np.append(True, held[1:] != held[:-1])) if len(held) else np.zeros(0, int)
-            times = np.diff(starts, append=len(held))
+            held = np.concatenate([np.zeros(0, np.uint64), *sets])
+            del sets
+            held.sort()
+            repeated, more = np.unique(held[1:][held[1:] == held[:-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [held[starts[times > 1]].view(np.int64), times[times > 1].astype(np.int64)], names=["shingle", "n"])
+                [repeated.view(np.int64), (more + 1).astype(np.int64)], names=["shingle", "n"])
 
     least = max(COMMON_LEAST, int(docs.count() * COMMON_SHARE))
     found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(

@@ -155,7 +155,7 @@ def training_examples(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.n
         for span in _apart(proposed_spans(text), strict):
             rows.append(span_features(text, span))
             labels.append(0)
-    return np.array(rows, float).reshape(len(rows), -1), np.array(labels, float)
+    return np.array(rows, float) if rows else np.zeros((0, 1)), np.array(labels, float)
 
 
 def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:

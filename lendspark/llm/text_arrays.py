@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 1 << 19
 """Bytes hashed at a time; keeps the intermediate arrays small for texts of any length."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def slices_by_bytes(batch: pa.RecordBatch, column: str, limit: int = 8 << 20
+def slices_by_bytes(batch: pa.RecordBatch, column: str, limit: int = 2 << 20
                     ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes at most.
 
