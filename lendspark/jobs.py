@@ -21,7 +21,7 @@ from lendspark.sources import fs
 from lendspark.sources.sinks import write_report
 from lendspark.streaming import feeds
 from lendspark.streaming import jobs as streams
-from lendspark.sources.tables import read_table, scan_tables
+from lendspark.sources.tables import read_table, scan_tables, table_path
 
 
 def _loan(spark, data_dir):
@@ -148,10 +148,10 @@ def stress_report(spark: SparkSession, data_dir: str) -> DataFrame:
                            "STRESS_TEST")
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The nightly job: all seven reports written to their own tables; returns rows per tag."""
     loan, customers = scan_tables(spark, data_dir)
-    return R.run_all_reports(spark, loan, customers, new_scratch_path(spark, "nightly"))
+    return R.run_all_reports(spark, loan, customers, output or new_scratch_path(spark, "nightly"))
 
 
 def projected_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,10 +171,10 @@ def latest_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.latest_loans(_loan(spark, data_dir))
 
 
-def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_current(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Current customer dimension (latest rows per id), written and returned."""
     current = book.customers_current(_customers(spark, data_dir))
-    path = new_scratch_path(spark, "customers_current")
+    path = output or new_scratch_path(spark, "customers_current")
     current.write.mode("overwrite").parquet(path)
     return spark.read.schema(current.schema).parquet(path)
 
@@ -299,10 +299,10 @@ def duplicate_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_loans(_loan(spark, data_dir))
 
 
-def merge_loans_into_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_loans_into_book(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The loan book built by upserting the loan table in load-time batches."""
     return ingest.merge_loans_into_book(spark, _loan(spark, data_dir),
-                                        new_scratch_path(spark, "loan_book"))
+                                        output or new_scratch_path(spark, "loan_book"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,18 +392,19 @@ def retrieval_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming -----------------------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = new_scratch_path(spark, label)
+def _stream_paths(spark: SparkSession, label: str, output: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders; a stopped stream resumes when started again on the same ``output``."""
+    root = output or new_scratch_path(spark, label)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def _loan_feed(spark: SparkSession, data_dir: str):
-    return feeds.loan_stream(spark, data_dir, glob="loan.parquet")
+    return feeds.table_stream(spark, table_path(data_dir, "loan"))
 
 
-def streaming_delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_delinquency_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collection alerts appended as loan rows stream in."""
-    out, checkpoint = _stream_paths(spark, "stream_alerts")
+    out, checkpoint = _stream_paths(spark, "stream_alerts", output)
     streams.delinquency_alerts_stream(_loan_feed(spark, data_dir), _customers(spark, data_dir),
                                       out, checkpoint).awaitTermination()
     if not fs.exists(spark, out):
@@ -411,36 +412,36 @@ def streaming_delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFram
     return streams.read_alerts(spark, out)
 
 
-def streaming_dedup_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_dedup_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each distinct loan row once, from the streamed loan feed."""
-    out, checkpoint = _stream_paths(spark, "stream_dedup")
+    out, checkpoint = _stream_paths(spark, "stream_dedup", output)
     streams.dedup_loans_stream(_loan_feed(spark, data_dir), out, checkpoint).awaitTermination()
     return streams.read_distinct_loans(spark, out)
 
 
-def streaming_monthly_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_monthly_issuance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running rows and amount per issue month from the loan stream."""
-    out, checkpoint = _stream_paths(spark, "stream_issuance")
+    out, checkpoint = _stream_paths(spark, "stream_issuance", output)
     streams.monthly_issuance_stream(_loan_feed(spark, data_dir), out,
                                     checkpoint).awaitTermination()
     return feeds.VersionedTable(spark, out).read(streams.ISSUANCE_SCHEMA)
 
 
-def windowed_issuance_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_issuance_with_watermark(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly issuance by event time, dropping rows after their month closed.
 
     Read from one table file the stream is a single micro-batch, so no row is
     late; a feed of many files in load order shows the lateness rule.
     """
-    out, checkpoint = _stream_paths(spark, "stream_windowed")
+    out, checkpoint = _stream_paths(spark, "stream_windowed", output)
     streams.windowed_issuance_stream(_loan_feed(spark, data_dir), out,
                                      checkpoint).awaitTermination()
     return feeds.VersionedTable(spark, out).read(streams.ISSUANCE_SCHEMA)
 
 
-def streaming_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_customer_exposure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live active loan count and outstanding principal per customer."""
-    out, checkpoint = _stream_paths(spark, "stream_exposure")
+    out, checkpoint = _stream_paths(spark, "stream_exposure", output)
     streams.customer_exposure_stream(_loan_feed(spark, data_dir), out,
                                      checkpoint).awaitTermination()
     return streams.read_exposure(spark, out)

@@ -26,8 +26,11 @@ def principal_components(df: DataFrame, column: str = "embedding", k: int = 2
     """Column means and the top ``k`` principal directions (``dim x k``).
 
     Each direction's sign is fixed so its largest-magnitude entry is positive.
+    Without any vector there are no directions to find, and both are zeros.
     """
     vec = df.select(array_to_vector(F.col(column)).alias("__v"))
+    if vec.isEmpty():
+        return np.zeros(1), np.zeros((1, k))
     model = PCA(k=k, inputCol="__v", outputCol="__p").fit(vec)
     pcs = model.pc.toArray().copy()
     for j in range(pcs.shape[1]):

@@ -90,15 +90,15 @@ def ntile_positions(df: DataFrame, n: int, order: list[Column], weight: str | No
     as ``NTILE(n)`` numbers a sequence of ``sum(weight)`` rows: sizes differ by
     at most one and larger tiles come first.  ``order`` must be a total order.
 
-    The input is checkpointed first, so the order and totals cannot shift if a
-    stage is recomputed after an executor is lost.
+    The rows are checkpointed together with their range number.  Range bounds
+    come from a sample, so running totals and range totals agree only when both
+    are taken from the same ranges.
     """
     spark = df.sparkSession
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    base = reliable_checkpoint(df.withColumn("__w", w))
     parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (base.repartitionByRange(parts, *order)
-                  .withColumn("__range", F.spark_partition_id()))
+    ranged = reliable_checkpoint(df.withColumn("__w", w).repartitionByRange(parts, *order)
+                                 .withColumn("__range", F.spark_partition_id()))
     in_range = Window.partitionBy("__range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__upto", F.sum("__w").over(in_range))

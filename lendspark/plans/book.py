@@ -17,7 +17,6 @@ from lendspark.functions.parsing import (ACTIVE_STATUSES, CHARGED_OFF, FINISHED_
                                          UNICODE_SPACE, issue_month, parse_integer,
                                          parse_number, strip_text)
 from lendspark.operators.dedup import latest_rows
-from lendspark.operators.joins import hot_keys, skew_join
 from lendspark.operators.ranking import top_k
 
 
@@ -79,11 +78,7 @@ def _active_latest(loan: DataFrame) -> DataFrame:
 
 
 def _active_with_customers(loan: DataFrame, customers: DataFrame) -> DataFrame:
-    # Hot borrowers are counted on the raw table: a cheap one-column pass whose
-    # result is shared with every other job reading the same table.
-    active = _active_latest(loan)
-    return skew_join(active, customers_current(customers), "customer_id", "inner",
-                     hot=hot_keys(loan, "customer_id"), salt_columns=["loan_id", "loaded_at"])
+    return _active_latest(loan).join(customers_current(customers), "customer_id")
 
 
 def exposure_by_state(loan: DataFrame, customers: DataFrame) -> DataFrame:

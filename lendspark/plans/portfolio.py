@@ -13,8 +13,8 @@ arithmetic: counts and sums are multiplied by ``m``, means and extremes are
 unchanged, and the customer attributes come from the customer's latest row
 (the tie rule prefers the later customer version).
 
-Queries that return one row per loan join with ``skew_join``, which splits
-hot customer ids across tasks.
+Queries that return one row per loan leave it to adaptive execution to split
+the partitions of heavy borrowers across tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.parsing import (ACTIVE_STATUSES, parse_integer, parse_number,
                                          tenure_years)
-from lendspark.operators.joins import hot_keys, skew_join
 from lendspark.operators.ranking import Order, ntile_positions, top_row_per_group
 from lendspark.schemas import CUSTOMER_ATTRIBUTES, LOAN_COLUMN_NAMES
 
@@ -47,22 +46,18 @@ def with_numbers(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     return df.withColumns({num(c): parse_number(c) for c in (names or NUMERIC_COLUMNS)})
 
 
-def join_loan_customer(loan: DataFrame, customers: DataFrame, hot: dict | list | None = None,
-                       min_rows: int | None = None) -> DataFrame:
+def join_loan_customer(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Inner join on equal, untrimmed ``customer_id``; every matching pair counts.
 
-    Loans with a null or unknown customer drop out.  Borrowers on at least
-    ``min_rows`` loans (by default the ``lendspark.skew.hotKeyRows`` setting)
-    are split across tasks (``skew_join``).
+    Loans with a null or unknown customer drop out.  Adaptive execution splits
+    the loans of a borrower who holds a large share of them across tasks.
     """
-    return skew_join(loan, customers, "customer_id", "inner", hot=hot,
-                     salt_columns=["loan_id", "loaded_at"], min_rows=min_rows)
+    return loan.join(customers, "customer_id")
 
 
-def _joined(loan: DataFrame, customers: DataFrame, joined: DataFrame | None,
-            hot: dict | None = None) -> DataFrame:
+def _joined(loan: DataFrame, customers: DataFrame, joined: DataFrame | None) -> DataFrame:
     """The loan-customer join, or the caller's already materialised one."""
-    return joined if joined is not None else join_loan_customer(loan, customers, hot=hot)
+    return joined if joined is not None else join_loan_customer(loan, customers)
 
 
 # --- per-customer aggregation before the join ----------------------------------------------
@@ -180,15 +175,12 @@ DASHBOARD_MEASURES = [
 DASHBOARD_TOTALS = [m.name for m in DASHBOARD_MEASURES]
 
 
-def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: dict | list | None = None,
-                   joined: DataFrame | None = None) -> DataFrame:
+def dashboard_rows(loan: DataFrame, customers: DataFrame, joined: DataFrame | None = None) -> DataFrame:
     """Each current joined loan with its customer's current-loan totals and maxima (unsorted).
 
     Totals come from loans reduced per customer id; the loan rows then meet
-    the customer rows and those totals in one skew-aware join.
+    the customer rows and those totals in one join.
     """
-    if hot is None:
-        hot = hot_keys(loan, "customer_id")
     totals = per_customer(current_loans(loan), customers, DASHBOARD_MEASURES).select(
         "customer_id", *DASHBOARD_TOTALS)
     if joined is not None:
@@ -199,9 +191,7 @@ def dashboard_rows(loan: DataFrame, customers: DataFrame, hot: dict | list | Non
         rows = loan.where(F.col("loan_status") == "Current").select(
             "customer_id", "loan_id", "loaded_at", "emp_length")
         side = customers.select("customer_id", "customer_name").join(totals, "customer_id")
-    out = skew_join(rows, side, "customer_id", "inner", hot=hot,
-                    salt_columns=["loan_id", "loaded_at"])
-    return out.select("customer_id", "customer_name", *DASHBOARD_TOTALS, "emp_length")
+    return rows.join(side, "customer_id").select("customer_id", "customer_name", *DASHBOARD_TOTALS, "emp_length")
 
 
 def customer_risk_dashboard(loan: DataFrame, customers: DataFrame) -> DataFrame:

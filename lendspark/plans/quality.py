@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from lendspark.functions.parsing import NUMBER_PATTERN, strip_text
 from lendspark.operators.dedup import duplicate_groups
-from lendspark.operators.joins import hot_keys, skew_join
 
 NUMERIC_TEXT_COLUMNS = ["loan_amnt", "int_rate", "annual_inc", "dti", "revol_util", "out_prncp"]
 CATEGORY_COLUMNS = ["grade", "sub_grade", "term", "emp_length", "home_ownership",
@@ -23,26 +22,24 @@ CATEGORY_COLUMNS = ["grade", "sub_grade", "term", "emp_length", "home_ownership"
 def column_profile(loan: DataFrame) -> DataFrame:
     """Per loan column: rows, nulls, blank strings and distinct non-null values.
 
-    A blank string is empty once outer Unicode white space is removed.  Every
-    column is unpivoted into ``(column, value)`` rows and counted per distinct
-    value in one partially-combined aggregation; the per-column figures are
-    then summed over those distinct values.
+    A blank string is empty once outer Unicode white space is removed.  Rows,
+    nulls and blanks come from one plain aggregate; only the distinct values are
+    counted over unpivoted cells.  An empty table gives zeros for every column.
     """
     fields = loan.schema.fields
-    text = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
     names = [f.name for f in fields]
-    as_text = loan.select(*[F.col(f"`{n}`").cast("string").alias(n) for n in names])
-    long = as_text.unpivot([], names, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    is_blank = F.col("column_name").isin(*text) & (strip_text("value") == "")
-    profile = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(is_blank, F.col("n")).otherwise(0)).alias("blank_count"),
-        F.count("value").alias("distinct_count"))
-    return profile.select("column_name", *[F.col(c).cast("long").alias(c) for c in
-                                           ("row_count", "null_count", "blank_count",
-                                            "distinct_count")])
+    blank = {f.name: strip_text(f.name) == "" if isinstance(f.dataType, T.StringType) else F.lit(False)
+             for f in fields}
+    totals = loan.agg(*[F.struct(
+        F.lit(n).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col(n).isNull()).alias("null_count"), F.count_if(blank[n]).alias("blank_count")).alias(n)
+        for n in names]).select(F.inline(F.array(*names)))
+    cells = loan.select(*[F.col(n).cast("string").alias(n) for n in names]).unpivot(
+        [], names, "column_name", "value").where("value IS NOT NULL").distinct()
+    distinct = cells.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return totals.join(distinct, "column_name", "left").select(
+        "column_name", "row_count", "null_count", "blank_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
 
 
 def category_values(loan: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -62,9 +59,7 @@ def malformed_numbers(loan: DataFrame, columns: list[str] = NUMERIC_TEXT_COLUMNS
 def orphan_loans(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Loan rows whose customer_id is null or matches no customer row exactly."""
     known = customers.select("customer_id").distinct().withColumn("__known", F.lit(True))
-    probed = skew_join(loan.select("loan_id", "customer_id", "loaded_at"), known,
-                       "customer_id", "left", hot=hot_keys(loan, "customer_id"),
-                       salt_columns=["loan_id", "loaded_at"])
+    probed = loan.select("loan_id", "customer_id", "loaded_at").join(known, "customer_id", "left")
     orphans = probed.where(F.col("__known").isNull())
     return orphans.select("loan_id", "customer_id", "loaded_at",
                           F.when(F.col("customer_id").isNull(), "null customer")

@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendspark.operators.dedup import latest_rows
-from lendspark.operators.joins import hot_keys, skew_join
 from lendspark.operators.ranking import Order, ntile_positions, top_k, top_row_per_group
 from lendspark.plans import portfolio as P
 from lendspark.sources.tables import scan_tables
@@ -21,46 +20,6 @@ def _sorted(rows):
                   key=lambda t: tuple((v is None, "" if v is None else str(v)) for v in t))
 
 
-def test_skew_join_with_split_hot_keys_equals_plain_join(spark):
-    # One key holds most of the rows; the other side repeats a cold key.
-    left = spark.createDataFrame([(i, "hot" if i % 4 else f"k{i % 7}") for i in range(2000)],
-                                 "id long, k string")
-    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k1", 3), ("k3", 4), ("zz", 5)],
-                                  "k string, v int")
-    assert hot_keys(left, "k", min_rows=500) == {"hot": 1500}
-    plain = left.join(right, "k")
-    salted = skew_join(left, right, "k", min_rows=500, rows_per_task=100)
-    assert _sorted(salted.collect()) == _sorted(plain.collect())
-    left_join = skew_join(left, right, "k", "left", min_rows=500, rows_per_task=100)
-    assert _sorted(left_join.collect()) == _sorted(left.join(right, "k", "left").collect())
-
-
-def test_loan_customer_join_with_hot_borrower_split(spark, sf001):
-    loan, customers = scan_tables(spark, sf001)
-    hot = hot_keys(loan, "customer_id", min_rows=500)
-    assert list(hot) == ["10000001"]
-    split = P.join_loan_customer(loan, customers, hot=hot)
-    plain = loan.join(customers, "customer_id")
-    assert split.count() == plain.count()
-    assert _sorted(split.select("loan_id", "loaded_at", "updated_at").collect()) == _sorted(
-        plain.select("loan_id", "loaded_at", "updated_at").collect())
-
-
-def test_dashboard_same_with_and_without_hot_key_split(spark, sf001):
-    loan, customers = scan_tables(spark, sf001)
-    a = P.dashboard_rows(loan, customers, hot=["10000001"])
-    b = P.dashboard_rows(loan, customers, hot=[])
-    cols = ["customer_id", "total_loans", "emp_length"]
-    assert _sorted(a.select(*cols).collect()) == _sorted(b.select(*cols).collect())
-
-
-def test_salt_buckets_grow_with_the_key():
-    from lendspark.operators.joins import salt_buckets
-    assert salt_buckets(1_500, 1_000) == 2
-    assert salt_buckets(10_000_000, 1_000) == 10_000
-    assert salt_buckets(10**12, 1_000) == 100_000
-
-
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.integers(-3, 3)),
                           st.integers(0, 50)), min_size=1, max_size=40, unique_by=lambda t: t[2]))
@@ -137,3 +96,12 @@ def test_cleaning_twice_equals_cleaning_once(spark):
     twice = once.select(strip_text("name").alias("name"),
                         parse_number("amount").cast("string").alias("amount"))
     assert _sorted(once.collect()) == _sorted(twice.collect())
+
+
+def test_tiles_equal_plain_ntile_on_many_rows_with_more_columns(spark):
+    rows = spark.range(400_000).select(
+        "id", (F.xxhash64("id") % 50_000).alias("amount"), F.sha1(F.col("id").cast("string")).alias("note"))
+    order = [F.desc("amount"), F.col("id")]
+    tiled = ntile_positions(rows, 5, order)
+    plain = rows.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("expected"))
+    assert tiled.join(plain, "id").where("tile != expected").count() == 0

@@ -108,8 +108,8 @@ def test_normalized_employer_totals_keep_all_exposure(spark, sf001):
     assert merged.normalized_employer.is_unique
 
 
-# Queries whose plans join loans to customers, re-run with the hot-borrower
-# split switched on (any id on 500 loans or more, 300 rows per sub-key).
+# Queries whose plans join loans to customers, re-run so that adaptive execution
+# treats the heavy borrower's partition as skewed and splits it.
 SPLIT_CASES = ["customer_risk_dashboard", "dashboard_report", "delinquency_alerts",
                "delinquency_report", "employer_concentration", "employer_report",
                "exposure_by_state", "segment_exposure", "orphan_loans"]
@@ -117,11 +117,15 @@ SPLIT_CASES = ["customer_risk_dashboard", "dashboard_report", "delinquency_alert
 
 @pytest.mark.parametrize("name", SPLIT_CASES)
 def test_matches_reference_sql_with_hot_borrower_split(spark, sf001, con_sf001, name):
-    spark.conf.set("lendspark.skew.hotKeyRows", "500")
-    spark.conf.set("lendspark.skew.rowsPerTask", "300")
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
     try:
         expected = duck_rows(con_sf001, CASES[name])
         assert_same_rows(getattr(jobs, name)(spark, sf001), expected)
     finally:
-        spark.conf.unset("lendspark.skew.hotKeyRows")
-        spark.conf.unset("lendspark.skew.rowsPerTask")
+        for key, value in before.items():
+            spark.conf.set(key, value)

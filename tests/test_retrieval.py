@@ -228,3 +228,18 @@ def test_equal_scores_go_to_the_smaller_candidate(spark):
         assert [(r.query_id, r.candidate_id) for r in best] == [(1, 3)]
         top = retrieval.top_three_matches(df, block_rows=block_rows).collect()
         assert [r.candidate_id for r in sorted(top, key=lambda r: r.rank)] == [3, 7, 5]
+
+
+def test_matches_do_not_depend_on_the_scale_of_vectors(spark, sf0001):
+    vectors = spark.read.parquet(f"{sf0001}/text_vectors.parquet")
+    matches = lambda v: {(r[0], r[1]) for r in retrieval.best_match(v).collect()}
+    expected = matches(vectors)
+    for factor in (2.0**-600, 2.0**600):
+        scaled = vectors.withColumn("embedding", F.transform("embedding", lambda x: x * F.lit(factor)))
+        assert matches(scaled) == expected
+
+
+def test_retrieval_without_usable_vectors_is_empty(spark, sf0001):
+    none = spark.read.parquet(f"{sf0001}/text_vectors.parquet").where("false")
+    assert retrieval.approx_best_match(none).count() == 0
+    assert retrieval.pca_2d(none).count() == 0

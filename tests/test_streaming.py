@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck, duck_rows
 
+from lendspark import jobs
 from lendspark.sources.tables import read_table
 from lendspark.streaming import feeds
 from lendspark.streaming import jobs as streams
@@ -138,3 +139,14 @@ def test_replayed_exposure_batch_changes_nothing(spark, sf0001, con):
     streams.apply_exposure_batch(second, 1, root)
     assert_same_rows(streams.read_exposure(spark, root),
                      duck_rows(con, streaming_sql.STREAMING_CUSTOMER_EXPOSURE_SQL))
+
+
+def test_table_folder_streams_like_a_single_file(spark, sf0001, tmp_path):
+    folder = tmp_path / "data"
+    spark.read.parquet(os.path.join(sf0001, "loan.parquet")).repartition(3).write.parquet(str(folder / "loan.parquet"))
+    whole = jobs.streaming_monthly_issuance(spark, sf0001).collect()
+    parts = jobs.streaming_monthly_issuance(spark, str(folder)).collect()
+    rounded = lambda rows: sorted((str(r[0]), r[1], round(float(r[2] or 0), 2)) for r in rows)
+    assert whole and rounded(whole) == rounded(parts)
+    with pytest.raises(FileNotFoundError):
+        jobs.streaming_monthly_issuance(spark, str(tmp_path / "nowhere"))
