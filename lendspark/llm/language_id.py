@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.llm.tables import send_small_batches
 from lendspark.llm.text_arrays import slices_by_bytes
 
 DIMENSIONS = 1024
@@ -90,6 +91,8 @@ def language_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     Rows without text or language are left out.
     """
 
+    send_small_batches(labelled)
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for whole in batches:
@@ -118,6 +121,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when there are no profiles.  Existing columns of these names are replaced.
     """
+    send_small_batches(docs)
     kept = docs.drop("lang_pred", "score")
     names = np.array([*profiles, UNDETERMINED])
     known = np.stack([*profiles.values(), np.zeros(DIMENSIONS)]).astype(np.float32)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.components import connected_components
-from lendspark.llm.tables import stored
+from lendspark.llm.tables import send_small_batches, stored
 from lendspark.llm.text_arrays import mix, shingle_sets, slices_by_bytes
 
 BAND_GROWTH = 1.4
@@ -45,6 +45,9 @@ COMMON_SHARE = 1 / 5000
 
 COMMON_LEAST = 20
 
+COUNTED_AT_ONCE = 1 << 22
+"""n-grams that a task sorts at a time to find the common ones."""
+
 RARE_SHARE = 0.6
 """Share of rare n-grams in a document down to which its parts alone are enough."""
 
@@ -73,6 +76,7 @@ def similarity_components(docs: DataFrame, words: int = 5,
     without ``doc_id`` links others, but never names a group unless no member
     has an id.
     """
+    send_small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(_profiles(texts, words), "set-profiles")
     classes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
@@ -136,21 +140,22 @@ def _parts_by_band(similarity: Fraction, longest: int) -> list[tuple[int, int, i
 def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Hashes of the n-grams that very many documents hold, sorted.
 
-    Batches of documents count their n-grams and pass on those that repeat, so
+    Tasks count the n-grams of a few thousand documents at a time and pass on those that repeat, so
     a count may be a little low.  That is harmless, since any choice of common
     n-grams gives the same links.  The result is bounded: at most
     ``1 / COMMON_SHARE`` times the n-grams of an average document.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros(0, np.uint64)], 0
         for whole in batches:
-            sets = [s for batch in slices_by_bytes(whole, "text") for s in shingle_sets(batch.column("text"), words)]
-            held = np.concatenate([np.zeros(0, np.uint64), *sets])
-            del sets
-            held.sort()
-            repeated, more = np.unique(held[1:][held[1:] == held[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [repeated.view(np.int64), (more + 1).astype(np.int64)], names=["shingle", "n"])
+            for batch in slices_by_bytes(whole, "text"):
+                held.append(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), words)]))
+                size += len(held[-1])
+                if size > COUNTED_AT_ONCE:
+                    yield _repeated(held)
+                    held, size = [np.zeros(0, np.uint64)], 0
+        yield _repeated(held)
 
     least = max(COMMON_LEAST, int(docs.count() * COMMON_SHARE))
     found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
@@ -158,6 +163,15 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Values that occur more than once, and how often."""
+    values = np.concatenate(held)
+    values.sort()
+    repeated, more = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [repeated.view(np.int64), (more + 1).astype(np.int64)], names=["shingle", "n"])
+
+
 def _part_keys(found: np.ndarray, common: np.ndarray, bands: list[tuple[int, int, int]], lows: np.ndarray,
                similarity: Fraction) -> np.ndarray:
     """Hashes of the parts of a sorted set, for each band that may hold a linked set as large or larger."""

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.tables import stored
+from lendspark.llm.tables import send_small_batches, stored
 
 GRID_CELLS = 128
 """Cells that a full sequence has on the coarse grid of lengths."""
@@ -75,6 +75,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> D
     ``ids_crc32`` over the ids as little-endian 32-bit numbers.
     """
 
+    send_small_batches(docs)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(tokenizer_dir)
         for batch in batches:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.boosting import BoostedTrees, fit_trees
+from lendspark.llm.tables import send_small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 2000
@@ -206,6 +207,8 @@ def find_personal_data(docs: DataFrame, trees: BoostedTrees | None) -> DataFrame
     holds those that the trees add.  A null text has none.
     """
 
+    send_small_batches(docs)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
@@ -234,6 +237,8 @@ def redact(text: str, spans: list[Span]) -> str:
 def redact_documents(docs: DataFrame, trees: BoostedTrees | None) -> DataFrame:
     """``docs`` with personal data replaced in ``text``; ``n_chars``, where there is one, follows."""
 
+    send_small_batches(docs)
+
     @F.pandas_udf("string")
     def cleaned(texts):
         return texts.map(lambda t: t if t is None else redact(t, sum(all_spans(t, trees), [])))

@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame
 from lendspark.session import new_scratch_path
 
 
+BATCH_ROWS = 2000
+"""Texts sent to a Python worker at a time; the default of 10,000 takes much memory with long texts."""
+
+
+def send_small_batches(docs: DataFrame) -> None:
+    """Bound the memory that Python workers need for the session's text functions."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 

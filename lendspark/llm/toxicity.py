@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.llm.tables import send_small_batches
 from lendspark.llm.text_arrays import slices_by_bytes, word_and_prefix_hashes
 
 PER_LABEL = 4000
@@ -176,6 +177,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     An existing column ``score`` is replaced.
     """
 
+    send_small_batches(docs)
+
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
