@@ -90,16 +90,25 @@ def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.
     return pairs // max(1, len(known)), pairs % max(1, len(known))
 
 
+def _frequent(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values that occur ``least`` times or more, and how often; sorts ``values`` in place."""
+    values.sort()
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    times = np.diff(starts, append=len(values))
+    return values[starts[times >= least]], times[times >= least]
+
+
 def _telling_features(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The features whose presence says most about the label, sorted by hash."""
-    names, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True)
-    owner = np.repeat(labels, [len(s) for s in sets])
-    with_it = np.bincount(which, minlength=len(names))
-    toxic = np.bincount(which, owner, minlength=len(names))
+    none = np.zeros(0, np.uint64)
+    names, with_it = _frequent(np.concatenate([none, *sets]), LEAST_DOCUMENTS)
+    found, times = _frequent(np.concatenate([none, *(s for s, y in zip(sets, labels, strict=True) if y)]), 1)
+    toxic = np.zeros(len(names))
+    _, at, of = np.intersect1d(names, found, assume_unique=True, return_indices=True)
+    toxic[at] = times[of]
     share = labels.mean()
     expected = with_it * share
     gain = (toxic - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9)
-    gain[with_it < LEAST_DOCUMENTS] = 0
     best = np.argsort(-gain, kind="stable")[:MAX_FEATURES]
     return np.sort(names[best[gain[best] > 0]])
 
