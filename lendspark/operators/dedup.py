@@ -9,19 +9,29 @@ key's versions need to meet in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
+def latest_rows(df: DataFrame, key: str, ts: str, columns: Sequence[str] = ()) -> DataFrame:
     """Per ``key``, the distinct rows with the latest ``ts``.
 
     Exact copies (all columns equal, null equal to null) are dropped; distinct
     rows tying on the latest ``ts`` are all kept.  Idempotent: applying it to
     its own output returns the same rows.
+
+    With ``columns`` only those are returned, still one row per distinct whole
+    row: a hash of the row stands for the others, which are never shuffled.
     """
     latest = df.groupBy(key).agg(F.max(ts).alias(ts))
-    return df.distinct().join(latest, [key, ts], "left_semi").select(*df.columns)
+    rows = df
+    if columns:
+        # The hash skips nulls, so where they are counts too.
+        whole = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+        rows = df.select(*dict.fromkeys([key, ts, *columns]), whole.alias("__row"))
+    return rows.distinct().join(latest, [key, ts], "left_semi").select(*(columns or df.columns))
 
 
 def duplicate_groups(df: DataFrame, key: str, ts: str, prefix: str) -> DataFrame:

@@ -20,14 +20,14 @@ from lendspark.operators.dedup import latest_rows
 from lendspark.operators.ranking import top_k
 
 
-def latest_loans(loan: DataFrame) -> DataFrame:
-    """Per loan_id, the distinct rows with the latest ``loaded_at``."""
-    return latest_rows(loan, "loan_id", "loaded_at")
+def latest_loans(loan: DataFrame, *columns: str) -> DataFrame:
+    """Per loan_id, the distinct rows with the latest ``loaded_at``; all columns or those named."""
+    return latest_rows(loan, "loan_id", "loaded_at", columns)
 
 
-def customers_current(customers: DataFrame) -> DataFrame:
-    """Per customer_id, the distinct rows with the latest ``updated_at``."""
-    return latest_rows(customers, "customer_id", "updated_at")
+def customers_current(customers: DataFrame, *columns: str) -> DataFrame:
+    """Per customer_id, the distinct rows with the latest ``updated_at``; all columns or those named."""
+    return latest_rows(customers, "customer_id", "updated_at", columns)
 
 
 def _is_charged_off():
@@ -37,7 +37,7 @@ def _is_charged_off():
 
 def portfolio_by_grade(loan: DataFrame) -> DataFrame:
     """Loans, amount, mean rate and outstanding principal per grade."""
-    return latest_loans(loan).groupBy("grade").agg(
+    return latest_loans(loan, "grade", "loan_amnt", "int_rate", "out_prncp").groupBy("grade").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(parse_number("loan_amnt")).alias("total_loan_amnt"),
         F.avg(parse_number("int_rate")).alias("avg_int_rate"),
@@ -46,7 +46,8 @@ def portfolio_by_grade(loan: DataFrame) -> DataFrame:
 
 def charge_off_rate_by_sub_grade(loan: DataFrame) -> DataFrame:
     """Share of finished loans (fully paid or charged off) that were charged off, per sub-grade."""
-    finished = latest_loans(loan).where(F.col("loan_status").isin(*FINISHED_STATUSES))
+    finished = latest_loans(loan, "sub_grade", "loan_status").where(
+        F.col("loan_status").isin(*FINISHED_STATUSES))
     grouped = finished.groupBy("sub_grade").agg(
         F.count(F.lit(1)).alias("finished_count"),
         F.sum(_is_charged_off()).cast("long").alias("charged_off_count"))
@@ -56,7 +57,7 @@ def charge_off_rate_by_sub_grade(loan: DataFrame) -> DataFrame:
 
 def vintage_charge_off(loan: DataFrame) -> DataFrame:
     """Loans issued and charged off per issue month and grade."""
-    dated = latest_loans(loan).where(F.col("issue_d").isNotNull())
+    dated = latest_loans(loan, "issue_d", "grade", "loan_status").where(F.col("issue_d").isNotNull())
     grouped = dated.groupBy(issue_month("issue_d").alias("issue_month"), "grade").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(_is_charged_off()).cast("long").alias("charged_off_count"))
@@ -66,24 +67,26 @@ def vintage_charge_off(loan: DataFrame) -> DataFrame:
 
 def monthly_issuance(loan: DataFrame) -> DataFrame:
     """Loans, amount and distinct borrowers per issue month."""
-    dated = latest_loans(loan).where(F.col("issue_d").isNotNull())
+    dated = latest_loans(loan, "issue_d", "loan_amnt", "customer_id").where(F.col("issue_d").isNotNull())
     return dated.groupBy(issue_month("issue_d").alias("issue_month")).agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(parse_number("loan_amnt")).alias("total_loan_amnt"),
         F.countDistinct("customer_id").alias("distinct_customers"))
 
 
-def _active_latest(loan: DataFrame) -> DataFrame:
-    return latest_loans(loan).where(F.col("loan_status").isin(*ACTIVE_STATUSES))
+def _active_latest(loan: DataFrame, *columns: str) -> DataFrame:
+    return latest_loans(loan, "loan_status", *columns).where(F.col("loan_status").isin(*ACTIVE_STATUSES))
 
 
-def _active_with_customers(loan: DataFrame, customers: DataFrame) -> DataFrame:
-    return _active_latest(loan).join(customers_current(customers), "customer_id")
+def _active_with_customers(loan: DataFrame, customers: DataFrame, trait: str) -> DataFrame:
+    """Active loans with one column of their customers."""
+    return _active_latest(loan, "customer_id", "out_prncp", "int_rate").join(
+        customers_current(customers, "customer_id", trait), "customer_id")
 
 
 def exposure_by_state(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Active outstanding principal and borrowers per customer state (trimmed, upper case)."""
-    joined = _active_with_customers(loan, customers)
+    joined = _active_with_customers(loan, customers, "state")
     return joined.groupBy(F.upper(F.trim("state")).alias("state")).agg(
         F.countDistinct("customer_id").alias("customer_count"),
         F.count(F.lit(1)).alias("loan_count"),
@@ -102,7 +105,7 @@ def zip3_exposure(loan: DataFrame) -> DataFrame:
     There are at most 1,001 prefixes (including null), so the total is a window
     over the grouped rows, never over loans.
     """
-    grouped = _active_latest(loan).groupBy(zip3("zip_code").alias("zip3")).agg(
+    grouped = _active_latest(loan, "zip_code", "out_prncp").groupBy(zip3("zip_code").alias("zip3")).agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(parse_number("out_prncp")).alias("total_outstanding"))
     total = F.sum("total_outstanding").over(Window.partitionBy(F.lit(1)))
@@ -111,7 +114,7 @@ def zip3_exposure(loan: DataFrame) -> DataFrame:
 
 def segment_exposure(loan: DataFrame, customers: DataFrame) -> DataFrame:
     """Borrowers, loans, outstanding principal and mean rate per customer segment."""
-    joined = _active_with_customers(loan, customers)
+    joined = _active_with_customers(loan, customers, "customer_segment")
     return joined.groupBy("customer_segment").agg(
         F.countDistinct("customer_id").alias("customer_count"),
         F.count(F.lit(1)).alias("loan_count"),
@@ -121,7 +124,7 @@ def segment_exposure(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 def top_customers_by_outstanding(loan: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` borrowers with the largest active outstanding principal."""
-    per_customer = (_active_latest(loan).where(F.col("customer_id").isNotNull())
+    per_customer = (_active_latest(loan, "customer_id", "out_prncp").where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id").agg(
                         F.count(F.lit(1)).alias("loan_count"),
                         F.sum(parse_number("out_prncp")).alias("total_outstanding")))
@@ -133,7 +136,7 @@ def top_customers_by_outstanding(loan: DataFrame, k: int = 100) -> DataFrame:
 
 def purpose_mix(loan: DataFrame) -> DataFrame:
     """Loans, amount and charge-offs per stated purpose."""
-    return latest_loans(loan).groupBy("purpose").agg(
+    return latest_loans(loan, "purpose", "loan_amnt", "loan_status").groupBy("purpose").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum(parse_number("loan_amnt")).alias("total_loan_amnt"),
         F.sum(_is_charged_off()).cast("long").alias("charged_off_count"))
@@ -149,7 +152,7 @@ def dti_band(c) -> F.Column:
 
 def dti_band_delinquency(loan: DataFrame) -> DataFrame:
     """Share of loans with delinquencies in two years, per debt-to-income band."""
-    rows = latest_loans(loan).select(
+    rows = latest_loans(loan, "dti", "delinq_2yrs").select(
         dti_band("dti").alias("band"),
         F.coalesce(parse_integer("delinq_2yrs") > 0, F.lit(False)).cast("int").alias("d"))
     grouped = rows.groupBy("band").agg(F.count(F.lit(1)).alias("loan_count"),
@@ -164,7 +167,7 @@ def interest_rate_quantiles_by_grade(loan: DataFrame, accuracy: int = 10000) ->
     ``percentile_approx`` keeps a mergeable sketch per group; its rank error is
     at most ``1 / accuracy`` of the group size.
     """
-    rated = latest_loans(loan).select("grade", parse_number("int_rate").alias("r")).where(
+    rated = latest_loans(loan, "grade", "int_rate").select("grade", parse_number("int_rate").alias("r")).where(
         F.col("r").isNotNull())
     q = rated.groupBy("grade").agg(
         F.percentile_approx("r", [0.1, 0.5, 0.9], accuracy).alias("q"))

@@ -57,6 +57,14 @@ def test_top_k_ranks(spark):
     assert [(r.rank, r.id) for r in got] == [(1, 4), (2, 9), (3, 14), (4, 19)]
 
 
+def test_latest_rows_of_some_columns_keep_every_distinct_row(spark):
+    rows = [(1, 5, "a", None), (1, 5, None, "a"), (1, 5, None, "a"), (1, 4, "b", "b"), (2, 1, "c", "d")]
+    df = spark.createDataFrame(rows, "k long, t long, x string, y string")
+    whole = _sorted(latest_rows(df, "k", "t").select("k").collect())
+    assert _sorted(latest_rows(df, "k", "t", ["k"]).collect()) == whole
+    assert len(whole) == 3
+
+
 def test_latest_rows_is_idempotent_and_keeps_ties(spark):
     rows = [(1, 10, "a"), (1, 10, "a"), (1, 10, "b"), (1, 5, "c"), (2, 7, None), (2, 7, None)]
     df = spark.createDataFrame(rows, "k long, t long, v string")
