@@ -367,10 +367,10 @@ def pca_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.pca_2d(_vectors(spark, data_dir))
 
 
-def retrieval_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieval_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each query's best function with file and rounded similarity, written as CSV."""
-    path = new_scratch_path(spark, "retrieval_csv")
-    return retrieval.write_retrieval_table(_vectors(spark, data_dir), path)
+    return retrieval.write_retrieval_table(
+        _vectors(spark, data_dir), output or new_scratch_path(spark, "retrieval_csv"))
 
 
 def extract_functions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,10 +384,11 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "source_files"))
 
 
-def retrieval_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole retrieval job from texts: split, embed, match, tabulate."""
-    return retrieval.retrieval_report(read_table(spark, data_dir, "query_texts"),
-                                      read_table(spark, data_dir, "source_files"))
+def retrieval_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole retrieval job from texts: split, embed, match, and write the table as CSV."""
+    return retrieval.retrieval_report(
+        read_table(spark, data_dir, "query_texts"), read_table(spark, data_dir, "source_files"),
+        output or new_scratch_path(spark, "retrieval_report"))
 
 
 # --- streaming -----------------------------------------------------------------------------

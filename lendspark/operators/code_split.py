@@ -11,11 +11,10 @@ import ast
 import warnings
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 FUNCTION_SCHEMA = "path string, file string, function string, lineno int, source string"
-STATUS_SCHEMA = "path string, parsed boolean, functions int"
 
 
 def _parse(text: str):
@@ -48,10 +47,12 @@ def _python_files(source_files: DataFrame) -> DataFrame:
     return source_files.where(F.col("file").endswith(".py") & F.col("text").isNotNull())
 
 
-def extract_functions(source_files: DataFrame) -> DataFrame:
+def extract_functions(source_files: DataFrame, counts: Observation | None = None) -> DataFrame:
     """One row per function definition in every parseable ``.py`` file.
 
-    Files that do not parse give no rows and do not fail the job.
+    Files that do not parse give no rows and do not fail the job.  The same pass
+    counts them: once the result has been computed, ``counts.get["skipped_files"]``
+    is their number.
     """
     def split(batches):
         for pdf in batches:
@@ -60,28 +61,9 @@ def extract_functions(source_files: DataFrame) -> DataFrame:
                 try:
                     rows.extend(functions_in(path, text))
                 except (SyntaxError, ValueError, RecursionError, MemoryError):
-                    continue
+                    rows.append((path, path, None, 0, None))
             yield pd.DataFrame(rows, columns=["path", "file", "function", "lineno", "source"])
 
-    return _python_files(source_files).select("file", "text").mapInPandas(
-        split, FUNCTION_SCHEMA)
-
-
-def parse_status(source_files: DataFrame) -> DataFrame:
-    """Per candidate ``.py`` file: whether it parsed and how many functions it holds."""
-    def check(batches):
-        for pdf in batches:
-            rows = []
-            for path, text in zip(pdf["file"], pdf["text"]):
-                try:
-                    rows.append((path, True, len(functions_in(path, text))))
-                except (SyntaxError, ValueError, RecursionError, MemoryError):
-                    rows.append((path, False, 0))
-            yield pd.DataFrame(rows, columns=["path", "parsed", "functions"])
-
-    return _python_files(source_files).select("file", "text").mapInPandas(check, STATUS_SCHEMA)
-
-
-def syntax_error_count(source_files: DataFrame) -> int:
-    """Number of ``.py`` files skipped because they do not parse."""
-    return parse_status(source_files).where(~F.col("parsed")).count()
+    found = _python_files(source_files).select("file", "text").mapInPandas(split, FUNCTION_SCHEMA)
+    skipped = F.count_if(F.col("function").isNull()).alias("skipped_files")
+    return found.observe(counts or Observation(), skipped).where(F.col("function").isNotNull())

@@ -40,7 +40,7 @@ def test_distinct_borrowers_within_error(spark, sf001):
         assert abs(got[state] - n) <= allowed
 
 
-def test_retrieval_report_matches_identical_text(spark):
+def test_retrieval_report_matches_identical_text(spark, tmp_path):
     # Made-up query texts and source files for the test.
     sources = {"jobs/a.py": "def total_exposure(rows):\n    return sum(r for r in rows)\n",
                "jobs/b.py": "def watch_list(customer, limit):\n    return customer > limit\n"}
@@ -48,11 +48,22 @@ def test_retrieval_report_matches_identical_text(spark):
                "watch.sql": "SELECT customer, limit FROM watch list"}
     files = spark.createDataFrame(list(sources.items()), "file string, text string")
     texts = spark.createDataFrame(list(queries.items()), "name string, text string")
-    rows = {r.sql_query: r for r in retrieval.retrieval_report(texts, files).collect()}
+    out = str(tmp_path / "matches")
+    rows = {r.sql_query: r for r in retrieval.retrieval_report(texts, files, out).collect()}
     assert rows["exposure.sql"].matched_function == "total_exposure"
     assert rows["exposure.sql"].matched_file == "jobs/a.py"
     assert rows["exposure.sql"].similarity == pytest.approx(1.0)
     assert rows["watch.sql"].matched_function == "watch_list"
+    written = {(r.sql_query, r.matched_file, r.matched_function) for r in
+               spark.read.option("header", True).csv(out).collect()}
+    assert written == {("exposure.sql", "jobs/a.py", "total_exposure"), ("watch.sql", "jobs/b.py", "watch_list")}
+
+    def encode(held):
+        return np.array([[1.0, 0.0] if "customer" in t else [0.0, 1.0] for t in held])
+
+    own = retrieval.retrieval_report(texts, files, out, dim=2, encode=encode).collect()
+    assert {(r.sql_query, r.matched_function, r.similarity) for r in own} == {
+        ("exposure.sql", "total_exposure", 1.0), ("watch.sql", "watch_list", 1.0)}
 
 
 def test_hashed_embedding_is_deterministic_and_unit(spark):
