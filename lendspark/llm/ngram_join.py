@@ -14,8 +14,9 @@ a link is possible:
   Classes that agree on a part, directly or through others, form a
   neighbourhood.
 * A neighbourhood is compared in tiles: blocks of one size band against blocks
-  of the same or the next band.  In a tile, bitmap signatures bound each
-  overlap from above, and only pairs that pass the bound and are not yet
+  of the same or the next band.  Tiles first see only bitmap signatures, whose
+  bit counts bound each overlap from above.  The n-gram sets follow for classes
+  that have a possible partner, and pairs that pass the bound and are not yet
   connected have their sorted n-gram arrays intersected.
 
 A tile returns one link per document that it connects, never all pairs.
@@ -60,8 +61,8 @@ BLOCK_COST = 1024
 FILTER_BITS = 1 << 26
 """Bits of the map that tells which texts have a neighbourhood."""
 
-BITMAP_WORDS = 16
-"""64-bit words in a bitmap signature."""
+LEAST_BITS = 1024
+"""Bits in the signature of a small set; a larger one has at least a bit for each n-gram."""
 
 
 def similarity_components(docs: DataFrame, words: int = 5,
@@ -81,7 +82,7 @@ def similarity_components(docs: DataFrame, words: int = 5,
     profiles = stored(_profiles(texts, words), "set-profiles")
     classes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("sample"), F.min("doc_id").alias("least_id"),
-        F.min("n_shingles").alias("n_shingles")), "set-classes")
+        F.min("n_shingles").alias("n_shingles"), F.any_value("bits").alias("bits")), "set-classes")
     nearby = connected_components(_shared_parts(texts, words, similarity))
     links = _tile_links(_tiles(texts, classes, nearby, words, similarity), similarity)
     groups = connected_components(links)
@@ -209,7 +210,7 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Per document the size of its set and ``node``, the id of its class: all documents with this set."""
+    """Per document its set's size and signature, and ``node``, the id of its class: all with this set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -217,10 +218,11 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                 sets = shingle_sets(batch.column("text"), words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                     _set_ids(sets)], names=["doc_id", "text_key", "n_shingles", "node"])
+                     _set_ids(sets), pa.array([_bitmap(s).tobytes() for s in sets], pa.binary())],
+                    names=["doc_id", "text_key", "n_shingles", "node", "bits"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        profile, "doc_id long, text_key long, n_shingles long, node long")
+        profile, "doc_id long, text_key long, n_shingles long, node long, bits binary")
 
 
 def _shared_parts(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
@@ -249,13 +251,8 @@ def _shared_parts(docs: DataFrame, words: int, similarity: Fraction) -> DataFram
     return parts.join(shared, "part").where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def _tiles(docs: DataFrame, classes: DataFrame, nearby: DataFrame, words: int,
-           similarity: Fraction) -> DataFrame:
-    """Every class of a neighbourhood with its sorted set, once for each tile it takes part in."""
-    band = F.floor(F.log(F.col("n_shingles")) / math.log(1 / similarity) + 1e-9)
-    members = stored(nearby.join(classes.select("node", "sample", "n_shingles"), "node").select(
-        "node", "component", "n_shingles", F.col("sample.doc_id").alias("sample_id"),
-        F.col("sample.text_key").alias("sample_key"), band.cast("int").alias("band")), "tile-members")
+def _placed(members: DataFrame) -> DataFrame:
+    """``members(component, band, n_shingles, node, ...)``, once for each ``tile`` that a class takes part in."""
     cost = F.sum(F.col("n_shingles") + BLOCK_COST)
     blocks = members.groupBy("component", "band").agg(
         F.ceil(cost / BLOCK_SHINGLES).cast("int").alias("blocks"), cost.alias("cost"))
@@ -276,6 +273,34 @@ def _tiles(docs: DataFrame, classes: DataFrame, nearby: DataFrame, words: int,
         F.transform(upto(F.col("above")), lambda k: tile(2, F.col("band"), own, k)),
         F.transform(upto(F.col("below")), lambda k: tile(2, F.col("band") - 1, k, own))))
 
+    return members.join(plan, ["component", "band"]).withColumn("tile", F.explode(tiles))
+
+
+def _with_possible_partner(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members that some other member of a tile may be linked to, judged by their signatures."""
+
+    def find(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("n_shingles", kind="stable")
+        possible = np.zeros(len(tile), bool)
+        bits = [np.frombuffer(b, np.uint64) for b in tile["bits"]]
+        for i, near in _possible_partners(tile["n_shingles"].to_numpy(), bits, similarity):
+            possible[near] = True
+            possible[i] |= len(near) > 0
+        return tile.loc[possible, ["node"]]
+
+    found = _placed(members).select("component", "tile", "node", "n_shingles", "bits").groupBy(
+        "component", "tile").applyInPandas(find, "node long").distinct()
+    return members.drop("bits").join(found, "node")
+
+
+def _tiles(docs: DataFrame, classes: DataFrame, nearby: DataFrame, words: int,
+           similarity: Fraction) -> DataFrame:
+    """Classes that may have a link, with their sorted sets, once for each tile they take part in."""
+    band = F.floor(F.log(F.col("n_shingles")) / math.log(1 / similarity) + 1e-9)
+    neighbours = stored(nearby.join(classes, "node").select(
+        "node", "component", "n_shingles", F.col("sample.doc_id").alias("sample_id"),
+        F.col("sample.text_key").alias("sample_key"), band.cast("int").alias("band"), "bits"), "neighbours")
+    members = stored(_with_possible_partner(neighbours, similarity), "tile-members")
     wanted = _text_filter(members)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,10 +315,9 @@ def _tiles(docs: DataFrame, classes: DataFrame, nearby: DataFrame, words: int,
 
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text").mapInArrow(
         sets, "id long, key long, shingles binary")
-    placed = members.join(plan, ["component", "band"]).select(
-        "node", "component", "sample_id", "sample_key", tiles.alias("tiles"))
+    placed = _placed(members).select("node", "component", "sample_id", "sample_key", "tile")
     same = placed.sample_id.eqNullSafe(texts.id) & (placed.sample_key == texts.key)
-    return placed.join(texts, same).select("node", "component", F.explode("tiles").alias("tile"), "shingles")
+    return placed.join(texts, same).select("node", "component", "tile", "shingles")
 
 
 def _text_filter(samples: DataFrame) -> np.ndarray:
@@ -319,16 +343,8 @@ def _tile_links(tiles: DataFrame, similarity: Fraction) -> DataFrame:
         order = np.argsort([len(s) for s in sets], kind="stable")
         nodes, sets = tile["node"].to_numpy()[order], [sets[i] for i in order]
         sizes = np.array([len(s) for s in sets], np.int64)
-        bits = np.stack([_bitmap(s) for s in sets])
         group = np.arange(len(sets))
-        for i in range(1, len(sets)):
-            low = int(np.searchsorted(sizes, -(-over * sizes[i] // under)))
-            if low >= i:
-                continue
-            both = sizes[low:i] + sizes[i]
-            differ = np.bitwise_count(bits[low:i] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            overlap = (both - differ) // 2
-            near = low + np.flatnonzero(under * overlap >= over * (both - overlap))
+        for i, near in _possible_partners(sizes, [_bitmap(s) for s in sets], similarity):
             near = near[group[near] != group[i]]
             while len(near):
                 j, near = near[-1], near[:-1]
@@ -342,13 +358,40 @@ def _tile_links(tiles: DataFrame, similarity: Fraction) -> DataFrame:
     return tiles.groupBy("component", "tile").applyInPandas(compare, "a long, b long")
 
 
+def _possible_partners(sizes: np.ndarray, bits: list[np.ndarray],
+                       similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, the earlier ones that it may be linked to.  ``sizes`` ascend.
+
+    Signatures of different widths are compared after folding the wider one.
+    """
+    over, under = similarity.numerator, similarity.denominator
+    widths = np.array([len(b) for b in bits])
+    starts = np.flatnonzero(np.append(True, widths[1:] != widths[:-1]))
+    ends = np.append(starts[1:], len(bits))
+    tables = [np.stack(bits[a:b]) for a, b in zip(starts, ends, strict=True)]
+    for i in range(1, len(sizes)):
+        low = int(np.searchsorted(sizes, -(-over * sizes[i] // under)))
+        if low >= i:
+            continue
+        differ = []
+        for a, b, table in zip(starts, ends, tables, strict=True):
+            first, last = max(a, low), min(b, i)
+            if first < last:
+                own = np.bitwise_xor.reduce(bits[i].reshape(-1, table.shape[1]), axis=0)
+                differ.append(np.bitwise_count(table[first - a:last - a] ^ own).sum(axis=1, dtype=np.int64))
+        both = sizes[low:i] + sizes[i]
+        overlap = (both - np.concatenate(differ)) // 2
+        yield i, low + np.flatnonzero(under * overlap >= over * (both - overlap))
+
+
 def _bitmap(found: np.ndarray) -> np.ndarray:
     """One bit per n-gram hash, flipped for each n-gram that falls on it.
 
     Two sets whose bitmaps differ in d bits differ in at least d n-grams.
     """
-    places = (found & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64)
-    odd = (np.bincount(places, minlength=64 * BITMAP_WORDS) & 1).astype(bool)
+    width = max(LEAST_BITS, 1 << (len(found) - 1).bit_length())
+    places = (found & np.uint64(width - 1)).astype(np.int64)
+    odd = (np.bincount(places, minlength=width) & 1).astype(bool)
     return np.packbits(odd).view(np.uint64)
 
 
