@@ -141,6 +141,18 @@ def test_replayed_exposure_batch_changes_nothing(spark, sf0001, con):
                      duck_rows(con, streaming_sql.STREAMING_CUSTOMER_EXPOSURE_SQL))
 
 
+def test_exposure_takes_amounts_of_any_size_and_forgets_them(spark, sf0001):
+    loan = read_table(spark, sf0001, "loan").where("customer_id IS NOT NULL").limit(1)
+    row = loan.withColumns({"loan_status": F.lit("Current"), "loaded_at": F.to_timestamp(F.lit("2020-01-01"))})
+    huge = row.withColumn("out_prncp", F.lit("1" + "0" * 30))
+    later = row.withColumns({"out_prncp": F.lit("5.25"), "loaded_at": F.to_timestamp(F.lit("2020-01-02"))})
+    root = tempfile.mkdtemp(prefix="exposure-")
+    streams.apply_exposure_batch(huge, 0, root)
+    assert [tuple(r)[1:] for r in streams.read_exposure(spark, root).collect()] == [(1, 1e30)]
+    streams.apply_exposure_batch(later, 1, root)
+    assert [tuple(r)[1:] for r in streams.read_exposure(spark, root).collect()] == [(1, 5.25)]
+
+
 def test_table_folder_streams_like_a_single_file(spark, sf0001, tmp_path):
     folder = tmp_path / "data"
     spark.read.parquet(os.path.join(sf0001, "loan.parquet")).repartition(3).write.parquet(str(folder / "loan.parquet"))
