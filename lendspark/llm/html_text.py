@@ -4,7 +4,9 @@ A page becomes a tree of elements.  Text density is the number of characters
 per tag below an element, lowered where much of the text is links.  The element
 whose children have the largest sum of densities holds the article; other parts
 beside the path to it count too if they are at least as dense as the thinnest
-element on that path.  Elements that never hold an article, such as menus,
+element on that path.  Where no tag marks the article, it may be split over
+several elements: all parts of running text with few links belong to it, and so
+does what stands between them unless it is mostly links.  Elements that never hold an article, such as menus,
 forms, adverts or reader comments, are left out by their tag, role or class.
 """
 
@@ -32,19 +34,24 @@ _NEVER_CLASSES = frozenset(
     " breadcrumb breadcrumbs footer cookie cookies consent notice popup modal newsletter subscribe signup login"
     " comment comments disqus respond share sharing social related recommended widget pagination".split())
 _CONTAINERS = frozenset("article body center div html main section table tbody td tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RUNNING_TEXT = 100
+"""Characters outside links from which a part of a page is running text, not a label or a notice."""
 _ENDS_PARAGRAPH = _BLOCKS - {"html", "body"}
 _SAME_LEVEL = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
                "tr": {"table", "tbody", "thead", "tfoot"}}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density",
+                 "has_blocks")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[_Element | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
+        self.has_blocks = False
 
 
 def _left_out(tag: str, attributes: list[tuple[str, str | None]], inside_article: bool) -> bool:
@@ -126,6 +133,7 @@ def _measure(elements: list[_Element]) -> None:
             above.link_chars += element.link_chars
             above.tags += element.tags + 1
             above.link_tags += element.link_tags
+            above.has_blocks |= element.has_blocks or element.tag in _BLOCKS
     body = elements[0]
     linked = body.link_chars / max(1, body.chars)
     for element in elements:
@@ -141,6 +149,53 @@ def _parts(element: _Element) -> list[_Element]:
     return [c for c in element.children if isinstance(c, _Element) and not c.dropped]
 
 
+def _joined_parts(element: _Element) -> list[_Element]:
+    """Parts of an element, after its loose text between blocks is put into paragraphs."""
+    children: list[_Element | str] = []
+    loose = None
+    for child in element.children:
+        text = isinstance(child, str)
+        if not text and not child.dropped and (child.has_blocks or child.tag in _BLOCKS):
+            children.append(child)
+            loose = None
+            continue
+        if loose is None:
+            loose = _Element("p", element, False)
+            children.append(loose)
+        loose.children.append(child)
+        if text:
+            loose.chars += sum(map(len, child.split()))
+        elif not child.dropped:
+            loose.chars += child.chars
+            loose.link_chars += child.link_chars
+    element.children = children
+    return _parts(element)
+
+
+def _running_parts(root: _Element, path: list[_Element], least: float) -> set[int]:
+    """Ids of the parts of an article that no tag marks; ``path`` leads from its densest part to the root."""
+    above = {id(e) for e in path[1:]}
+    parts: list[tuple[_Element, bool]] = []
+    stack = [root]
+    while stack:
+        part = stack.pop()
+        plain = part.chars - part.link_chars
+        if part is path[0] or id(part) not in above and (
+                plain >= _RUNNING_TEXT and 3 * part.link_chars <= plain
+                or id(part.parent) in above and part.density >= least > 0):
+            parts.append((part, True))
+        elif part.has_blocks:
+            stack += reversed(_joined_parts(part))
+        elif part.chars:
+            parts.append((part, False))
+    running = [k for k, (_, runs) in enumerate(parts) if runs]
+    first, last = running[0], running[-1]
+    while first and parts[first - 1][0].tag in _HEADINGS:
+        first -= 1
+    return {id(part) for k, (part, runs) in enumerate(parts)
+            if runs or part.tag == "h1" or first <= k < last and 2 * part.link_chars <= part.chars}
+
+
 def _chosen(root: _Element, elements: list[_Element]) -> set[int]:
     """Ids of the elements whose whole text is kept."""
     containers = [e for e in elements if e.tag in _CONTAINERS and not e.dropped and e.chars]
@@ -154,6 +209,8 @@ def _chosen(root: _Element, elements: list[_Element]) -> set[int]:
             best = path[-2]
     path = path[path.index(best):]
     least = min(e.density for e in path)
+    if best.tag not in ("article", "main"):
+        return _running_parts(root, path, least)
     kept = {id(best)}
     for below, element in zip(path, path[1:], strict=False):
         kept |= {id(c) for c in _parts(element)

@@ -163,6 +163,17 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize(("count", "size"), [(1, 500), (2, 500), (3, 500), (5, 300), (12, 40)])
+def test_main_text_keeps_every_section_of_a_split_article(tag, count, size):
+    menu = "<ul>" + "<li><a href=x>Other page</a></li>" * 8 + "</ul>"
+    first, second = ["a" * 500] * 10, ["b" * size] * count
+    page = (f"<body><nav>Menu</nav>{menu}<div><div><h2>One</h2></div><{tag}><p>{'<p>'.join(first)}</{tag}>"
+            f"<div><h2>Two</h2></div>{menu}<div><{tag}><p>{'<p>'.join(second)}</{tag}>{menu * 20}</div>"
+            f"{'c' * 200} <b>loose</b></div>{menu}<div><a href=x>Imprint</a></div>")
+    assert html_text.main_text(page).split("\n\n") == ["One", *first, "Two", *second, "c" * 200 + " loose"]
+
+
 def test_fingerprints_estimate_overlap(spark):
     base = [f"w{k}" for k in range(600)]
     rows = [(" ".join(base), " ".join(base[:k] + [f"v{j}" for j in range(600 - k)]), k) for k in (0, 300, 450, 600)]
