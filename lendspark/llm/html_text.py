@@ -6,14 +6,16 @@ whose children have the largest sum of densities holds the article; other parts
 beside the path to it count too if they are at least as dense as the thinnest
 element on that path.  Where no tag marks the article, it may be split over
 several elements: all parts of running text with few links belong to it, and so
-does what stands between them unless it is mostly links.  Elements that never hold an article, such as menus,
-forms, adverts or reader comments, are left out by their tag, role or class.
+does what stands between them unless it is mostly links.
+
+Elements that never hold an article, such as menus, are left out by their tag.
+Forms, adverts or reader comments, told by tag, role, class or id, are left out
+unless they wrap the article or most of the text.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,14 +28,22 @@ _BLOCKS = frozenset(
     " td tfoot th thead tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset(
-    "aside button canvas footer form head iframe menu nav noscript object script select style svg template"
+    "aside button canvas footer head iframe menu nav noscript object script select style svg template"
     " textarea title".split())
-_NEVER_ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert".split())
-_NEVER_CLASSES = frozenset(
-    "ad ads advert advertisement adverts sponsor sponsored promo promotion banner sidebar nav navbar navigation menu"
-    " breadcrumb breadcrumbs footer cookie cookies consent notice popup modal newsletter subscribe signup login"
-    " comment comments disqus respond share sharing social related recommended widget pagination".split())
-_CONTAINERS = frozenset("article body center div html main section table tbody td tr".split())
+_SIDE_ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert".split())
+_SIDE_CLASSES = frozenset(
+    "ad ads advert advertisement adverts ad-banner ad-container ad-slot ad-unit ad-wrapper google-ad sponsor sponsored"
+    " promo promotion banner sidebar sidebar-left sidebar-right left-sidebar right-sidebar widget-area footer-widgets"
+    " nav navbar navigation menu main-nav main-menu main-navigation nav-menu site-navigation post-navigation"
+    " breadcrumb breadcrumbs footer site-footer page-footer newsletter newsletter-signup subscribe signup login"
+    " share sharing share-buttons social social-share social-links related related-posts related-articles"
+    " recommended pagination".split())
+_LONG_SIDE_CLASSES = frozenset(
+    "comment comments comments-area comment-list comment-section comment-form disqus disqus-thread respond"
+    " cookie cookies cookie-banner cookie-consent cookie-notice consent notice popup modal".split())
+_MOST = {"side": 0.5, "long": 0.9}
+"""Share of the text above which an element must be a wrapper; comments and notices are often longer than an article."""
+_CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RUNNING_TEXT = 100
 """Characters outside links from which a part of a page is running text, not a label or a notice."""
@@ -44,7 +54,7 @@ _SAME_LEVEL = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"t
 
 class _Element:
     __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density",
-                 "has_blocks")
+                 "has_blocks", "kind", "own", "held")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -52,19 +62,31 @@ class _Element:
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
         self.has_blocks = False
+        self.kind: str | None = None
+        self.own = self.held = 0
 
 
-def _left_out(tag: str, attributes: list[tuple[str, str | None]], inside_article: bool) -> bool:
+def _never_text(tag: str, attributes: list[tuple[str, str | None]], inside_article: bool) -> bool:
     if tag in _NEVER_TEXT or tag == "header" and not inside_article:
         return True
+    return tag not in ("html", "body", "article", "main") and any(name == "hidden" for name, _ in attributes)
+
+
+def _side_kind(tag: str, attributes: list[tuple[str, str | None]]) -> str | None:
+    """``side`` for elements that by their name stand beside an article, ``long`` if they often exceed it."""
     if tag in ("html", "body", "article", "main"):
-        return False
+        return None
+    kind = "side" if tag == "form" else None
     for name, value in attributes:
-        if name == "role" and (value or "").lower() in _NEVER_ROLES or name == "hidden":
-            return True
-        if name in ("class", "id") and not _NEVER_CLASSES.isdisjoint(re.split(r"[^a-z0-9]+", (value or "").lower())):
-            return True
-    return False
+        if name in ("class", "id") and value:
+            names = value.lower().replace("_", "-").split()
+            if not _LONG_SIDE_CLASSES.isdisjoint(names):
+                return "long"
+            if not _SIDE_CLASSES.isdisjoint(names):
+                kind = "side"
+        elif name == "role" and (value or "").lower() in _SIDE_ROLES:
+            kind = "side"
+    return kind
 
 
 class _TreeBuilder(HTMLParser):
@@ -99,7 +121,8 @@ class _TreeBuilder(HTMLParser):
         if tag in _SAME_LEVEL and (last := self._nearest(tag, _SAME_LEVEL[tag])):
             self._close(last)
         inside = bool(self.open.get("article") or self.open.get("main"))
-        element = _Element(tag, self.at, self.at.dropped or _left_out(tag, attributes, inside))
+        element = _Element(tag, self.at, self.at.dropped or _never_text(tag, attributes, inside))
+        element.kind = _side_kind(tag, attributes)
         self.at.children.append(element)
         self.elements.append(element)
         if tag not in _EMPTY:
@@ -119,12 +142,53 @@ class _TreeBuilder(HTMLParser):
             self.at.children.append(data)
 
 
+def _count_plain(elements: list[_Element]) -> None:
+    """Fill in the characters outside links that each element holds."""
+    for element in elements:
+        element.held = 0 if element.dropped else element.own
+    for element in reversed(elements):
+        if element.parent and element.tag != "a" and not element.dropped:
+            element.parent.held += element.held
+
+
+def _leave_out(elements: list[_Element]) -> None:
+    """Drop what stands beside the article by its name, but no element that wraps the article.
+
+    The article is in the longest main element or else the longest article
+    element, as comments may hold article elements too; without either, it is
+    anywhere in the page.
+    """
+    for element in elements:
+        element.own = sum(sum(map(len, c.split())) for c in element.children if isinstance(c, str))
+    _count_plain(elements)
+    article, within = elements[0], {id(e) for e in elements}
+    for tag in ("main", "article"):
+        marked = [e for e in elements if e.tag == tag and not e.dropped and id(e) in within]
+        if marked:
+            longest = above = max(marked, key=lambda e: e.held)
+            while above:
+                above.kind = None
+                above = above.parent
+            if article is elements[0]:
+                article, within = longest, {id(longest)}
+                for element in elements:
+                    if id(element.parent) in within:
+                        within.add(id(element))
+    for kind in ("long", "side"):
+        if any(e.kind == kind for e in elements):
+            for element in elements:
+                if element.parent and element.parent.dropped or element.kind == kind and (
+                        id(element) not in within or element.held <= _MOST[kind] * article.held):
+                    element.dropped = True
+            _count_plain(elements)
+
+
 def _measure(elements: list[_Element]) -> None:
     """Fill in sizes and link-adjusted densities, children before parents."""
     for element in reversed(elements):
         if element.dropped:
             continue
-        element.chars += sum(sum(map(len, c.split())) for c in element.children if isinstance(c, str))
+        element.chars += element.own
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
         if element.parent:
@@ -254,6 +318,7 @@ def main_text(html: str | None) -> str:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    _leave_out(builder.elements)
     _measure(builder.elements)
     return "\n\n".join(_blocks(builder.root, _chosen(builder.root, builder.elements)))
 

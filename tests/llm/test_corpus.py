@@ -174,6 +174,26 @@ def test_main_text_keeps_every_section_of_a_split_article(tag, count, size):
     assert html_text.main_text(page).split("\n\n") == ["One", *first, "Two", *second, "c" * 200 + " loose"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='has-sidebar'", "div class='no-sidebar wide'", "div class='elementor-widget'", "div id='promo'",
+    "form action='page.aspx'", "div role='form'"])
+@pytest.mark.parametrize("inner", ["article", "div", "main"])
+def test_main_text_keeps_an_article_whatever_its_wrapper_is_called(wrapper, inner):
+    """Made-up page whose reader comments are longer than the article and are marked as articles too."""
+    parts = ["a" * 300, "b" * 300, "c" * 300]
+    comment = "<article>" + "d" * 200 + "</article>" if inner != "div" else "<p>" + "d" * 200
+    page = (f"<body><div class='ad'>{'e' * 120}</div><{wrapper}><{inner}><p>{'<p>'.join(parts)}</{inner}>"
+            f"<form>{'f' * 120}</form></{wrapper.split()[0]}><div id='comments'>{comment * 8}</div>"
+            f"<div class='cookie-notice'>{'g' * 500}</div>")
+    assert html_text.main_text(page).split("\n\n") == parts
+
+
+def test_main_text_keeps_widgets_that_each_hold_a_part():
+    parts = [letter * 300 for letter in "abcd"]
+    page = "".join(f"<div class='elementor-widget widget'><p>{part}</div>" for part in parts)
+    assert html_text.main_text(page).split("\n\n") == parts
+
+
 def test_fingerprints_estimate_overlap(spark):
     base = [f"w{k}" for k in range(600)]
     rows = [(" ".join(base), " ".join(base[:k] + [f"v{j}" for j in range(600 - k)]), k) for k in (0, 300, 450, 600)]
