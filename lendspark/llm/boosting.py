@@ -42,10 +42,17 @@ class BoostedTrees:
         aim = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2),
                        1 / ((labels == 0).sum() + 2))
         fit = np.array([1.0, 0.0])
+
+        def loss(fit: np.ndarray) -> float:
+            return (np.logaddexp(0, x @ fit) - aim * (x @ fit)).sum() + 5e-4 * ((fit - [1.0, 0.0]) ** 2).sum()
+
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
             curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-            fit = fit - np.linalg.solve(curve, x.T @ (p - aim) + 1e-3 * (fit - [1.0, 0.0]))
+            step = np.linalg.solve(curve, x.T @ (p - aim) + 1e-3 * (fit - [1.0, 0.0]))
+            while loss(fit - step) > loss(fit) and abs(step).max() > 1e-9:
+                step = step / 2
+            fit = fit - step
         return BoostedTrees(self.features, self.thresholds, self.leaves, float(fit[0]), float(fit[1]))
 
 

@@ -28,7 +28,7 @@ from lendspark.llm.tables import send_small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 2000
-"""Documents, chosen by hash among those with digits or @, from which the trees learn."""
+"""Documents from which the trees learn, chosen by hash among those with digits or @; rare kinds get a share."""
 THRESHOLD = 0.9
 """Calibrated probability from which a proposal is redacted."""
 
@@ -47,6 +47,9 @@ _PROPOSALS = (
     ("phone", re.compile(r"(?<![0-9A-Za-z.+])(?:00[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?"
                          r"(?:[ ./-]{1,2}[0-9]{2,4}){1,4}(?![0-9A-Za-z])")),
 )
+_MAY_TEACH = {"email": r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]",
+              "card": "[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
+"""Quick patterns that match every text with a strict find of the kind."""
 _CUES = re.compile(r"(?i)\b(?:tel|phone|mobile|call|fax|contact|mail|write|card|visa|credit|ip|host|address)\b")
 _NOT_CUES = re.compile(r"(?i)\b(?:version|page|isbn|no|order|total|price|date|year|key|token|secret|password)\b")
 
@@ -163,6 +166,41 @@ def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
     return [s for s in spans if all(s.end <= t.start or t.end <= s.start for t in taken)]
 
 
+def _teaches(text: str, kind: str) -> bool:
+    """Whether the text has a strict find that can be rewritten as a positive example of the kind."""
+    return any(s.kind == kind and (kind != "card" or sum(map(str.isdigit, text[s.start:s.end])) == 16)
+               for s in strict_spans(text))
+
+
+def training_texts(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[str]:
+    """At most ``sample`` texts chosen by hash, a twentieth for each kind of personal data the corpus has.
+
+    The whole corpus is searched only for kinds that the plain sample has too few of.
+    """
+    keyed = docs.select("text", F.xxhash64("doc_id").alias("key")).where(F.col("text").rlike("[0-9@]"))
+
+    def first(rows: DataFrame, n: int) -> list[str]:
+        return [r.text for r in rows.orderBy("key", "text").limit(n).collect()]
+
+    @F.pandas_udf("boolean")
+    def teaches(texts, kinds):
+        return texts.combine(kinds, _teaches)
+
+    texts, share = first(keyed, sample), max(1, sample // 20)
+    if len(texts) < sample:
+        return texts
+    send_small_batches(docs)
+    added: list[str] = []
+    for kind in KINDS:
+        if sum(_teaches(t, kind) for t in texts) < share:
+            likely = keyed.where(F.col("text").rlike(_MAY_TEACH[kind]))
+            added += first(likely.where(teaches("text", F.lit(kind))), share)
+    if added:
+        texts.sort(key=lambda t: not any(_teaches(t, kind) for kind in KINDS))
+        texts = list(dict.fromkeys(added + texts))[:sample]
+    return texts
+
+
 def learn_proposals(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> BoostedTrees | None:
     """Fit and calibrate the trees on at most ``sample`` documents.
 
@@ -170,9 +208,7 @@ def learn_proposals(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> BoostedT
     None, which accepts no proposal, when the sample has no positive or no
     negative example.
     """
-    chosen = docs.select("text", F.xxhash64("doc_id").alias("key")).where(
-        F.col("text").rlike("[0-9@]")).orderBy("key", "text").limit(sample)
-    rows, labels = training_examples([r.text for r in chosen.collect()])
+    rows, labels = training_examples(training_texts(docs, sample))
     if len(set(labels)) < 2:
         return None
     later = np.random.default_rng(1).random(len(rows)) < 0.2

@@ -139,6 +139,16 @@ def test_trees_add_phones_without_country_code():
     assert pii.all_spans("due on 2024-05-17 at noon", trees) == ([], [])
 
 
+def test_trees_learn_from_rare_personal_data(spark):
+    """Made-up numbers, in 50 of 20,000 documents."""
+    rows = [(k, f"call me at +1 (555) {k % 900 + 100:03}-{7 * k % 10000:04} today" if k % 400 == 7 else
+             f"room {k} was built on {1950 + k % 70}-05-{k % 28 + 1:02}") for k in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trees = pii.learn_proposals(docs, 1000)
+    assert [s.kind for s in pii.all_spans("call me at (555) 234-9876 today", trees)[1]] == ["phone"]
+    assert pii.all_spans("room 12 was built on 1987-05-17", trees) == ([], [])
+
+
 def test_archives_give_back_all_pages(spark, tmp_path):
     rows = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "u", ""), (5, "v", "\r\n\r\nWARC/1.1")]
     path = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
