@@ -37,7 +37,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ANY = re.compile(r"[0-9@]|[\[(](?:at|AT)[\])]")
+_ANY = re.compile(r"[0-9@]|[\[(] ?(?:at|AT) ?[\])]|(?:[A-Fa-f]{1,4}:){4}")
 
 _PROPOSALS = (
     ("email", re.compile(r"[\w.+-]{1,64} ?[\[(] ?(?:at|AT) ?[\])] ?[\w-]{1,63}"

@@ -149,6 +149,17 @@ def test_trees_learn_from_rare_personal_data(spark):
     assert pii.all_spans("room 12 was built on 1987-05-17", trees) == ([], [])
 
 
+@pytest.mark.parametrize(("text", "kind"), [
+    ("write to jane ( at ) example.org", "email"), ("write to jane [AT ] example [dot] org", "email"),
+    ("host fe:ab:cd:ef:aa:bb:cc:dd", "ip")])
+def test_proposals_without_digits_are_scored(text, kind):
+    """Made-up addresses, and trees that accept every proposal."""
+    class Accepting:
+        def probability(self, rows):
+            return np.ones(len(rows))
+    assert [s.kind for s in pii.all_spans(text, Accepting())[1]] == [kind]
+
+
 def test_archives_give_back_all_pages(spark, tmp_path):
     rows = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "u", ""), (5, "v", "\r\n\r\nWARC/1.1")]
     path = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
