@@ -9,6 +9,8 @@ shared folder named by ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import book, ingest, quality, retrieval
@@ -23,6 +25,8 @@ from lendspark.streaming import feeds
 from lendspark.streaming import jobs as streams
 from lendspark.sources.tables import read_table, scan_tables, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _loan(spark, data_dir):
     return read_table(spark, data_dir, "loan")
@@ -373,9 +377,15 @@ def retrieval_table(spark: SparkSession, data_dir: str, output: str | None = Non
         _vectors(spark, data_dir), output or new_scratch_path(spark, "retrieval_csv"))
 
 
-def extract_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per function definition in every parseable Python source file."""
-    return retrieval.extract_functions(read_table(spark, data_dir, "source_files"))
+def extract_functions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per function definition in every parseable Python source file, written as a table.
+
+    Logs how many files were skipped because they do not parse.
+    """
+    functions, skipped = retrieval.write_functions(
+        read_table(spark, data_dir, "source_files"), output or new_scratch_path(spark, "functions"))
+    log.warning("%d source files skipped for syntax errors", skipped)
+    return functions
 
 
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:

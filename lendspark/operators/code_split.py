@@ -11,7 +11,7 @@ import ast
 import warnings
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FUNCTION_SCHEMA = "path string, file string, function string, lineno int, source string"
@@ -47,13 +47,8 @@ def _python_files(source_files: DataFrame) -> DataFrame:
     return source_files.where(F.col("file").endswith(".py") & F.col("text").isNotNull())
 
 
-def extract_functions(source_files: DataFrame, counts: Observation | None = None) -> DataFrame:
-    """One row per function definition in every parseable ``.py`` file.
-
-    Files that do not parse give no rows and do not fail the job.  The same pass
-    counts them: once the result has been computed, ``counts.get["skipped_files"]``
-    is their number.
-    """
+def split_files(source_files: DataFrame) -> DataFrame:
+    """One row per function definition, and one with only a ``path`` per ``.py`` file that does not parse."""
     def split(batches):
         for pdf in batches:
             rows = []
@@ -61,9 +56,13 @@ def extract_functions(source_files: DataFrame, counts: Observation | None = None
                 try:
                     rows.extend(functions_in(path, text))
                 except (SyntaxError, ValueError, RecursionError, MemoryError):
-                    rows.append((path, path, None, 0, None))
-            yield pd.DataFrame(rows, columns=["path", "file", "function", "lineno", "source"])
+                    rows.append((path, None, None, None, None))
+            yield pd.DataFrame(rows, columns=["path", "file", "function", "lineno", "source"]).astype(
+                {"lineno": "Int32"})
+
+    return _python_files(source_files).select("file", "text").mapInPandas(split, FUNCTION_SCHEMA)
+
 
-    found = _python_files(source_files).select("file", "text").mapInPandas(split, FUNCTION_SCHEMA)
-    skipped = F.count_if(F.col("function").isNull()).alias("skipped_files")
-    return found.observe(counts or Observation(), skipped).where(F.col("function").isNotNull())
+def extract_functions(source_files: DataFrame) -> DataFrame:
+    """One row per function definition in every parseable ``.py`` file; other files give no rows."""
+    return split_files(source_files).where(F.col("function").isNotNull())

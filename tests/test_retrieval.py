@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendspark.operators import code_split
@@ -161,16 +160,20 @@ SOURCES = {
 
 def test_extract_functions_rules(spark):
     df = spark.createDataFrame(list(SOURCES.items()), "file string, text string")
-    counts = Observation()
     rows = sorted((r.path, r.function, r.lineno, r.source) for r in
-                  code_split.extract_functions(df, counts).collect())
+                  code_split.extract_functions(df).collect())
     assert rows == [
         ("pkg/a.py", "inner", 5, "def inner(y):\n        return y"),
         ("pkg/a.py", "top", 4, "def top(x):\n    def inner(y):\n        return y\n"
                                "    return inner(x)"),
         ("pkg/b.py", "method", 2, "def method(self):\n\t\treturn 2"),
     ]
-    assert counts.get["skipped_files"] == 1
+
+
+def test_written_functions_come_with_the_number_of_skipped_files(spark, tmp_path):
+    df = spark.createDataFrame(list(SOURCES.items()), "file string, text string")
+    functions, skipped = retrieval.write_functions(df, str(tmp_path / "functions"))
+    assert (functions.count(), skipped) == (3, 1)
 
 
 def test_extract_functions_on_table(spark, sf001):

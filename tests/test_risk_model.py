@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from lendspark import jobs
 from lendspark.functions.parsing import FINISHED_STATUSES
 from lendspark.plans import book, reports, risk_model
 from lendspark.sources.tables import scan_tables
@@ -48,3 +49,8 @@ def test_projected_loss_ratio_is_rate_times_uplift(spark, sf001):
         else:
             expected = rate * r.stressed_exposure / r.total_outstanding
             assert got[r.customer_id] == pytest.approx(expected)
+
+
+def test_model_fits_in_a_session_that_split_source_files(spark, sf0001):
+    assert jobs.extract_functions(spark, sf0001).count()
+    assert jobs.default_risk_model(spark, sf0001).count()
