@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import (
-    html_text, language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc)
+    contamination, html_text, language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc)
 from lendspark.sources.tables import read_table
 
 
@@ -86,3 +86,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each page."""
     return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and in which items."""
+    found = contamination.find_benchmark_passages(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["last_word"] - h["first_word"] + 1)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
