@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import (
-    contamination, html_text, language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc)
+    collocations, contamination, html_text, language_id, mixing, ngram_join, packing, pii, topk_search, toxicity, warc)
 from lendspark.sources.tables import read_table
 
 
@@ -96,3 +96,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -25,3 +25,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Interim:
+    """A large intermediate table in the shared folder, which its maker removes once it is used up."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self._spark = df.sparkSession
+        self._path = new_scratch_path(self._spark, label)
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Delete the table; nothing may read ``rows`` afterwards."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
