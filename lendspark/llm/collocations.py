@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendspark.llm.tables import Interim, send_small_batches, stored
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 _CODE_BITS, _BLOCK_BITS = 30, 13
 """A group's id holds its code within the block, the block's number in its task, and the task's partition."""
 _SALTS = 64
@@ -106,6 +106,15 @@ def _kept(codes: np.ndarray, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray
     return numbers[codes], frequent["id"].to_numpy()
 
 
+def _without_gaps(words: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Close up the places that no phrase of ``length`` words covers, but for one after each run of covered ones."""
+    starts = phrases >= 0
+    kept = starts.copy()
+    for place in range(1, length + 1):
+        kept[place:] |= starts[:-place]
+    return words[kept], phrases[kept]
+
+
 def _extended(length: int):
     """A function that keeps a block's frequent phrases of ``length`` words and counts those with one more."""
 
@@ -130,6 +139,7 @@ def _extended(length: int):
             ending = np.full(len(words), -1, np.int32)
             ending[lasts] = words[lasts]
             words = ending
+        words, phrases = _without_gaps(words, phrases, length)
         pairs, counts = np.unique(_pairs(phrases, words, length, len(word_ids))[1], return_counts=True)
         first = row["block"] << _CODE_BITS
         nothing = [None] * len(pairs)
