@@ -45,13 +45,12 @@ def parse_number(c) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), F.btrim(c, F.lit(ASCII_SPACE)).try_cast("double"))
 
 
-def strict_number(c) -> Column:
-    """Like ``parse_number``, but a non-null value that is not plain decimal text fails
-    the query with an error naming it (for loads that must not pass bad numbers on)."""
+def checked_number_text(c) -> Column:
+    """The text itself, but a non-null value that is not plain decimal text fails the query
+    with an error naming it (for loads that must not pass bad numbers on)."""
     c = _col(c)
     bad = c.isNotNull() & ~c.rlike(NUMBER_PATTERN)
-    return F.when(bad, F.raise_error(F.concat(F.lit("malformed number: "), c))).otherwise(
-        parse_number(c))
+    return F.when(bad, F.raise_error(F.concat(F.lit("malformed number: "), c))).otherwise(c)
 
 
 def parse_integer(c) -> Column:

@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler calls.  Each reads its inputs with the
 declared schemas (``loan.parquet``, ``customers.parquet``, ...) from
-``data_dir`` and returns a DataFrame.  Jobs that must leave a table behind
+``data_dir``, or from the catalog when this is ``catalog:`` and a schema's name,
+and returns a DataFrame.  Jobs that must leave a table behind
 (reports, the loan book, the retrieval CSV, streams) write it under the
 shared folder named by ``spark.checkpoint.dir`` and return what they wrote.
 """
@@ -10,20 +11,22 @@ shared folder named by ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendspark.plans import book, ingest, quality, retrieval
+from lendspark.plans import book, collection, history, ingest, quality, query_review, retrieval
 from lendspark.plans import portfolio as P
 from lendspark.plans import reports as R
 from lendspark.plans import risk_model
 from lendspark.schemas import DELINQUENCY, REPORT_SCHEMAS
-from lendspark.session import new_scratch_path
+from lendspark.session import new_scratch_path, reliable_checkpoint
 from lendspark.sources import fs
 from lendspark.sources.sinks import write_report
 from lendspark.streaming import feeds
 from lendspark.streaming import jobs as streams
-from lendspark.sources.tables import read_table, scan_tables, table_path
+from lendspark.sources.tables import catalog_table, read_table, scan_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -48,44 +51,44 @@ def _written_report(spark: SparkSession, df: DataFrame, tag: str) -> DataFrame:
 
 # --- portfolio queries ---------------------------------------------------------------------
 
-def retail_lending_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_lending_portfolio(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each eligible customer's largest current verified loan with count, sum and mean rate of
     their eligible loans, in report order.
     """
-    return P.retail_lending_portfolio(*scan_tables(spark, data_dir))
+    return P.retail_lending_portfolio(*scan_tables(spark, data_dir, strict))
 
 
-def customer_risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_dashboard(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every current loan with its customer's current-loan count, sums, mean rate and maxima, by
     total amount.
     """
-    return P.customer_risk_dashboard(*scan_tables(spark, data_dir))
+    return P.customer_risk_dashboard(*scan_tables(spark, data_dir, strict))
 
 
-def delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_alerts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every joined loan of any status with delinquencies in two years or a recorded last
     delinquency.
     """
-    return P.delinquency_alerts(*scan_tables(spark, data_dir))
+    return P.delinquency_alerts(*scan_tables(spark, data_dir, strict))
 
 
-def employer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def employer_concentration(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every joined loan of any status whose borrower has a non-null employer."""
-    return P.employer_concentration(*scan_tables(spark, data_dir))
+    return P.employer_concentration(*scan_tables(spark, data_dir, strict))
 
 
-def high_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_watchlist(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Leveraged customers' largest-outstanding current loan with all columns and current-loan
     aggregates.
     """
-    return P.high_risk_watchlist(*scan_tables(spark, data_dir))
+    return P.high_risk_watchlist(*scan_tables(spark, data_dir, strict))
 
 
-def portfolio_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_stress_test(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Leveraged active customers' largest-outstanding loan with exposure, history, stressed
     exposure and exposure quintile.
     """
-    return P.portfolio_stress_test(*scan_tables(spark, data_dir))
+    return P.portfolio_stress_test(*scan_tables(spark, data_dir, strict))
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +271,40 @@ def approx_distinct_customers_by_state(spark: SparkSession, data_dir: str) -> Da
     return book.approx_distinct_customers_by_state(_customers(spark, data_dir))
 
 
+def loans_with_borrower_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan row with its borrower's attributes as they stood when the loan was loaded."""
+    return history.loans_with_borrower_as_of(*scan_tables(spark, data_dir))
+
+
+def watchlist_changes(spark: SparkSession, data_dir: str,
+                      before: datetime = datetime(2020, 10, 1, tzinfo=timezone.utc),
+                      after: datetime = datetime(2021, 1, 1, tzinfo=timezone.utc), strict: bool = False) -> DataFrame:
+    """Customers who entered, left or stayed on the watchlist between two dates, with their balances."""
+    return history.watchlist_changes(*scan_tables(spark, data_dir, strict), before, after)
+
+
+def cashflow_projection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Scheduled interest, principal and balance of the current loan book for every month ahead.
+
+    Loans that can't be projected are written beside the projection, each with the reason.
+    """
+    root = output or new_scratch_path(spark, "cashflow")
+    scheduled = reliable_checkpoint(collection.scheduled_loans(_loan(spark, data_dir)))
+    scheduled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/set_aside")
+    collection.cashflow_projection(scheduled).write.mode("overwrite").parquet(f"{root}/projection")
+    return spark.read.parquet(f"{root}/projection")
+
+
+def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of charged-off money collected, by grade and months since the last payment."""
+    return collection.recovery_curve(_loan(spark, data_dir), read_table(spark, data_dir, "recoveries"))
+
+
+def time_to_charge_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each grade's loans that survive each month since issue."""
+    return collection.time_to_charge_off(_loan(spark, data_dir))
+
+
 # --- load checks and ingestion -------------------------------------------------------------
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +438,15 @@ def retrieval_report(spark: SparkSession, data_dir: str, output: str | None = No
         output or new_scratch_path(spark, "retrieval_report"))
 
 
+def query_column_review(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Table columns that each SQL query fetches but its matching function never reads, written as a table."""
+    matches = retrieval.matched_functions(read_table(spark, data_dir, "query_texts"),
+                                          read_table(spark, data_dir, "source_files"))
+    path = output or new_scratch_path(spark, "query_review")
+    query_review.unread_columns(matches).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- streaming -----------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, label: str, output: str | None) -> tuple[str, str]:
@@ -410,6 +456,8 @@ def _stream_paths(spark: SparkSession, label: str, output: str | None) -> tuple[
 
 
 def _loan_feed(spark: SparkSession, data_dir: str):
+    if table := catalog_table(data_dir, "loan"):
+        return spark.readStream.table(table)
     return feeds.table_stream(spark, table_path(data_dir, "loan"))
 
 

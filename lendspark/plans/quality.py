@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from lendspark.functions.parsing import NUMBER_PATTERN, strip_text
 from lendspark.operators.dedup import duplicate_groups
+from lendspark.schemas import NUMERIC_TEXT_COLUMNS
 
-NUMERIC_TEXT_COLUMNS = ["loan_amnt", "int_rate", "annual_inc", "dti", "revol_util", "out_prncp"]
 CATEGORY_COLUMNS = ["grade", "sub_grade", "term", "emp_length", "home_ownership",
                     "verification_status", "loan_status", "purpose"]
 

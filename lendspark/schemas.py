@@ -23,6 +23,7 @@ LOAN_COLUMNS: list[tuple[str, T.DataType]] = [
 ]
 LOAN_SCHEMA = _struct(LOAN_COLUMNS)
 LOAN_COLUMN_NAMES = [n for n, _ in LOAN_COLUMNS]
+NUMERIC_TEXT_COLUMNS = ["loan_amnt", "int_rate", "annual_inc", "dti", "revol_util", "out_prncp"]
 
 CUSTOMER_ATTRIBUTES = ["customer_name", "city", "state", "customer_segment", "occupation",
                        "employer"]
@@ -33,6 +34,8 @@ SOURCE_FILES_SCHEMA = _struct([("file", _S), ("text", _S)])
 QUERY_TEXTS_SCHEMA = _struct([("name", _S), ("text", _S)])
 TEXT_VECTORS_SCHEMA = _struct([("vec_id", _L), ("corpus", _S), ("name", _S),
                                ("embedding", T.ArrayType(_D))])
+RECOVERIES_SCHEMA = _struct([("recovery_id", _L), ("loan_id", _L), ("recovered_on", T.DateType()),
+                             ("amount", _S), ("agency", _S)])
 
 INPUT_SCHEMAS = {
     "loan": LOAN_SCHEMA,
@@ -40,6 +43,7 @@ INPUT_SCHEMAS = {
     "source_files": SOURCE_FILES_SCHEMA,
     "query_texts": QUERY_TEXTS_SCHEMA,
     "text_vectors": TEXT_VECTORS_SCHEMA,
+    "recoveries": RECOVERIES_SCHEMA,
 }
 
 # Output shapes of the seven reports, in the column order of their row format.

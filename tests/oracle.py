@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("loan", "customers", "source_files", "query_texts", "text_vectors")
+TABLES = ("loan", "customers", "source_files", "query_texts", "text_vectors", "recoveries")
 
 
 def data_root() -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lendspark.__main__ import main
 from lendspark.schemas import REPORT_SCHEMAS
 
@@ -26,3 +28,12 @@ def test_matches_are_found_from_folders(spark, tmp_path):
     found = spark.read.option("header", True).csv(out).collect()
     assert [(r.sql_query, r.matched_file, r.matched_function) for r in found] == [
         ("watch.sql", "deep/b.py", "watch")]
+
+
+def test_watchlist_command_takes_dates_and_strict_mode(spark, sf0001, tmp_path):
+    dates = ["2019-01-01", "2020-01-01"]
+    main(["watchlist", sf0001, *dates, str(tmp_path / "changes")])
+    changes = {r.change for r in spark.read.parquet(str(tmp_path / "changes")).collect()}
+    assert "entered" in changes and changes <= {"entered", "left", "stayed"}
+    with pytest.raises(Exception, match="malformed number"):
+        main(["watchlist", sf0001, *dates, str(tmp_path / "strict"), "--strict"])

@@ -7,7 +7,7 @@ import pytest
 from oracle import assert_same_rows, duck, duck_rows
 
 from lendspark import jobs
-from lendspark.plans import book_sql, portfolio_sql, quality_sql, retrieval_sql
+from lendspark.plans import book_sql, collection_sql, history_sql, portfolio_sql, quality_sql, retrieval_sql
 
 CASES = {
     "retail_lending_portfolio": portfolio_sql.RETAIL_LENDING_PORTFOLIO_SQL,
@@ -55,6 +55,10 @@ CASES = {
     "column_profile": quality_sql.COLUMN_PROFILE_SQL,
     "invalid_vectors": retrieval_sql.INVALID_VECTORS_SQL,
     "union_corpora": retrieval_sql.UNION_CORPORA_SQL,
+    "loans_with_borrower_as_of": history_sql.LOANS_WITH_BORROWER_AS_OF_SQL,
+    "watchlist_changes": history_sql.WATCHLIST_CHANGES_SQL,
+    "recovery_curve": collection_sql.RECOVERY_CURVE_SQL,
+    "time_to_charge_off": collection_sql.TIME_TO_CHARGE_OFF_SQL,
 }
 
 # In the odd tables a few loans have distinct rows that tie on every ordering
@@ -112,7 +116,7 @@ def test_normalized_employer_totals_keep_all_exposure(spark, sf001):
 # treats the heavy borrower's partition as skewed and splits it.
 SPLIT_CASES = ["customer_risk_dashboard", "dashboard_report", "delinquency_alerts",
                "delinquency_report", "employer_concentration", "employer_report",
-               "exposure_by_state", "segment_exposure", "orphan_loans"]
+               "exposure_by_state", "segment_exposure", "orphan_loans", "loans_with_borrower_as_of"]
 
 
 @pytest.mark.parametrize("name", SPLIT_CASES)

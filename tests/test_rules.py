@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.functions.parsing import (first_digits, high_cost_region, parse_integer,
+from lendspark.functions.parsing import (checked_number_text, first_digits, high_cost_region, parse_integer,
                                          parse_number, strip_text, tenure_years, term_months)
 from lendspark.plans import portfolio as P
 from lendspark.plans import reports as R
@@ -31,11 +31,10 @@ def test_parse_number_rejects_everything_else(spark):
     assert _values(spark, bad, parse_number) == [None] * len(bad)
 
 
-def test_strict_number_raises_on_malformed_text(spark):
-    from lendspark.functions.parsing import strict_number
-    assert _values(spark, [" 7 ", None, "1e2"], strict_number) == [7.0, None, 100.0]
+def test_checked_text_raises_on_malformed_numbers(spark):
+    assert _values(spark, [" 7 ", None, "1e2"], checked_number_text) == [" 7 ", None, "1e2"]
     with pytest.raises(Exception, match="malformed number"):
-        _values(spark, ["1,200"], strict_number)
+        _values(spark, ["1,200"], checked_number_text)
 
 
 def test_parse_integer(spark):
