@@ -5,8 +5,8 @@ per tag below an element, lowered where much of the text is links.  The element
 whose children have the largest sum of densities holds the article; other parts
 beside the path to it count too if they are at least as dense as the thinnest
 element on that path.  Where no tag marks the article, it may be split over
-several elements: all parts of running text with few links belong to it, and so
-does what stands between them unless it is mostly links.
+several elements.  Then the parent holds the article if its other children have
+enough text of their own, and all of it is kept but for lists of links.
 
 Elements that never hold an article, such as menus, are left out by their tag.
 Forms, adverts or reader comments, told by tag, role, class or id, are left out
@@ -45,8 +45,11 @@ _MOST = {"side": 0.5, "long": 0.9}
 """Share of the text above which an element must be a wrapper; comments and notices are often longer than an article."""
 _CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_RUNNING_TEXT = 100
-"""Characters outside links from which a part of a page is running text, not a label or a notice."""
+_PARAGRAPHS = frozenset("blockquote dl figure ol p pre table ul".split())
+_SPLIT_SHARE = {"html": 0.5, "body": 0.5}
+_SPLIT_SHARE_BELOW = 0.1
+"""How long the other children of an element must be, compared with the densest part, for an article to be split over
+them.  Directly below the body more of them surround the article."""
 _ENDS_PARAGRAPH = _BLOCKS - {"html", "body"}
 _SAME_LEVEL = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
                "tr": {"table", "tbody", "thead", "tfoot"}}
@@ -225,6 +228,7 @@ def _joined_parts(element: _Element) -> list[_Element]:
             continue
         if loose is None:
             loose = _Element("p", element, False)
+            loose.kind = "loose"
             children.append(loose)
         loose.children.append(child)
         if text:
@@ -236,28 +240,44 @@ def _joined_parts(element: _Element) -> list[_Element]:
     return _parts(element)
 
 
-def _running_parts(root: _Element, path: list[_Element], least: float) -> set[int]:
-    """Ids of the parts of an article that no tag marks; ``path`` leads from its densest part to the root."""
-    above = {id(e) for e in path[1:]}
-    parts: list[tuple[_Element, bool]] = []
-    stack = [root]
+def _plain(element: _Element) -> int:
+    return element.chars - element.link_chars
+
+
+def _without_link_lists(element: _Element) -> set[int]:
+    """Ids of the parts that hold all text below an element but for lists of links."""
+    kept, stack = set(), [element]
     while stack:
         part = stack.pop()
-        plain = part.chars - part.link_chars
-        if part is path[0] or id(part) not in above and (
-                plain >= _RUNNING_TEXT and 3 * part.link_chars <= plain
-                or id(part.parent) in above and part.density >= least > 0):
-            parts.append((part, True))
-        elif part.has_blocks:
-            stack += reversed(_joined_parts(part))
-        elif part.chars:
-            parts.append((part, False))
-    running = [k for k, (_, runs) in enumerate(parts) if runs]
-    first, last = running[0], running[-1]
-    while first and parts[first - 1][0].tag in _HEADINGS:
-        first -= 1
-    return {id(part) for k, (part, runs) in enumerate(parts)
-            if runs or part.tag == "h1" or first <= k < last and 2 * part.link_chars <= part.chars}
+        if part.link_chars and part.has_blocks and part.tag not in _PARAGRAPHS:
+            stack += _joined_parts(part)
+        elif part.link_chars <= _plain(part) or part.kind != "loose" and (part.tag == "p" or part.tag in _HEADINGS):
+            kept.add(id(part))
+    return kept
+
+
+def _unmarked_article(path: list[_Element]) -> set[int]:
+    """Ids of the parts of an article that no tag marks; ``path`` leads from its densest part to the root.
+
+    Paragraphs directly beside the article, and headings right before it, belong to it.
+    """
+    top = 0
+    for k, (part, above) in enumerate(zip(path, path[1:], strict=False)):
+        others = sum(_plain(c) for c in _joined_parts(above) if c is not part)
+        if others >= _SPLIT_SHARE.get(above.tag, _SPLIT_SHARE_BELOW) * _plain(path[top]):
+            top = k + 1
+        elif any(c.tag not in _PARAGRAPHS | _HEADINGS and _plain(c) for c in _parts(above) if c is not part):
+            break
+    kept = _without_link_lists(path[top])
+    for part, above in zip(path[top:], path[top + 1:], strict=False):
+        beside = _joined_parts(above)
+        at = beside.index(part)
+        first = at
+        while first and beside[first - 1].tag in _HEADINGS:
+            first -= 1
+        kept |= {id(c) for k, c in enumerate(beside) if c.link_chars <= _plain(c) and (
+            c.tag in _PARAGRAPHS or c.tag == "h1" or first <= k < at)}
+    return kept
 
 
 def _chosen(root: _Element, elements: list[_Element]) -> set[int]:
@@ -274,7 +294,7 @@ def _chosen(root: _Element, elements: list[_Element]) -> set[int]:
     path = path[path.index(best):]
     least = min(e.density for e in path)
     if best.tag not in ("article", "main"):
-        return _running_parts(root, path, least)
+        return _unmarked_article(path)
     kept = {id(best)}
     for below, element in zip(path, path[1:], strict=False):
         kept |= {id(c) for c in _parts(element)
@@ -324,7 +344,11 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages(page_id, url, html)``."""
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages(page_id, url, html)``.
+
+    Pages of any length are read whole.  Rows that repeat stay as often as they
+    are, ids and urls may be null, and other columns are ignored.
+    """
 
     @F.pandas_udf("string")
     def text(html: pd.Series) -> pd.Series:

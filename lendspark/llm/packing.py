@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -39,6 +40,9 @@ FOUR_PIECE_CELLS = 32
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 """How the byte-level vocabulary splits a text before merging bytes."""
 
+LONG_SPACE = 100_000
+"""White space of this length makes the fast encoder's pattern search give up."""
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -46,7 +50,8 @@ class _Encoder:
     """Token ids of a text, as ``tokenizers`` gives them for ``byte_bpe_50k.json``.
 
     The same vocabulary is loaded as ranks, which encode several times faster.
-    A text that may hold a special token's string goes through ``tokenizers``.
+    A text that may hold a special token's string, or very long white space, goes
+    through ``tokenizers``.
     """
 
     def __init__(self, folder: str):
@@ -56,9 +61,10 @@ class _Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._ranks = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._whole = None
+        self._long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
 
     def __call__(self, text: str) -> np.ndarray:
-        if "<|" not in text:
+        if "<|" not in text and (len(text) < LONG_SPACE or not self._long_space.search(text)):
             return np.array(self._ranks.encode_ordinary(text), np.uint32)
         if self._whole is None:
             from tokenizers import Tokenizer
@@ -69,7 +75,8 @@ class _Encoder:
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` and cut what is longer than ``capacity``.
 
-    A document is its token ids and a closing id 0; a null text is empty.  Of
+    A document is its token ids and a closing id 0; a null text is empty.  Texts of
+    any length are encoded whole, and repeated rows each give their pieces.  Of
     a cut document every piece but the first has ``capacity`` tokens.  Returns
     ``doc_id``, ``piece`` (from 0), ``start`` and ``length`` in tokens, and
     ``ids_crc32`` over the ids as little-endian 32-bit numbers.

@@ -209,6 +209,15 @@ def test_main_text_keeps_an_article_whatever_its_wrapper_is_called(wrapper, inne
     assert html_text.main_text(page).split("\n\n") == parts
 
 
+@pytest.mark.parametrize("wrapper", ["div", "td", "body"])
+def test_main_text_keeps_short_paragraphs_and_leaves_out_side_text(wrapper):
+    """Made-up page without a tag or name that tells the article from what surrounds it."""
+    section = "<p>".join(["", *["a" * 300] * 6])
+    page = (f"<body><h1>Title</h1><div>{'s' * 150}</div><{wrapper}><p>Short start.</p><div>{section}</div><p>The end."
+            f"</{wrapper}><div><p>{'t' * 120}</p><a href=x>More</a></div></body>")
+    assert html_text.main_text(page).split("\n\n") == ["Title", "Short start.", *["a" * 300] * 6, "The end."]
+
+
 def test_main_text_keeps_widgets_that_each_hold_a_part():
     parts = [letter * 300 for letter in "abcd"]
     page = "".join(f"<div class='elementor-widget widget'><p>{part}</div>" for part in parts)
