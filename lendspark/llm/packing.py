@@ -7,7 +7,8 @@ made from that histogram, whose size does not grow with the corpus:
    lengths that fill a sequence exactly are listed.
 2. Non-negative least squares finds how often to repeat each pattern so that
    together they use up the histogram; counts are rounded.
-3. What is left over goes, longest first, into the fullest sequence with room.
+3. Sequences that did not become full are broken up again if that saves any.
+4. What is left over goes, longest first, into the fullest sequence with room.
 
 Pieces of one length are interchangeable, so each piece then finds its place
 from its number among the pieces of its length.
@@ -40,6 +41,9 @@ FOUR_PIECE_CELLS = 32
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 """How the byte-level vocabulary splits a text before merging bytes."""
 
+FITTED_SHARES = (1, 0.9, 0.5, 0.25, 0.1)
+"""Shares of the fitted patterns to try: the other pieces, of all lengths, fill up what rounding leaves open."""
+
 LONG_SPACE = 100_000
 """White space of this length makes the fast encoder's pattern search give up."""
 
@@ -165,26 +169,59 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 2048) -> list[tupl
         held[-(-length // cell)].append(length)
 
     patterns = [p for p in _full_patterns(cells) if all(held.get(x) for x in p)]
-    open_kinds: list[tuple[tuple[int, ...], int]] = []
-    if patterns:
-        rows = np.zeros((cells + 1, len(patterns)))
-        for k, pattern in enumerate(patterns):
-            for x in pattern:
-                rows[x, k] += 1
-        wanted = np.array([sum(left[n] for n in held.get(x, ())) for x in range(cells + 1)], float)
-        repeats = np.rint(fit_patterns(rows, wanted)).astype(np.int64)
-        for k in np.argsort(-repeats, kind="stable"):
-            todo = int(repeats[k])
-            while todo > 0:
-                lengths = _take(patterns[k], held, left, capacity)
-                if lengths is None:
-                    break
-                count = min(todo, *(left[n] // lengths.count(n) for n in set(lengths)))
-                for n in lengths:
-                    left[n] -= count
-                open_kinds.append((lengths, count))
-                todo -= count
-    return kinds + _best_fit(left, open_kinds, capacity)
+    if not patterns:
+        return kinds + _best_fit(left, [], capacity)
+    rows = np.zeros((cells + 1, len(patterns)))
+    for k, pattern in enumerate(patterns):
+        for x in pattern:
+            rows[x, k] += 1
+    wanted = np.array([sum(left[n] for n in held.get(x, ())) for x in range(cells + 1)], float)
+    repeats = fit_patterns(rows, wanted)
+    fewest = -(-sum(n * c for n, c in left.items()) // capacity)
+    best: list[tuple[tuple[int, ...], int]] | None = None
+    for share in FITTED_SHARES:
+        rest = left.copy()
+        filled = _repeated(patterns, np.rint(share * repeats).astype(np.int64), held, rest, capacity)
+        for room in (0, cell, capacity):
+            plan = _best_fit(*_broken_up(filled, rest, capacity - room), capacity)
+            if best is None or _sequences(plan) < _sequences(best):
+                best = plan
+            if _sequences(best) == fewest:
+                return kinds + best
+    return kinds + best
+
+
+def _sequences(plan: list[tuple[tuple[int, ...], int]]) -> int:
+    return sum(count for _, count in plan)
+
+
+def _repeated(patterns: list[tuple[int, ...]], repeats: np.ndarray, held: dict[int, list[int]], left: dict[int, int],
+              capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Fill sequences by the patterns, as often as asked or as pieces last, and take the pieces from ``left``."""
+    kinds = []
+    for k in np.argsort(-repeats, kind="stable"):
+        todo = int(repeats[k])
+        while todo > 0:
+            lengths = _take(patterns[k], held, left, capacity)
+            if lengths is None:
+                break
+            count = min(todo, *(left[n] // lengths.count(n) for n in set(lengths)))
+            for n in lengths:
+                left[n] -= count
+            kinds.append((lengths, count))
+            todo -= count
+    return kinds
+
+
+def _broken_up(kinds: list[tuple[tuple[int, ...], int]], left: dict[int, int], least: int
+               ) -> tuple[dict[int, int], list[tuple[tuple[int, ...], int]]]:
+    """Break up sequences of fewer than ``least`` tokens: the pieces then left over, and the other sequences."""
+    pieces = defaultdict(int, left)
+    for lengths, count in kinds:
+        if sum(lengths) < least:
+            for length in lengths:
+                pieces[length] += count
+    return pieces, [kind for kind in kinds if sum(kind[0]) >= least]
 
 
 def _take(pattern: tuple[int, ...], held: dict[int, list[int]], left: dict[int, int],

@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lendspark.llm import (
     fingerprints, html_text, language_id, mixing, ngram_join, packing, pii, queries, topk_search, toxicity, warc)
@@ -97,7 +99,21 @@ def test_packing_plan_uses_the_histogram_exactly():
         for length in kind:
             used[length] = used.get(length, 0) + count
     assert used == wanted
-    assert sum(c for _, c in plan) <= 1.01 * lengths.sum() / 2048 + 1
+    assert sum(c for _, c in plan) == -(-lengths.sum() // 2048)
+
+
+def test_token_ids_equal_those_of_the_tokenizer(spark, sf0001):
+    """Made-up texts with special tokens and very long white space, and all documents."""
+    texts = [None, "", "<|endoftext|> a", " " * 2_000_000, "a\n" + "\t" * 150_000 + "é"]
+    texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    pieces = packing.token_pieces(docs, os.environ["TOKENIZER_DIR"]).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for number, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        own = sorted((r for r in pieces if r.doc_id == number), key=lambda r: r.piece)
+        assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in own]
+        assert sum(r.length for r in own) == len(ids)
 
 
 def test_held_out_languages_and_toxicity(spark, sf001):
