@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators.dedup import latest_rows
 from lendspark.operators.ranking import Order, ntile_positions, top_k, top_row_per_group
+from lendspark.operators.sampling import first_by_hash
 from lendspark.plans import portfolio as P
 from lendspark.sources.tables import scan_tables
 
@@ -113,3 +114,11 @@ def test_tiles_equal_plain_ntile_on_many_rows_with_more_columns(spark):
     tiled = ntile_positions(rows, 5, order)
     plain = rows.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("expected"))
     assert tiled.join(plain, "id").where("tile != expected").count() == 0
+
+
+def test_hashed_sample_is_the_same_for_any_partitioning(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 3 = 0 AS third").union(spark.range(900).selectExpr("7L", "false"))
+    samples = [{r.id for r in first_by_hash(rows.repartition(n), 40, F.col("third"))} for n in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 40 and all(i % 3 == 0 for i in samples[0])
+    assert len(first_by_hash(rows, 10_000)) == 5000
+    assert first_by_hash(rows.limit(0), 5) == []
