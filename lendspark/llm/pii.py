@@ -20,11 +20,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.boosting import BoostedTrees, fit_trees
 from lendspark.llm.tables import send_small_batches
+from lendspark.operators.sampling import first_by_hash
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 2000
@@ -177,24 +178,23 @@ def training_texts(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[str]
 
     The whole corpus is searched only for kinds that the plain sample has too few of.
     """
-    keyed = docs.select("text", F.xxhash64("doc_id").alias("key")).where(F.col("text").rlike("[0-9@]"))
+    texts_only = docs.select("text")
 
-    def first(rows: DataFrame, n: int) -> list[str]:
-        return [r.text for r in rows.orderBy("key", "text").limit(n).collect()]
+    def first(n: int, condition: Column) -> list[str]:
+        return [r.text for r in first_by_hash(texts_only, n, condition)]
 
     @F.pandas_udf("boolean")
     def teaches(texts, kinds):
         return texts.combine(kinds, _teaches)
 
-    texts, share = first(keyed, sample), max(1, sample // 20)
+    texts, share = first(sample, F.col("text").rlike("[0-9@]")), max(1, sample // 20)
     if len(texts) < sample:
         return texts
     send_small_batches(docs)
     added: list[str] = []
     for kind in KINDS:
         if sum(_teaches(t, kind) for t in texts) < share:
-            likely = keyed.where(F.col("text").rlike(_MAY_TEACH[kind]))
-            added += first(likely.where(teaches("text", F.lit(kind))), share)
+            added += first(share, F.col("text").rlike(_MAY_TEACH[kind]) & teaches("text", F.lit(kind)))
     if added:
         texts.sort(key=lambda t: not any(_teaches(t, kind) for kind in KINDS))
         texts = list(dict.fromkeys(added + texts))[:sample]

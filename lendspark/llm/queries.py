@@ -57,7 +57,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("strict"), 256).alias("base_sha256"),
-                        joined("spans").alias("spans"))
+                        joined("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
