@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.plans import book, collection, history, ingest, quality, query_review, retrieval
+from lendspark.plans import book, collection, history, ingest, loss, quality, query_review, retrieval
 from lendspark.plans import portfolio as P
 from lendspark.plans import reports as R
 from lendspark.plans import risk_model
@@ -305,6 +305,16 @@ def time_to_charge_off(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.time_to_charge_off(_loan(spark, data_dir))
 
 
+def monthly_book_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance, new loans, changes of known loans and closing balance of each month."""
+    return history.monthly_book_movements(_loan(spark, data_dir))
+
+
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses of the current loan book in bad times, when defaults come together."""
+    return loss.portfolio_loss_distribution(_loan(spark, data_dir))
+
+
 # --- load checks and ingestion -------------------------------------------------------------
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,28 @@ def watchlist_changes(loan: DataFrame, customers: DataFrame, before: datetime, a
     return (per_customer.withColumn("change", change).where(F.col("change").isNotNull())
             .join(customers.select("customer_id"), "customer_id", "left_semi")
             .select("customer_id", "change", "outstanding_before", "outstanding_after"))
+
+
+def monthly_book_movements(loan: DataFrame) -> DataFrame:
+    """How the book's balance moved in each month that loaded a row: new loans, and changes of known ones.
+
+    The book at a month's end holds each loan's latest rows loaded up to then.  Each
+    loan is reduced to one balance per month that loaded it, and only differences
+    between these are added up, so the book is never built anew for every month.
+    """
+    whole = F.xxhash64(*loan.columns, *[F.isnull(c) for c in loan.columns]).alias("whole")
+    states = loan.select("loan_id", "loaded_at", "out_prncp", whole).distinct().groupBy("loan_id", "loaded_at").agg(
+        F.sum(F.coalesce(parse_number("out_prncp"), F.lit(0.0))).alias("balance"))
+    month = F.date_format("loaded_at", "yyyy-MM").alias("month")
+    ends = states.groupBy("loan_id", month).agg(F.max_by("balance", "loaded_at").alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("loan_id").orderBy("month"))
+    moved = ends.withColumn("before", before).groupBy("month").agg(
+        F.count_if(F.col("before").isNull()).alias("new_loans"),
+        F.coalesce(F.sum(F.when(F.col("before").isNull(), F.col("balance"))), F.lit(0.0)).alias("new_balance"),
+        F.coalesce(F.sum(F.col("balance") - F.col("before")), F.lit(0.0)).alias("changed_balance"))
+    # From here on there is one row per month.
+    closing = F.sum(F.col("new_balance") + F.col("changed_balance")).over(Window.orderBy("month"))
+    months = moved.withColumn("closing_balance", closing).withColumn(
+        "opening_balance", F.lag("closing_balance", 1, 0.0).over(Window.orderBy("month")))
+    return months.select("month", *[c if c == "new_loans" else F.round(c, 2).alias(c) for c in (
+        "opening_balance", "new_loans", "new_balance", "changed_balance", "closing_balance")])

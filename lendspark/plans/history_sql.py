@@ -36,3 +36,24 @@ SELECT COALESCE(a.customer_id, b.customer_id) AS customer_id,
        b.outstanding AS outstanding_before, a.outstanding AS outstanding_after
 FROM a FULL JOIN b ON a.customer_id = b.customer_id WHERE COALESCE(a.listed, FALSE) OR COALESCE(b.listed, FALSE)
 """
+
+MONTHLY_BOOK_MOVEMENTS_SQL = f"""
+WITH months AS (SELECT DISTINCT date_trunc('month', loaded_at) AS m FROM loan),
+latest AS (
+  SELECT m, loan_id, MAX(loaded_at) AS loaded_at, MIN(loaded_at) >= m AS is_new
+  FROM months JOIN loan ON loaded_at < m + INTERVAL 1 MONTH GROUP BY m, loan_id
+),
+book AS (
+  SELECT m, loan_id, is_new, SUM(COALESCE({number_sql('out_prncp')}, 0)) AS balance
+  FROM latest JOIN (SELECT DISTINCT * FROM loan) USING (loan_id, loaded_at) GROUP BY ALL
+),
+closed AS (
+  SELECT m, SUM(balance) AS closing, COUNT(*) FILTER (is_new) AS new_loans,
+         COALESCE(SUM(balance) FILTER (is_new), 0) AS new_balance
+  FROM book GROUP BY m
+),
+opened AS (SELECT *, COALESCE(LAG(closing) OVER (ORDER BY m), 0) AS opening FROM closed)
+SELECT strftime(m, '%Y-%m') AS month, ROUND(opening, 2) AS opening_balance, new_loans, ROUND(new_balance, 2) AS new_balance,
+       ROUND(closing - opening - new_balance, 2) AS changed_balance, ROUND(closing, 2) AS closing_balance
+FROM opened
+"""
