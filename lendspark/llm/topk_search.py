@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SHARD_VECTORS = 4096
 BLOCK_VECTORS = 64
-QUERY_GROUP = 1024
+QUERY_GROUP = 8192
 SHARD_STREAMS = 8
 """Tasks among which the shards are dealt for each group of queries."""
 _READ_AT_ONCE = 8
