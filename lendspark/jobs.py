@@ -16,11 +16,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.plans import book, collection, history, ingest, loss, quality, query_review, retrieval
+from lendspark.plans import (book, collection, exposure_history, history, ingest, loss, quality, query_outputs, query_review,
+                             retrieval)
 from lendspark.plans import portfolio as P
 from lendspark.plans import reports as R
 from lendspark.plans import risk_model
-from lendspark.schemas import DELINQUENCY, REPORT_SCHEMAS
+from lendspark.schemas import DELINQUENCY, INPUT_SCHEMAS, REPORT_SCHEMAS
 from lendspark.session import new_scratch_path, reliable_checkpoint
 from lendspark.sources import fs
 from lendspark.sources.sinks import write_report
@@ -310,6 +311,15 @@ def monthly_book_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_book_movements(_loan(spark, data_dir))
 
 
+def customer_exposure_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each customer's active loans and outstanding principal after every month that changed them.
+
+    Started again on the same ``output``, it adds the months loaded since.
+    """
+    return exposure_history.refresh_exposure_history(_loan(spark, data_dir),
+                                                     output or new_scratch_path(spark, "exposure_history"))
+
+
 def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses of the current loan book in bad times, when defaults come together."""
     return loss.portfolio_loss_distribution(_loan(spark, data_dir))
@@ -457,6 +467,17 @@ def query_column_review(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(path)
 
 
+def consumer_column_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Columns that each SQL query's matching function looks up, and whether the query delivers them,
+    written as a table.
+    """
+    matches = retrieval.matched_functions(read_table(spark, data_dir, "query_texts"),
+                                          read_table(spark, data_dir, "source_files"))
+    path = output or new_scratch_path(spark, "column_check")
+    query_outputs.looked_up_columns(matches).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- streaming -----------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, label: str, output: str | None) -> tuple[str, str]:
@@ -465,10 +486,14 @@ def _stream_paths(spark: SparkSession, label: str, output: str | None) -> tuple[
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def _loan_feed(spark: SparkSession, data_dir: str):
-    if table := catalog_table(data_dir, "loan"):
+def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if table := catalog_table(data_dir, name):
         return spark.readStream.table(table)
-    return feeds.table_stream(spark, table_path(data_dir, "loan"))
+    return feeds.table_stream(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+
+
+def _loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed(spark, data_dir, "loan")
 
 
 def streaming_delinquency_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -481,6 +506,14 @@ def streaming_delinquency_alerts(spark: SparkSession, data_dir: str, output: str
     return streams.read_alerts(spark, out)
 
 
+def streaming_waiting_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Collection alerts of streamed loans, each raised once its borrower's record has arrived too."""
+    out, checkpoint = _stream_paths(spark, "stream_waiting", output)
+    streams.waiting_alerts_stream(_loan_feed(spark, data_dir), _feed(spark, data_dir, "customers"),
+                                  out, checkpoint).awaitTermination()
+    return streams.read_raised_alerts(spark, out)
+
+
 def streaming_dedup_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each distinct loan row once, from the streamed loan feed."""
     out, checkpoint = _stream_paths(spark, "stream_dedup", output)

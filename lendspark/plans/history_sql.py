@@ -57,3 +57,25 @@ SELECT strftime(m, '%Y-%m') AS month, ROUND(opening, 2) AS opening_balance, new_
        ROUND(closing - opening - new_balance, 2) AS changed_balance, ROUND(closing, 2) AS closing_balance
 FROM opened
 """
+
+CUSTOMER_EXPOSURE_HISTORY_SQL = f"""
+WITH months AS (SELECT DISTINCT date_trunc('month', loaded_at) AS m FROM loan),
+latest AS (
+  SELECT m, loan_id, MAX(loaded_at) AS loaded_at FROM months JOIN loan ON loaded_at < m + INTERVAL 1 MONTH GROUP BY ALL
+),
+totals AS (
+  SELECT m, customer_id, COUNT(*) AS loan_count, SUM({number_sql('out_prncp')}) AS total_outstanding
+  FROM latest JOIN (SELECT DISTINCT * FROM loan) USING (loan_id, loaded_at)
+  WHERE loan_status IN ('Current', 'Late (31-120 days)', 'In Grace Period') AND customer_id IS NOT NULL GROUP BY ALL
+),
+states AS (
+  SELECT customer_id, m, COALESCE(loan_count, 0) AS loan_count, total_outstanding
+  FROM (SELECT DISTINCT customer_id FROM totals) CROSS JOIN months LEFT JOIN totals USING (customer_id, m)
+),
+compared AS (
+  SELECT *, LAG(loan_count, 1, 0) OVER w AS count_before, LAG(total_outstanding) OVER w AS total_before
+  FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY m)
+)
+SELECT customer_id, strftime(m, '%Y-%m') AS month, loan_count, total_outstanding FROM compared
+WHERE loan_count <> count_before OR ROUND(total_outstanding, 2) IS DISTINCT FROM ROUND(total_before, 2)
+"""

@@ -48,12 +48,16 @@ def fetched_columns(query: str) -> set[tuple[str, str]]:
     return fetched
 
 
-def string_constants(source: str) -> set[str]:
-    """All string constants in the source of a function."""
+def parsed_function(source: str) -> ast.Module:
+    """The source of a function as parsed code, without the warnings that old code may give."""
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
-        tree = ast.parse(source)
-    return {node.value for node in ast.walk(tree) if isinstance(node, ast.Constant) and isinstance(node.value, str)}
+        return ast.parse(source)
+
+
+def string_constants(source: str) -> set[str]:
+    """All string constants in the source of a function."""
+    return {node.value for node in ast.walk(parsed_function(source)) if isinstance(node, ast.Constant) and isinstance(node.value, str)}
 
 
 def unread_columns(matches: DataFrame) -> DataFrame:

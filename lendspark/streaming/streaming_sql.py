@@ -7,7 +7,7 @@ query over the whole ``loan`` table returns; these state that batch result.
 from __future__ import annotations
 
 from lendspark.plans.book_sql import LATEST_LOAN_ROWS_SQL
-from lendspark.plans.portfolio_sql import DELINQUENCY_REPORT_SQL, number_sql
+from lendspark.plans.portfolio_sql import DELINQUENCY_REPORT_SQL, integer_sql, number_sql
 
 STREAMING_DELINQUENCY_ALERTS_SQL = DELINQUENCY_REPORT_SQL
 
@@ -27,3 +27,9 @@ WHERE customer_id IS NOT NULL
   AND loan_status IN ('Current', 'Late (31-120 days)', 'In Grace Period')
 GROUP BY customer_id
 """
+
+STREAMING_WAITING_ALERTS_SQL = f"""
+SELECT loan_id, customer_id, loaded_at, GREATEST(loaded_at, known_since) AS alerted_at
+FROM loan JOIN (SELECT customer_id, MIN(updated_at) AS known_since FROM customers GROUP BY 1) USING (customer_id)
+WHERE {integer_sql('delinq_2yrs')} > 0 OR mths_since_last_delinq IS NOT NULL
+"""

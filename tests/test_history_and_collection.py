@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark import jobs
-from lendspark.plans import collection, query_review
+from lendspark.plans import collection, exposure_history, query_outputs, query_review
 from lendspark.plans.book import latest_loans
 from lendspark.sources.tables import read_table
 
@@ -62,6 +62,31 @@ def test_cash_flows_equal_a_plain_schedule(spark, sf001, tmp_path):
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) for a, b in zip(projection[month][1:], sums, strict=True))
 
 
+def test_exposure_history_goes_on_where_it_stopped(spark, sf0001, tmp_path):
+    loan, root = read_table(spark, sf0001, "loan"), str(tmp_path / "history")
+    early = loan.where("loaded_at < '2020-03-01'")
+
+    def refresh(rows):
+        found = exposure_history.refresh_exposure_history(rows, root, months_at_once=60).collect()
+        return {(r.customer_id, r.month): (r.loan_count, round(r.total_outstanding or 0, 2)) for r in found}
+
+    def commits():
+        return sorted((tmp_path / "history/_commits").glob("[0-9]*.json"))
+
+    first = refresh(early)
+    # A pass that stopped before its commit record leaves files that the next run replaces.
+    commits()[-1].unlink()
+    assert exposure_history.read_exposure_history(spark, root).count() < len(first)
+    assert refresh(early) == first
+    whole, finished = refresh(loan), commits()
+    assert {key: state for key, state in whole.items() if key[1] < "2020-03"} == first
+    assert refresh(loan) == whole and commits() == finished
+    latest = {customer: state for (customer, _), state in sorted(whole.items(), key=lambda item: item[0][1])}
+    live = {r.customer_id: (r.loan_count, round(r.total_outstanding or 0, 2))
+            for r in jobs.streaming_customer_exposure(spark, sf0001).collect()}
+    assert {customer: state for customer, state in latest.items() if state[0]} == live
+
+
 LOAN, CUSTOMERS = (set(query_review.TABLE_COLUMNS[t]) for t in ("loan", "customers"))
 
 
@@ -89,3 +114,47 @@ def test_review_names_columns_that_the_matched_function_never_reads(spark, sf001
         read = {n.value for n in ast.walk(ast.parse(sources[place])) if isinstance(n, ast.Constant)}
         expected |= {(name, *c, *place) for c in query_review.fetched_columns(texts[name]) if c[1] not in read}
     assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
+
+
+@pytest.mark.parametrize(("query", "names", "hidden"), [
+    ("SELECT a, l.b AS X, f(x) y, COUNT(*), a + b, x IS NULL, CASE WHEN a THEN b END, 1.5 half FROM loan l",
+     {"a", "x", "y", "half"}, None),
+    ("WITH loan AS (SELECT * FROM loan), b AS (SELECT l.*, 1 AS n FROM loan l) SELECT * EXCEPT (dti, n) FROM b;",
+     LOAN - {"dti"}, None),
+    ("SELECT * FROM (SELECT City, state FROM `a-1.b.customers`) c -- , term", {"city", "state"}, None),
+    ("SELECT c.* FROM a-1.b.customers AS c, elsewhere", CUSTOMERS, None),
+    ("SELECT * FROM loan JOIN customers USING (customer_id) WHERE x = ')'", LOAN | CUSTOMERS, None),
+    ("SELECT e.* EXCEPT (a), dti FROM loan, elsewhere e", {"dti"}, {"a"}),
+    ("(SELECT a FROM x) UNION ALL SELECT * FROM loan", {"a"}, None), ("SELECT 1 AS one EXCEPT SELECT 2", {"one"}, None),
+    ("WITH t(a, b) AS (SELECT 1, 2) SELECT * FROM t ORDER BY c", {"a", "b"}, None),
+])
+def test_delivered_columns(query, names, hidden):
+    outputs = query_outputs.delivered_columns(query)
+    assert (outputs.names, outputs.hidden) == (names, hidden)
+
+
+def test_texts_that_are_no_query_deliver_nothing_known():
+    assert [query_outputs.delivered_columns(text) for text in ("", "-- SELECT a", "DROP TABLE loan", "SELECT (a")] == [None] * 4
+
+
+def test_looked_up_names():
+    source = """def f(x, name):
+    x["Grade"] = x["Term"] + x[name] + x[0]
+    del x["desc"]
+    x["dti"] += 1
+    return x.get("city", "purpose"), f(x)["state"], x.pop("title"), [r.get("zip_code") for r in x["rows"]]
+"""
+    assert query_outputs.looked_up_names(source) == {"term", "city", "state", "zip_code", "rows"}
+
+
+def test_check_covers_every_name_that_a_matched_function_looks_up(spark, sf001):
+    rows = jobs.consumer_column_check(spark, sf001).collect()
+    matched = {r.sql_query: (r.matched_file, r.matched_lineno) for r in jobs.retrieval_report(spark, sf001).collect()}
+    texts = {r.name: r.text for r in read_table(spark, sf001, "query_texts").collect()}
+    sources = {(r.path, r.lineno): r.source for r in jobs.extract_functions(spark, sf001).collect()}
+    # These queries all select b.*, which stands for the loan columns and two of the borrower, and two more.
+    delivered = LOAN | {"customer_name", "employer", "v1", "n"}
+    assert all("SELECT B.*, A.V1, A.N" in text.upper() for text in texts.values())
+    expected = {(name, column, column in delivered, *place) for name, place in matched.items()
+                for column in query_outputs.looked_up_names(sources[place])}
+    assert len(rows) == len(expected) and set(map(tuple, rows)) == expected

@@ -58,6 +58,7 @@ CASES = {
     "loans_with_borrower_as_of": history_sql.LOANS_WITH_BORROWER_AS_OF_SQL,
     "watchlist_changes": history_sql.WATCHLIST_CHANGES_SQL,
     "monthly_book_movements": history_sql.MONTHLY_BOOK_MOVEMENTS_SQL,
+    "customer_exposure_history": history_sql.CUSTOMER_EXPOSURE_HISTORY_SQL,
     "recovery_curve": collection_sql.RECOVERY_CURVE_SQL,
     "time_to_charge_off": collection_sql.TIME_TO_CHARGE_OFF_SQL,
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, duck, duck_rows
 
 from lendspark import jobs
+from lendspark.schemas import CUSTOMERS_SCHEMA
 from lendspark.sources.tables import read_table
 from lendspark.streaming import feeds
 from lendspark.streaming import jobs as streams
@@ -80,6 +81,35 @@ def test_delinquency_alerts_stream(spark, sf0001, feed, con):
                      duck_rows(con, streaming_sql.STREAMING_DELINQUENCY_ALERTS_SQL))
 
 
+@pytest.mark.parametrize("ahead", ["loans", "customers"])
+def test_waiting_alerts_whichever_stream_runs_ahead(spark, sf0001, feed, con, tmp_path, ahead):
+    customers = read_table(spark, sf0001, "customers")
+    ranked = customers.withColumn("part", F.ntile(2).over(Window.orderBy("updated_at")))
+    source, out, checkpoint = (str(tmp_path / name) for name in ("customers", "out", "checkpoint"))
+    loans = _arrive(spark, feed, PARTS if ahead == "loans" else 1)
+
+    def run():
+        streams.waiting_alerts_stream(
+            feeds.loan_stream(spark, loans, max_files_per_trigger=1),
+            feeds.loan_stream(spark, source, max_files_per_trigger=1, schema=CUSTOMERS_SCHEMA), out, checkpoint
+        ).awaitTermination()
+
+    for part in (1, 2):
+        ranked.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(source)
+        if part == 1 or ahead == "loans":
+            run()
+    if ahead == "loans":
+        run()
+    else:
+        _grow(feed, loans, 2, PARTS)
+        run()
+    assert_same_rows(streams.read_raised_alerts(spark, out),
+                     duck_rows(con, streaming_sql.STREAMING_WAITING_ALERTS_SQL))
+    waiting = streaming_sql.STREAMING_WAITING_ALERTS_SQL.replace("FROM loan JOIN", "FROM loan ANTI JOIN").replace(
+        ", GREATEST(loaded_at, known_since) AS alerted_at", "").replace("WHERE", "WHERE customer_id IS NOT NULL AND (") + ")"
+    assert_same_rows(streams.read_waiting_loans(spark, out), duck_rows(con, waiting))
+
+
 def test_dedup_stream(spark, feed, con):
     out = _run_twice(spark, feed, lambda s, o, c: streams.dedup_loans_stream(
         s, o, c, bucket_width=100))
