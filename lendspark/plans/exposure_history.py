@@ -55,16 +55,15 @@ def _book(held: DataFrame, arrived: DataFrame, first: int) -> DataFrame:
 def _changes(book: DataFrame, first: int, last: int) -> DataFrame:
     """One row per customer and month in which their loan count or outstanding principal (in cents) changed.
 
-    Only customers with a changed loan are added up.  A loan adds to each month that it
-    counts in, and marks the month that replaces it, where it no longer counts.
+    A loan adds to each month that it counts in, and marks the month that replaces it,
+    where it no longer counts.  These sums begin in the map tasks, so a customer with very
+    many loans costs no task more than others.  Months without a changed loan give no row.
     """
-    touched = book.where((F.col("since") >= first) | F.col("until").isNotNull()).select("customer_id").distinct()
     months = F.explode(F.sequence("since", F.coalesce("until", F.lit(last)))).alias("number")
     counts = F.col("until").isNull() | (F.col("number") < F.col("until"))
-    totals = (book.join(touched, "customer_id", "left_semi").select("customer_id", "amount", "since", "until", months)
-              .groupBy("customer_id", "number").agg(
-                  F.count_if(counts).alias("loan_count"), F.sum(F.when(counts, F.col("amount"))).alias("total_outstanding"),
-                  F.max((F.col("number") == F.col("since")) | ~counts).alias("moved")))
+    totals = book.select("customer_id", "amount", "since", "until", months).groupBy("customer_id", "number").agg(
+        F.count_if(counts).alias("loan_count"), F.sum(F.when(counts, F.col("amount"))).alias("total_outstanding"),
+        F.max((F.col("number") == F.col("since")) | ~counts).alias("moved"))
     order = Window.partitionBy("customer_id").orderBy("number")
     before = totals.withColumns({"count_before": F.lag("loan_count", 1, 0).over(order),
                                  "total_before": F.lag("total_outstanding").over(order)})
