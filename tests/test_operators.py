@@ -84,6 +84,16 @@ def test_map_and_filter_rows_with_python_logic(spark):
     assert [r.id for r in kept.collect()] == [3]
 
 
+def test_map_and_filter_whole_batches(spark):
+    from lendspark.operators.row_functions import filter_batches, map_batches
+    df = spark.range(10).withColumn("s", F.when(F.col("id") % 2 == 0, F.lit("even")))
+    kept = filter_batches(df, lambda batch: batch["s"].notna() & (batch["id"] > 3))
+    assert sorted(r.id for r in kept.collect()) == [4, 6, 8]
+    doubled = map_batches(df, lambda batch: batch[["id"]][batch["id"] > 7] * 2, "id long")
+    assert sorted(r.id for r in doubled.collect()) == [16, 18]
+    assert filter_batches(df.limit(0), lambda batch: batch["id"] > 0).count() == 0
+
+
 def test_results_do_not_depend_on_partitioning_or_order(spark, sf0001):
     from lendspark.plans import reports
     loan, customers = scan_tables(spark, sf0001)
