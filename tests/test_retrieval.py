@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import glob
+import math
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.operators import code_split
+from lendspark.operators import code_split, similarity
 from lendspark.plans import retrieval
 from lendspark.sources.tables import read_table
 
@@ -248,3 +249,22 @@ def test_retrieval_without_usable_vectors_is_empty(spark, sf0001):
     none = spark.read.parquet(f"{sf0001}/text_vectors.parquet").where("false")
     assert retrieval.approx_best_match(none).count() == 0
     assert retrieval.pca_2d(none).count() == 0
+
+
+def test_a_tile_scores_its_candidates_in_short_pieces():
+    vectors = np.random.default_rng(5).normal(size=(3000, 4))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    tile = similarity._Tile("all", 1, 1.0, False)
+    tile.add_queries(np.arange(3000), unit)
+    pieces = list(tile.read(np.arange(1000), unit[:1000]))
+    assert sum(piece.num_rows for piece in pieces) == 3_000_000
+    assert max(piece.num_rows for piece in pieces) <= similarity.SCORES_AT_ONCE
+
+
+def test_vectors_are_sent_to_few_tiles(spark):
+    rows = [(i, [math.cos(i // 2), math.sin(i // 2)]) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    pairs = similarity.block_scores(df, df, mode="threshold", threshold=0.9999999, ordered_pairs=True,
+                                    block_rows=1, dim=2)
+    assert sorted((r.query_id, r.candidate_id) for r in pairs.collect()) == [(i, i + 1) for i in range(0, 60, 2)]
+    assert similarity._blocks(60, 1) == similarity._blocks(1_000_000, 1) == similarity.MOST_BLOCKS
