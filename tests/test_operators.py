@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lendspark.operators import dedup
 from lendspark.operators.dedup import latest_rows
 from lendspark.operators.ranking import Order, ntile_positions, top_k, top_row_per_group
 from lendspark.operators.sampling import first_by_hash
@@ -132,3 +133,19 @@ def test_hashed_sample_is_the_same_for_any_partitioning(spark):
     assert samples[0] == samples[1] and len(samples[0]) == 40 and all(i % 3 == 0 for i in samples[0])
     assert len(first_by_hash(rows, 10_000)) == 5000
     assert first_by_hash(rows.limit(0), 5) == []
+
+
+def test_loans_on_one_row_are_not_compared_with_others(spark):
+    rows = [(i, 1, "only") for i in range(200)] + [(7, 2, "later"), (7, 2, "later"), (7, 2, None), (None, 3, "no id"),
+                                                   (500, None, "no time")]
+    df = spark.createDataFrame(rows, "id long, at int, what string")
+    latest = df.groupBy("id").count().where("count > 1")
+    marks = latest.select(dedup._word("id").alias("__word"), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), dedup._bit("id")).alias("__bits"))
+    alone, shared = dedup._split_by_marks(df, "id", marks)
+    assert {r.id for r in shared.collect()} == {7}
+    assert alone.count() == len(rows) - 4
+    expected = sorted([(i, 1, "only") for i in range(200) if i != 7] + [(7, 2, "later"), (7, 2, None)], key=str)
+    assert sorted(map(tuple, dedup.latest_rows(df, "id", "at").collect()), key=str) == expected
+    assert sorted(r.what or "" for r in dedup.latest_rows(df, "id", "at", ["what"]).collect()) == sorted(
+        r[2] or "" for r in expected)
