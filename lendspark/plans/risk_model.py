@@ -18,9 +18,12 @@ from lendspark.functions.parsing import (CHARGED_OFF, FINISHED_STATUSES, parse_i
                                          parse_number, tenure_years, term_months)
 from lendspark.plans import book
 from lendspark.plans.reports import STRESS_COLUMNS, stress_candidates
+from lendspark.session import new_scratch_path
 
 FEATURES = ["loan_amnt", "int_rate", "annual_inc", "dti", "revol_util", "term_months",
             "tenure_years", "delinq_2yrs", "grade_rank"]
+FEATURE_SOURCES = ["loan_id", "customer_id", "loan_status", "loan_amnt", "int_rate", "annual_inc", "dti", "revol_util",
+                   "term", "emp_length", "delinq_2yrs", "grade"]
 
 
 def loan_features(loans: DataFrame) -> DataFrame:
@@ -58,7 +61,11 @@ def default_risk_scores(loan: DataFrame, customers: DataFrame) -> DataFrame:
     ``customers`` is not needed by the features and is accepted for a uniform
     signature.
     """
-    features = loan_features(book.latest_loans(loan))
+    spark, path = loan.sparkSession, new_scratch_path(loan.sparkSession, "loan_features")
+    # Written once, since fitting reads the features several times.
+    features = loan_features(book.latest_loans(loan, *FEATURE_SOURCES))
+    features.write.parquet(path)
+    features = spark.read.schema(features.schema).parquet(path)
     finished = features.where(F.col("loan_status").isin(*FINISHED_STATUSES))
     model = fit_default_model(finished)
     current = features.where(F.col("loan_status") == "Current")
