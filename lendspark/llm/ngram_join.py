@@ -49,6 +49,9 @@ COMMON_LEAST = 20
 COUNTED_AT_ONCE = 1 << 22
 """n-grams that a task sorts at a time to find the common ones."""
 
+PARTS_IN_TASK = 1 << 20
+"""About how many parts a task sorts, which keeps them in memory however many documents there are."""
+
 RARE_SHARE = 0.6
 """Share of rare n-grams in a document down to which its parts alone are enough."""
 
@@ -83,7 +86,7 @@ def similarity_components(docs: DataFrame, words: int = 5,
     classes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("sample"), F.min("doc_id").alias("least_id"),
         F.min("n_shingles").alias("n_shingles"), F.any_value("bits").alias("bits")), "set-classes")
-    nearby = connected_components(_shared_parts(texts, words, similarity))
+    nearby = connected_components(_shared_parts(texts, words, similarity, _part_tasks(profiles)))
     links = _tile_links(_tiles(texts, classes, nearby, words, similarity), similarity)
     groups = connected_components(links)
     named = classes.select("node", "least_id").join(groups, "node", "left").withColumn(
@@ -99,13 +102,15 @@ def drop_near_copies(docs: DataFrame, words: int = 5,
     """Keep one document of each group of near copies: the one with the least ``doc_id``.
 
     All columns stay.  Documents without words, and rows without ``doc_id``,
-    are kept; of rows repeating the kept ``doc_id`` one stays.
+    are kept; of rows repeating the kept ``doc_id`` one stays.  The ids to drop are
+    stored first: Spark then knows that they are few, and sends them to the texts
+    rather than shuffling all texts.
     """
-    groups = similarity_components(docs, words, similarity)
-    lost = groups.where("n_shingles > 0 AND doc_id != component_id").select("doc_id").distinct()
+    groups = stored(similarity_components(docs, words, similarity), "copy-groups")
+    lost = stored(groups.where("n_shingles > 0 AND doc_id != component_id").select("doc_id").distinct(), "near-copies")
     kept = docs.join(lost, "doc_id", "left_anti")
-    repeated = groups.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id").count().where(
-        "count > 1").select("doc_id")
+    repeated = stored(groups.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id").count().where(
+        "count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
     return kept.join(repeated, "doc_id", "left_anti").unionByName(
@@ -225,7 +230,12 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
         profile, "doc_id long, text_key long, n_shingles long, node long, bits binary")
 
 
-def _shared_parts(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+def _part_tasks(profiles: DataFrame) -> int:
+    """How many tasks the parts are dealt to.  Most sets have at most as many parts as n-grams."""
+    return max(1, math.ceil((profiles.agg(F.sum("n_shingles")).first()[0] or 0) / PARTS_IN_TASK))
+
+
+def _shared_parts(docs: DataFrame, words: int, similarity: Fraction, tasks: int) -> DataFrame:
     """Links from each class to the least class that agrees with it on a part."""
     common = _common_shingles(docs, words)
 
@@ -245,7 +255,7 @@ def _shared_parts(docs: DataFrame, words: int, similarity: Fraction) -> DataFram
 
     # Both uses below read one shuffle, since they ask for the same rows in the same places.
     parts = docs.select("text").mapInArrow(cut, "part long, node long").where(
-        "part IS NOT NULL AND node IS NOT NULL").repartition("part")
+        "part IS NOT NULL AND node IS NOT NULL").repartition(tasks, "part")
     shared = parts.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("top")).where(
         "b < top").select("part", "b")
     return parts.join(shared, "part").where("node != b").select(F.col("node").alias("a"), "b").distinct()

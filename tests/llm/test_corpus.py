@@ -59,6 +59,18 @@ def test_similarity_components_equal_brute_force(spark, words, least):
     assert found == _links(texts, words, least)
 
 
+def test_dropping_near_copies_shuffles_no_text(odd_docs):
+    plan = ngram_join.drop_near_copies(odd_docs.where("doc_id != 5"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_more_ngrams_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PARTS_IN_TASK", 100)
+    profiles = spark.createDataFrame([(250,), (0,), (60,)], "n_shingles long")
+    assert ngram_join._part_tasks(profiles) == 4
+    assert ngram_join._part_tasks(profiles.where("false")) == 1
+
+
 def test_near_copies_keep_one_row_of_each_group(odd_docs):
     kept = ngram_join.drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
