@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.llm.tables import send_small_batches
+
 FUNCTION_SCHEMA = "path string, file string, function string, lineno int, source string"
 
 
@@ -60,6 +62,7 @@ def split_files(source_files: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["path", "file", "function", "lineno", "source"]).astype(
                 {"lineno": "Int32"})
 
+    send_small_batches(source_files)
     return _python_files(source_files).select("file", "text").mapInPandas(split, FUNCTION_SCHEMA)
 
 
