@@ -268,3 +268,20 @@ def test_vectors_are_sent_to_few_tiles(spark):
                                     block_rows=1, dim=2)
     assert sorted((r.query_id, r.candidate_id) for r in pairs.collect()) == [(i, i + 1) for i in range(0, 60, 2)]
     assert similarity._blocks(60, 1) == similarity._blocks(1_000_000, 1) == similarity.MOST_BLOCKS
+
+
+def _rows_sent_at_a_time(spark, build):
+    """The batch size for Python workers after ``build``, which finds Spark's default."""
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    build()
+    return int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+
+def test_source_files_are_parsed_in_small_batches(spark):
+    files = spark.createDataFrame([("a.py", "def f(): pass")], "file string, text string")
+    assert _rows_sent_at_a_time(spark, lambda: code_split.split_files(files)) <= 2000
+
+
+def test_vectors_are_scored_in_small_batches(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    assert _rows_sent_at_a_time(spark, lambda: similarity.block_scores(vectors, vectors, dim=2)) <= 2000
