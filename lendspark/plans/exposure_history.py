@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,9 @@ HISTORY_SCHEMA = "customer_id string, month string, loan_count long, total_outst
 MONTHS_AT_ONCE = 24
 """How many months of a backlog one pass works out.  A nightly or monthly run has a single open month."""
 
+LOANS_IN_TASK = 50_000
+"""About how many loans a task counts, each in up to ``MONTHS_AT_ONCE`` months."""
+
 
 def _month_number(ts: str):
     return F.year(ts) * 12 + F.month(ts) - 1
@@ -57,11 +61,13 @@ def _changes(book: DataFrame, first: int, last: int) -> DataFrame:
 
     A loan adds to each month that it counts in, and marks the month that replaces it,
     where it no longer counts.  These sums begin in the map tasks, so a customer with very
-    many loans costs no task more than others.  Months without a changed loan give no row.
+    many loans costs no task more than others.  Each map task gets a bounded number of loans,
+    as a small file may hold very many.  Months without a changed loan give no row.
     """
     months = F.explode(F.sequence("since", F.coalesce("until", F.lit(last)))).alias("number")
+    tasks = max(1, math.ceil(book.count() / LOANS_IN_TASK))
     counts = F.col("until").isNull() | (F.col("number") < F.col("until"))
-    totals = book.select("customer_id", "amount", "since", "until", months).groupBy("customer_id", "number").agg(
+    totals = book.repartition(tasks, "loan_id").select("customer_id", "amount", "since", "until", months).groupBy("customer_id", "number").agg(
         F.count_if(counts).alias("loan_count"), F.sum(F.when(counts, F.col("amount"))).alias("total_outstanding"),
         F.max((F.col("number") == F.col("since")) | ~counts).alias("moved"))
     order = Window.partitionBy("customer_id").orderBy("number")

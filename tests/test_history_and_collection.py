@@ -158,3 +158,18 @@ def test_check_covers_every_name_that_a_matched_function_looks_up(spark, sf001):
     expected = {(name, column, column in delivered, *place) for name, place in matched.items()
                 for column in query_outputs.looked_up_names(sources[place])}
     assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
+
+
+@pytest.mark.parametrize("check", [query_review.unread_columns, query_outputs.looked_up_columns])
+def test_matched_functions_are_checked_in_small_batches(spark, check):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    check(spark.createDataFrame([], "sql_query string, query_text string, source string, matched_path string, matched_lineno int"))
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 2000
+
+
+def test_loans_of_one_small_file_are_counted_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exposure_history, "LOANS_IN_TASK", 10)
+    book = spark.createDataFrame([(n, "a", 2.0, 24000, None) for n in range(35)], exposure_history.BOOK_SCHEMA).coalesce(1)
+    changes = exposure_history._changes(book, 24000, 24002)
+    assert [tuple(row) for row in changes.collect()] == [("a", "2000-01", 35, 70.0)]
+    assert "hashpartitioning(loan_id" in changes._jdf.queryExecution().toString()
