@@ -38,6 +38,19 @@ def _bit(key: str) -> Column:
     return F.pmod(F.shiftright(F.xxhash64(key), 32), F.lit(64)).cast("int")
 
 
+def _marks(keys: DataFrame, key: str) -> DataFrame:
+    return keys.groupBy(_word(key).alias("__word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(key))).alias("__bits"))
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not in ``keys``, and all others, which a join must decide.
+
+    With few ``keys`` this spares most rows a shuffle.
+    """
+    return _split_by_marks(df, key, _marks(keys, key))
+
+
 def latest_rows(df: DataFrame, key: str, ts: str, columns: Sequence[str] = ()) -> DataFrame:
     """Per ``key``, the distinct rows with the latest ``ts``.
 
@@ -49,8 +62,7 @@ def latest_rows(df: DataFrame, key: str, ts: str, columns: Sequence[str] = ()) -
     row: a hash of the row stands for the others, which are never shuffled.
     """
     latest = df.groupBy(key).agg(F.max(ts).alias(ts), F.count(F.lit(1)).alias("__n"))
-    marks = latest.where("__n > 1").groupBy(_word(key).alias("__word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(key))).alias("__bits"))
+    marks = _marks(latest.where("__n > 1"), key)
     alone, rows = _split_by_marks(df, key, marks)
     _, latest = _split_by_marks(latest, key, marks)
     if columns:

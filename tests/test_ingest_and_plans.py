@@ -63,6 +63,48 @@ def test_book_resumes_and_ignores_reapplied_batches(spark, sf0001):
     assert _key(final) == _key(latest_rows(loan, "loan_id", "loaded_at"))
 
 
+def _loads(spark, *rows):
+    return spark.createDataFrame(rows, "loan_id long, loan_amnt string, day int").select(
+        "loan_id", "loan_amnt", F.timestamp_seconds(F.col("day") * 86400).alias("loaded_at"))
+
+
+def test_merge_writes_only_rows_new_to_the_book(spark):
+    book_dir = tempfile.mkdtemp(prefix="book-")
+    first = _loads(spark, *[(i, "100", 1) for i in range(50)])
+    ingest.merge_batch(spark, book_dir, first, "first")
+    ingest.merge_batch(spark, book_dir, _loads(spark, (7, "200", 2), (50, "100", 2)), "second")
+    written = spark.read.schema(first.schema).option("recursiveFileLookup", True).parquet(
+        os.path.join(book_dir, "v000002")).where("loan_amnt IS NOT NULL")
+    assert sorted(r.loan_id for r in written.collect()) == [7, 50]
+    assert ingest.read_book(spark, book_dir, first.schema).count() == 51
+
+
+def test_batches_in_any_order_give_the_latest_rows(spark):
+    batches = [_loads(spark, (1, "a", 5), (2, "a", 5), (3, "a", 5), (None, "a", 5), (4, "a", 1)),
+               _loads(spark, (1, "b", 4), (2, "a", 5), (2, "b", 5), (2, "b", 5), (3, "b", 6), (3, "c", 6)),
+               _loads(spark, (3, "a", 5), (3, "b", 6), (3, "d", 6), (4, "b", 2), (5, "a", 1), (5, "b", None)),
+               _loads(spark, (4, "a", 1), (4, "c", 3), (1, None, 5), (1, None, 5))]
+    whole = batches[0].union(batches[1]).union(batches[2]).union(batches[3])
+    for width in (1, 1_000_000):
+        book_dir = tempfile.mkdtemp(prefix="book-")
+        for i, batch in enumerate(batches):
+            ingest.merge_batch(spark, book_dir, batch, str(i), width)
+        assert _key(ingest.read_book(spark, book_dir, whole.schema)) == _key(latest_rows(whole, "loan_id", "loaded_at"))
+
+
+def test_books_with_a_folder_for_each_bucket_can_be_continued(spark):
+    book_dir = tempfile.mkdtemp(prefix="book-")
+    booked = _loads(spark, (1, "a", 1), (12, "a", 1))
+    booked.withColumn("__bucket", F.floor(F.col("loan_id") / 10)).write.partitionBy("__bucket").parquet(
+        os.path.join(book_dir, "v000001"))
+    os.mkdir(os.path.join(book_dir, "_commits"))
+    with open(os.path.join(book_dir, "_commits", "000001.json"), "w") as file:
+        file.write('{"version": 1, "batches": ["first"], "buckets": {"0": 1, "1": 1}}')
+    ingest.merge_batch(spark, book_dir, _loads(spark, (12, "b", 2)), "second", 10)
+    book = ingest.read_book(spark, book_dir, booked.schema)
+    assert sorted((r.loan_id, r.loan_amnt) for r in book.collect()) == [(1, "a"), (12, "b")]
+
+
 def test_run_all_reports_writes_and_replaces(spark, sf0001):
     loan, customers = scan_tables(spark, sf0001)
     out = tempfile.mkdtemp(prefix="nightly-")
