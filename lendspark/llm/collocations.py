@@ -1,23 +1,28 @@
 """Phrases whose words occur together more often than chance, mined length by length.
 
-Texts become relations of word occurrences, sorted by piece and position.  Pieces
-are the stretches between punctuation marks.  For each length, occurrences of
-frequent phrases are merge-joined with the words at the adjacent position, the
-new phrases are grouped and counted, and those of frequent groups are kept (a
-semi-join) before they are extended in turn.
+Texts become arrays of word occurrences, in the order of their pieces.  Pieces are
+the stretches between punctuation marks.  For each length, occurrences of frequent
+phrases are joined with the words at the adjacent position, and the new phrases are
+grouped and counted; those of frequent groups are extended in turn.
 
 A block holds the occurrences of about ``BLOCK_BYTES`` of text in one language.
 In an occurrence array, the index is the place of an occurrence and the value its
 word or phrase; pieces are one empty place apart, so that adjacent places always
-belong to one piece.  Blocks stay where they are cut; between them, Spark shuffles
-only one row per distinct phrase of a block, and all counts are exact.
+belong to one piece.
+
+Each block counts its own phrases and deals the counts into ``_BUCKETS``, where they
+are added up over all blocks; the blocks get back which of them are frequent.  Most
+phrases of a corpus are rare, so these counts are the bulk of what is shuffled.  They
+travel as packed arrays, a few bytes for each distinct phrase of a block, and never
+outnumber the words of the texts.  All counts are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -27,8 +32,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendspark.llm.tables import Interim, send_small_batches, stored
 
 BLOCK_BYTES = 16 << 20
-_CODE_BITS, _BLOCK_BITS = 30, 13
-"""A group's id holds its code within the block, the block's number in its task, and the task's partition."""
+_BLOCK_BITS = 13
+"""A block's id holds its number in its task, and the task's partition."""
+_BUCKETS = 512
+"""A frequent phrase's id is its number in its bucket times this, plus the bucket; it fits 31 bits."""
 _SALTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -38,10 +45,14 @@ _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _IN_WORD = ~_BREAKS
 _IN_WORD[[0x20, 0x09]] = False
 
-_WORDS = "block long, lang string, words binary, group_id long, word string, n long"
-_PHRASES = pa.schema([
-    ("block", pa.int64()), *((name, pa.binary()) for name in ("words", "word_ids", "phrases", "phrase_ids")),
-    *((name, pa.int64()) for name in ("group_id", "prefix", "last", "n"))])
+_OCCURRENCES = pa.schema([
+    ("block", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("words", pa.binary()), ("phrases", pa.binary()),
+    ("bucket", pa.int32()), ("text", pa.binary()), ("counted", pa.binary())])
+"""A block's row has its ``words`` and ``phrases``; its rows by ``bucket`` have what it counted."""
+_GROUPS = pa.schema([
+    ("block", pa.int64()), ("bucket", pa.int32()), ("numbers", pa.binary()),
+    *((name, pa.int64()) for name in ("id", "prefix", "last", "a")), ("lang", pa.string()), ("word", pa.string())])
+"""A row for each frequent group, and one with ``numbers`` for each row of counts, which answers it."""
 
 
 def word_occurrences(text: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -56,27 +67,53 @@ def word_occurrences(text: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     places = np.arange(len(starts)) + np.append(0, np.cumsum(pieces[1:] != pieces[:-1]))[:len(starts)]
     held = np.full(int(places[-1]) + 1 if len(places) else 0, -1, np.int32)
     held[places] = words.indices.to_numpy()
-    return held, words.dictionary.cast(pa.large_string()).cast(pa.string())
+    return held, words.dictionary.cast(pa.large_string())
+
+
+def _bytes_by_weight(*columns: np.ndarray) -> np.ndarray:
+    """Columns of whole numbers below 2^31 as rows of bytes of equal weight; the high ones are mostly 0 and compress."""
+    return np.vstack([column.astype("<i4").view(np.uint8).reshape(-1, 4).T for column in columns])
+
+
+def _numbers(packed: bytes, columns: int = 1) -> np.ndarray:
+    """The columns that ``_bytes_by_weight`` packed, as rows of a matrix."""
+    weights = np.frombuffer(packed, np.uint8).reshape(columns, 4, -1)
+    return np.ascontiguousarray(weights.transpose(0, 2, 1)).view("<i4")[:, :, 0]
+
 
+def _by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by bucket that keeps equal ones as they are, the buckets in use, and where each starts and ends."""
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")
+    used, starts = np.unique(buckets[order], return_index=True)
+    return order, used, np.append(starts, len(buckets))
 
-def _after_null(values: np.ndarray) -> pa.Array:
-    return pa.array(np.append(0, values), pa.int64(), mask=np.arange(len(values) + 1) == 0)
 
+def _table(schema: pa.Schema, size: int, **columns) -> pa.Table:
+    return pa.table([pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type)
+                     for field in schema], schema=schema)
 
-def _first_block(texts: list[bytes], lang: str, block: int) -> pa.RecordBatch:
+
+def _first_block(texts: list[bytes], lang: str, block: int) -> Iterator[pa.RecordBatch]:
     held, words = word_occurrences(np.frombuffer(b"\n".join(texts), np.uint8))
-    size = len(words)
-    first = block << _CODE_BITS
-    return pa.RecordBatch.from_arrays([
-        pa.array([block] * (size + 1), pa.int64()), pa.array([lang] * (size + 1), pa.string()),
-        pa.array([held.tobytes()] + [None] * size, pa.binary()),
-        _after_null(np.arange(first, first + size)), pa.concat_arrays([pa.nulls(1, pa.string()), words]),
-        _after_null(np.bincount(held[held >= 0], minlength=size))],
-        names=["block", "lang", "words", "group_id", "word", "n"])
+    order, used, edges = _by_bucket(pd.util.hash_array(
+        words.to_numpy(zero_copy_only=False), categorize=False) % _BUCKETS)
+    codes = np.full(len(words) + 1, -1, np.int32)
+    codes[order] = np.arange(len(words))
+    held = codes[held]
+    counts = np.bincount(held[held >= 0], minlength=len(words))
+    yield from _table(_OCCURRENCES, 1, block=[block], lang=[lang], n=[counts.sum()],
+                      words=[_bytes_by_weight(held).tobytes()]).to_batches()
+    parts = [words.take(pa.array(order[start:end])) for start, end in zip(edges[:-1], edges[1:], strict=True)]
+    lengths = [np.diff(np.frombuffer(part.buffers()[1], np.int64)[:len(part) + 1]) for part in parts]
+    yield from _table(
+        _OCCURRENCES, len(used), block=[block] * len(used), lang=[lang] * len(used), bucket=used.astype(np.int32),
+        text=[part.buffers()[2].to_pybytes()[:int(length.sum())] for part, length in zip(parts, lengths, strict=True)],
+        counted=[_bytes_by_weight(length, counts[start:start + len(length)]).tobytes()
+                 for length, start in zip(lengths, edges[:-1], strict=True)]).to_batches()
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block with its occurrences, and one per distinct word of it."""
+    """One row per block with its occurrences, and its counted words by bucket."""
     held: dict[str, list[bytes]] = {}
     size, block = 0, TaskContext.get().partitionId() << _BLOCK_BITS
     for batch in batches:
@@ -86,24 +123,22 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += len(text)
             if size >= BLOCK_BYTES:
                 for block, (name, texts) in enumerate(held.items(), block):
-                    yield _first_block(texts, name, block)
+                    yield from _first_block(texts, name, block)
                 held, size, block = {}, 0, block + 1
     for block, (name, texts) in enumerate(held.items(), block):
-        yield _first_block(texts, name, block)
+        yield from _first_block(texts, name, block)
 
 
-def _pairs(phrases: np.ndarray, words: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge-join phrases of ``length`` words with the word at the next position: places and pair codes."""
+def _pairs(phrases: np.ndarray, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join phrases of ``length`` words with the word at the next position: places, and both ids in one number."""
     places = np.flatnonzero((phrases[:-length] >= 0) & (words[length:] >= 0)) if len(words) > length \
         else np.zeros(0, np.int64)
-    return places, phrases[places].astype(np.int64) * size + words[places + length]
+    return places, phrases[places].astype(np.int64) << 32 | words[places + length]
 
 
-def _kept(codes: np.ndarray, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Number the codes of frequent groups anew (others become -1); also returns the groups' ids by number."""
-    numbers = np.full(int(codes.max(initial=-1)) + 2, -1, np.int32)
-    numbers[frequent["code"].to_numpy()] = np.arange(frequent.num_rows)
-    return numbers[codes], frequent["id"].to_numpy()
+def _pair_buckets(pairs: np.ndarray) -> np.ndarray:
+    """Buckets that spread the pairs of a common word, and tell the last digits of one id from the other."""
+    return ((pairs >> 32) + (pairs & 0xFFFFFFFF)) % _BUCKETS
 
 
 def _without_gaps(words: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,53 +150,90 @@ def _without_gaps(words: np.ndarray, phrases: np.ndarray, length: int) -> tuple[
     return words[kept], phrases[kept]
 
 
-def _extended(length: int):
-    """A function that keeps a block's frequent phrases of ``length`` words and counts those with one more."""
+def _extended(length: int, last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that keeps a block's frequent phrases of ``length`` words and counts those with one more.
+
+    The ``last`` extension returns counts only, as no other needs the occurrences.
+    """
 
-    def extend(frequent: pa.Table, relation: pa.Table) -> pa.Table:
-        row = {name: relation[name][0].as_py() for name in relation.column_names} if relation.num_rows else None
-        if row is None or not frequent.num_rows:
-            return _PHRASES.empty_table()
-        words = np.frombuffer(row["words"], np.int32)
+    def extend(answers: pa.Table, relation: pa.Table) -> pa.Table:
+        if not answers.num_rows:
+            return _OCCURRENCES.empty_table()
+        answers = answers.sort_by("bucket")
+        ids = []
+        for bucket, packed in zip(answers["bucket"].to_pylist(), answers["numbers"].to_pylist(), strict=True):
+            numbers = _numbers(packed)[0]
+            ids.append(np.where(numbers > 0, (numbers - 1) * _BUCKETS + bucket, -1))
+        ids = np.concatenate(ids).astype(np.int32)
+        words = _numbers(relation["words"][0].as_py())[0]
         if length == 1:
-            phrases, phrase_ids = _kept(words, frequent)
-            words, word_ids = phrases, phrase_ids
+            words = phrases = np.append(ids, np.int32(-1))[words]
         else:
-            word_ids = np.frombuffer(row["word_ids"], np.int64)
-            before = np.frombuffer(row["phrases"], np.int32)
-            places, pairs = _pairs(before, words, length - 1, len(word_ids))
-            codes = np.unique(pairs, return_inverse=True)[1]
-            numbers, phrase_ids = _kept(codes, frequent)
+            before = relation["phrases"][0].as_py()
+            places, pairs = _pairs(words if before is None else _numbers(before)[0], words, length - 1)
+            distinct, codes = np.unique(pairs, return_inverse=True)
+            by_code = np.empty_like(ids)
+            by_code[_by_bucket(_pair_buckets(distinct))[0]] = ids
             phrases = np.full(len(words), -1, np.int32)
-            phrases[places] = numbers
+            phrases[places] = by_code[codes]
             # A longer phrase can be frequent only if it also ends in a frequent one.
-            lasts = places[numbers >= 0] + length - 1
+            lasts = np.flatnonzero(phrases >= 0) + length - 1
             ending = np.full(len(words), -1, np.int32)
             ending[lasts] = words[lasts]
             words = ending
         words, phrases = _without_gaps(words, phrases, length)
-        pairs, counts = np.unique(_pairs(phrases, words, length, len(word_ids))[1], return_counts=True)
-        first = row["block"] << _CODE_BITS
-        nothing = [None] * len(pairs)
-        return pa.table([
-            pa.array([row["block"]] * (len(pairs) + 1), pa.int64()),
-            *(pa.array([x.tobytes(), *nothing], pa.binary()) for x in (words, word_ids, phrases, phrase_ids)),
-            _after_null(np.arange(first, first + len(pairs))), _after_null(phrase_ids[pairs // len(word_ids)]),
-            _after_null(word_ids[pairs % len(word_ids)]), _after_null(counts)], schema=_PHRASES)
+        pairs, counts = np.unique(_pairs(phrases, words, length)[1], return_counts=True)
+        order, used, edges = _by_bucket(_pair_buckets(pairs))
+        prefixes = pairs[order] >> 32
+        steps = np.diff(prefixes, prepend=0)
+        steps[edges[:-1]] = prefixes[edges[:-1]]
+        counted = _bytes_by_weight(steps, (pairs[order] & 0xFFFFFFFF) // _BUCKETS, counts[order])
+        block = relation["block"][0].as_py()
+        found = _table(_OCCURRENCES, len(used), block=[block] * len(used), bucket=used.astype(np.int32), counted=[
+            counted[:, start:end].tobytes() for start, end in zip(edges[:-1], edges[1:], strict=True)])
+        if last or not len(used):
+            return found
+        return pa.concat_tables([found, _table(
+            _OCCURRENCES, 1, block=[block], words=[_bytes_by_weight(words).tobytes()],
+            phrases=[None if length == 1 else _bytes_by_weight(phrases).tobytes()])])
 
     return extend
 
 
-def _frequent_groups(found: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Groups that occur ``least`` times or more in all blocks: a row for each block that has the group.
+def _frequent_groups(length: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that adds up a bucket's counts of all blocks and keeps groups with ``least`` occurrences or more."""
 
-    ``id``, the smallest of a group's ids, is the same in all blocks.  A key has at
-    most one row per block, however often it occurs.
-    """
-    same = Window.partitionBy(*keys)
-    return found.where(F.col("group_id").isNotNull()).select(
-        "group_id", *keys, F.sum("n").over(same).alias("a"), F.min("group_id").over(same).alias("id")).where(
-        F.col("a") >= least)
+    def add_up(sent: pa.Table) -> pa.Table:
+        bucket = sent["bucket"][0].as_py()
+        parts = [_numbers(packed, 2 if length == 1 else 3) for packed in sent["counted"].to_pylist()]
+        sizes = [part.shape[1] for part in parts]
+        counts = np.concatenate([part[-1] for part in parts])
+        if length == 1:
+            offsets = np.append(0, np.cumsum(np.concatenate([part[0] for part in parts]), dtype=np.int64))
+            words = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(offsets), pa.py_buffer(
+                b"".join(sent["text"].to_pylist()))).dictionary_encode()
+            langs = sent["lang"].combine_chunks().dictionary_encode()
+            keys = np.repeat(langs.indices.to_numpy().astype(np.int64), sizes) << 32 | words.indices.to_numpy()
+        else:
+            prefixes = np.concatenate([np.cumsum(part[0], dtype=np.int64) for part in parts])
+            lasts = np.concatenate([part[1] for part in parts]).astype(np.int64) * _BUCKETS
+            keys = prefixes << 32 | lasts + (bucket - prefixes) % _BUCKETS
+        del parts
+        groups, which = np.unique(keys, return_inverse=True)
+        total = np.bincount(which, counts).astype(np.int64)
+        frequent = total >= least
+        first, second = groups[frequent] >> 32, groups[frequent] & 0xFFFFFFFF
+        named = {"prefix": first, "last": second} if length > 1 else {
+            "lang": langs.dictionary.take(pa.array(first)).to_pylist(),
+            "word": words.dictionary.take(pa.array(second)).to_pylist()}
+        numbers = np.where(frequent, np.cumsum(frequent), 0)[which]
+        answers = [_bytes_by_weight(part).tobytes() for part in np.split(numbers, np.cumsum(sizes)[:-1])]
+        return pa.concat_tables([
+            _table(_GROUPS, len(first), id=np.arange(len(first)) * _BUCKETS + bucket, a=total[frequent], **named),
+            _table(_GROUPS, len(sizes), block=sent["block"].to_pylist(), bucket=[bucket] * len(sizes),
+                   numbers=answers)])
+
+    return add_up
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -172,28 +244,29 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     """
     send_small_batches(docs)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    found = Interim(texts.mapInArrow(_cut_blocks, _WORDS), "word-occurrences")
-    totals = stored(found.rows.where(F.col("group_id").isNotNull()).groupBy("lang").agg(F.sum("n").alias("n")),
-                    "language-words")
+    occurrences, groups_schema = from_arrow_schema(_OCCURRENCES), from_arrow_schema(_GROUPS)
+    found = Interim(texts.mapInArrow(_cut_blocks, occurrences), "word-occurrences")
+    totals = stored(found.rows.where(F.col("n") > 0).groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
     phrases = []
     for length in range(1, longest + 1):
-        keys = ["lang", "word"] if length == 1 else ["prefix", "last"]
-        groups = stored(_frequent_groups(found.rows, keys, least), "frequent-groups")
-        once = groups.where(F.col("group_id") == F.col("id"))
+        counted = found.rows.where(F.col("bucket").isNotNull()).select("block", "bucket", "lang", "text", "counted")
+        groups = stored(counted.groupBy("bucket").applyInArrow(_frequent_groups(length, least), groups_schema),
+                        "frequent-groups")
+        once = groups.where(F.col("id").isNotNull())
         if length == 1:
             named = words = once.select("id", "lang", F.col("word").alias("phrase"), "a")
         else:
             named = stored(
-                once.join(phrases[-1].select(F.col("id").alias("prefix"), "lang", "phrase"), "prefix")
+                once.select("id", "prefix", "last", "a")
+                .join(phrases[-1].select(F.col("id").alias("prefix"), "lang", "phrase"), "prefix")
                 .join(words.select(F.col("id").alias("last"), F.col("phrase").alias("word")), "last")
                 .select("id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a"), "phrases")
         phrases.append(named)
         if length < longest:
-            block = F.shiftright("group_id", _CODE_BITS).alias("block")
-            code = F.col("group_id").bitwiseAND((1 << _CODE_BITS) - 1).alias("code")
-            relation = found.rows.where(F.col("words").isNotNull()).drop("lang", "word", "group_id", "prefix", "last", "n")
-            extended = groups.select(block, code, "id").groupBy("block").cogroup(
-                relation.groupBy("block")).applyInArrow(_extended(length), from_arrow_schema(_PHRASES))
+            answers = groups.where(F.col("numbers").isNotNull()).select("block", "bucket", "numbers")
+            relation = found.rows.where(F.col("words").isNotNull()).select("block", "words", "phrases")
+            extended = answers.groupBy("block").cogroup(relation.groupBy("block")).applyInArrow(
+                _extended(length, length == longest - 1), occurrences)
             found, before = Interim(extended, "phrase-occurrences"), found
             before.remove()
     found.remove()

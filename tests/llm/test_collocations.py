@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -62,3 +63,23 @@ def test_nothing_frequent_and_empty_table(spark, rows):
     docs = spark.createDataFrame(rows, "text string, lang string")
     assert collocations.collocations(docs, least=10**6).count() == 0
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_counts_of_rare_phrases_take_few_bytes(spark, monkeypatch):
+    """Nearly every pair of these words, drawn at random for the test, is rare and distinct."""
+    sizes = []
+
+    class Measured(collocations.Interim):
+        def remove(self):
+            folder = Path(self._path.removeprefix("file:"))
+            sizes.append(sum(file.stat().st_size for file in folder.glob("*.parquet")))
+            super().remove()
+
+    monkeypatch.setattr(collocations, "Interim", Measured)
+    drawn = np.random.default_rng(2).integers(0, 1000, (200, 1000))
+    texts = [(" ".join(f"w{word}" for word in text), "en") for text in drawn]
+    docs = spark.createDataFrame(texts, "text string, lang string").coalesce(1)
+    phrases, _ = collocations.frequent_phrases(docs, longest=2, least=100)
+    assert phrases.count() == 1000
+    assert len(sizes) == 2
+    assert sizes[1] < 5 * drawn.size
